@@ -1,5 +1,6 @@
 SELECT campaign_id, sum(impressions)::BIGINT AS impressions,
-       sum(coalesce(cost, 0))::DOUBLE AS spend, sum(coalesce(conversions, 0))::BIGINT AS conversions,
+       sum(coalesce(cost, 0))::DOUBLE AS spend,
+       sum(coalesce(conversions, 0))::BIGINT AS conversions,
        sum(impressions / search_impression_share) AS eligible_impressions,
        sum(impressions) / eligible_impressions AS impression_share,
        sum(coalesce(cost, 0) / search_impression_share) AS full_share_spend,

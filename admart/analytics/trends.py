@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.feeds import AD_GROUP, CAMPAIGN, GRAIN
@@ -20,7 +20,8 @@ def spend_pacing(rows: DataFrame) -> DataFrame:
         .groupBy("platform", F.col("ad_date").alias("reported_day"))
         .agg(*sums_or_zero("spend"))
     )
-    next_report = F.lead("reported_day").over(Window.partitionBy("platform").orderBy("reported_day"))
+    by_day = Window.partitionBy("platform").orderBy("reported_day")
+    next_report = F.lead("reported_day").over(by_day)
     days = (
         reported.withColumn("until", F.coalesce(F.date_sub(next_report, 1), "reported_day"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "reported_day"))))
@@ -56,16 +57,30 @@ def trailing_kpis(rows: DataFrame, lengths: Sequence[int] = (7, 28)) -> DataFram
     days = rows.where(filled("ad_date", "campaign_id")).groupBy(*CAMPAIGN, "ad_date")
     trailing, shown = {}, []
     for length in lengths:
-        suffix, window = f"_{length}d", by_calendar_day(*CAMPAIGN).rangeBetween(1 - length, 0)
-        trailing |= {name + suffix: F.sum(name).over(window) for name in measures}
+        suffix = f"_{length}d"
+        trailing |= {name + suffix: _trailing_sum(F.col(name), length) for name in measures}
         if length == max(lengths):
-            trailing["days" + suffix] = F.count("*").over(window).cast("int")
+            trailing["days" + suffix] = _trailing_sum(F.lit(1), length).cast("int")
             shown.append("days" + suffix)
         shown += ["spend" + suffix, *ratios("ctr", "cpa", "roas", suffix=suffix)]
     windows = days.agg(*sums(*measures)).withColumns(trailing)
     return money_as_double(windows.select(*CAMPAIGN, "ad_date", *shown))
 
 
+def _trailing_sum(value: Column, length: int) -> Column:
+    """The sum over the last days as a difference of running sums; null if there is none.
+
+    Spark adds up a sliding frame anew for every row, but carries a running one forward.
+    """
+    until_now, until_before = (
+        by_calendar_day(*CAMPAIGN).rangeBetween(Window.unboundedPreceding, end)
+        for end in (0, -length)
+    )
+    total, count = F.sum(value), F.count(value)
+    difference = total.over(until_now) - or_zero(total.over(until_before))
+    return F.when(count.over(until_now) > count.over(until_before), difference)
+
+
 def weekly_changes(rows: DataFrame) -> DataFrame:
     """Each ad group's week beside the calendar week before it. A week without rows gives nulls."""
     weeks = rows.where(filled(*GRAIN)).groupBy(*AD_GROUP, week_start())
@@ -82,7 +97,7 @@ def yield_changes(rows: DataFrame) -> DataFrame:
     """Split each month's change in a platform's conversions per unit of spend into four effects.
 
     Campaigns in both months give the rate effect, from their own yields, and the mix effect, from
-    budget moving between them. New and ended campaigns give the rest. The four add up to the change.
+    budget moving between them. New and ended campaigns give the rest of the change.
     """
     campaigns = (
         rows.where(filled("ad_date", "campaign_id"))
@@ -114,7 +129,8 @@ def yield_changes(rows: DataFrame) -> DataFrame:
         "ending": sum_where(~F.col("runs_on"), "conversions"),
     }
     months = linked.groupBy("platform", "month_start").agg(
-        *sums("spend", "conversions"), *[or_zero(it).alias(name) for name, it in conversions.items()]
+        *sums("spend", "conversions"),
+        *[or_zero(total).alias(name) for name, total in conversions.items()],
     )
     summary = F.struct("month_start", "spend", "conversions", "ending")
     months = months.withColumn(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.feeds import AD_GROUP, CAMPAIGN, GRAIN
-from admart.functions.arithmetic import safe_divide, sums
+from admart.functions.arithmetic import UNITS_PER_CURRENCY, sums, whole_units
 from admart.functions.calendar import by_calendar_day
-from admart.functions.columns import filled, positive
+from admart.functions.columns import computed_once, filled, positive
 from admart.operators.frames import money_as_double
 
 
@@ -36,29 +36,31 @@ def fruitless_streaks(rows: DataFrame, min_days: int = 7) -> DataFrame:
 def unusual_days(
     rows: DataFrame, lookback_days: int = 28, min_history: int = 14, factor: int = 3
 ) -> DataFrame:
-    """The days on which a campaign spent over `factor` times its recent median, or under 1/`factor`.
+    """The days on which a campaign's spend is more than `factor` times off its recent median.
 
-    The two middle values are added and not halved, so the comparison stays exact.
+    Amounts are whole units, and the two middle values are added instead of averaged, so that the
+    comparisons are exact.
     """
     recent = by_calendar_day(*CAMPAIGN).rangeBetween(-lookback_days, -1)
     middles = F.expr("get(history, (history_days - 1) div 2) + get(history, history_days div 2)")
     judged = (
         rows.where(filled("ad_date", "campaign_id", "spend"))
         .groupBy(*CAMPAIGN, "ad_date")
-        .agg(*sums("spend"))
-        .withColumn("history", F.sort_array(F.collect_list("spend").over(recent)))
-        .withColumn("history_days", F.array_size("history"))
+        .agg(whole_units(F.sum("spend")).alias("units"))
+        .withColumn("earlier", F.collect_list("units").over(recent))
+        .withColumn("history_days", F.array_size("earlier"))
         .where(F.col("history_days") >= min_history)
+        .withColumn("history", computed_once(F.sort_array("earlier")))
         .withColumn("twice_usual", middles)
     )
-    twice_spend, twice_usual = F.col("spend") * 2, F.col("twice_usual")
+    twice_spend, twice_usual = F.col("units") * 2, F.col("twice_usual")
     is_spike, is_drop = twice_spend > twice_usual * factor, twice_spend * factor < twice_usual
     return judged.where(positive(twice_usual) & (is_spike | is_drop)).select(
         *CAMPAIGN,
         "ad_date",
-        F.col("spend").cast("double"),
+        (F.col("units") / UNITS_PER_CURRENCY).alias("spend"),
         "history_days",
-        safe_divide(twice_usual, F.lit(2)).alias("usual_spend"),
-        safe_divide(twice_spend, twice_usual).alias("spend_ratio"),
+        (twice_usual / (2 * UNITS_PER_CURRENCY)).alias("usual_spend"),
+        (twice_spend / twice_usual).alias("spend_ratio"),
         F.when(is_spike, "spike").otherwise("drop").alias("direction"),
     )

@@ -38,3 +38,8 @@ def filled(*columns: ColumnOrName) -> Column:
 def positive(*columns: ColumnOrName) -> Column:
     """True if all of the columns are above 0."""
     return all_of(as_column(column) > 0 for column in columns)
+
+
+def computed_once(value: Column) -> Column:
+    """Keep Spark from copying a costly expression into every later filter term that uses it."""
+    return F.explode(F.array(value))

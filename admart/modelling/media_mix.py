@@ -1,7 +1,7 @@
 """A media mix model: what each channel, a platform and objective, adds to all conversions.
 
-Platforms credit themselves with conversions that would have come anyway. This model ignores their
-credit and explains the daily total as
+Platforms credit themselves with conversions that would have come anyway. This model treats their
+credit only as a prior, and explains the daily total as
 
     baseline(weekday, season) + the sum over channels of ceiling * stock / (stock + half saturation)
 
@@ -23,13 +23,21 @@ from admart.runtime import small_frame
 
 CHANNEL = ["platform", "campaign_objective"]
 
+# The candidate shapes of a response. The first is the plain one: immediate and all but linear.
 CARRY_OVERS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75)
-HALF_SATURATIONS_IN_MEAN_DAYS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 64.0)
+HALF_SATURATIONS_IN_MEAN_DAYS = (64.0, 16.0, 8.0, 4.0, 2.0, 1.0, 0.5)
 SHAPES = np.array(list(product(CARRY_OVERS, HALF_SATURATIONS_IN_MEAN_DAYS)))
 
+# The prior's standard deviation, as a share of what a channel is credited with or, if that is
+# more, of what its spend would bring at the average cost per conversion.
+PRIOR_SPREAD = 0.3
+
 YEARLY_HARMONICS = 2
 DAYS_PER_YEAR = 365.25
-MAX_SWEEPS = 500
+SWEEPS = 100
+
+# What was carried into the first day is unknown, so a long series is fitted without its start.
+WARM_UP_DAYS = 7
 
 EFFECT_SCHEMA = """
     platform string, campaign_objective string, spend double, reported_conversions bigint,
@@ -48,54 +56,73 @@ class MediaMix:
 
 
 def fit_media_mix(rows: DataFrame, held_out_days: int = 28) -> MediaMix:
-    """Fit the model to all reported days, after testing it on the latest ones."""
+    """Fit the model to all reported days, and test it on the latest ones."""
     spark = rows.sparkSession
     daily = StarSchema.of(rows).dated().roll_up([*CHANNEL, "ad_date"], ["spend", "conversions"])
     table = daily.fillna(0).toArrow().to_pandas(date_as_object=True)
-    effects, backtest = _estimate(table, held_out_days) if len(table) else ([], [])
+    effects, backtest = [], []
+    if len(table):
+        series = _DailySeries(table)
+        effects, backtest = series.effects(), series.backtest(held_out_days)
     return MediaMix(
         small_frame(spark, effects, EFFECT_SCHEMA), small_frame(spark, backtest, BACKTEST_SCHEMA)
     )
 
 
-def _estimate(table: pd.DataFrame, held_out_days: int) -> tuple[list, list]:
-    wide = table.pivot(index="ad_date", columns=CHANNEL).sort_index().sort_index(axis=1).fillna(0)
-    days = np.array([day.toordinal() for day in wide.index])
-    spend = wide["spend"].to_numpy(float).clip(min=0)
-    total = wide["conversions"].to_numpy(float).sum(axis=1)
-    half_saturations = np.outer(spend.mean(axis=0), SHAPES[:, 1])
-    responses = _responses(days, spend, half_saturations)
-    season = _season(days)
-
-    backtest = []
-    tested = days > days[-1] - held_out_days
-    if not tested.all():
-        trial = _contributions(responses, *_fit(responses[~tested], season[~tested], total[~tested]))
-        added = trial.sum(axis=1)
-        extend = season @ np.linalg.pinv(season[~tested])
-        modelled, season_only = added + extend @ (total - added)[~tested], extend @ total[~tested]
-        backtest = list(zip(*(it[tested] for it in (wide.index, total, modelled, season_only))))
-
-    shapes, ceilings = _fit(responses, season, total)
-    effects = []
-    for index, channel in enumerate(wide["spend"].columns):
-        reached, paid = responses[:, index, shapes[index]], wide["spend"][channel].sum()
-        added = ceilings[index] * reached.sum()
-        # If all of a channel's spend grows by a small share, its conversions grow by this times it.
-        marginal = ceilings[index] * (reached * (1 - reached)).sum()
-        curve = [None] * 4
-        if added > 0:
-            shape = SHAPES[shapes[index], 0], half_saturations[index, shapes[index]]
-            curve = [paid / added, paid / marginal, *shape]
-        effects.append((*channel, paid, int(wide["conversions"][channel].sum()), added, *curve))
-    return effects, backtest
+class _DailySeries:
+    """Spend and conversions by day and channel, with every candidate response to that spend."""
+
+    def __init__(self, table: pd.DataFrame):
+        wide = table.pivot(index="ad_date", columns=CHANNEL).sort_index().sort_index(axis=1)
+        self._spend, self._credited = wide["spend"].fillna(0), wide["conversions"].fillna(0)
+        self._total = self._credited.sum(axis=1).to_numpy(float)
+        self._days = np.array([day.toordinal() for day in wide.index])
+        self._paid = self._spend.to_numpy(float).clip(min=0)
+        self._half_saturations = np.outer(self._paid.mean(axis=0), SHAPES[:, 1])
+        self._responses = _responses(self._days, self._paid, self._half_saturations)
+        self._season = _season(self._days)
+
+    def effects(self) -> list[tuple]:
+        shapes, ceilings = self._fit(len(self._days))
+        effects = []
+        for index, (channel, shape) in enumerate(zip(self._spend.columns, shapes, strict=True)):
+            reached, paid = self._responses[:, index, shape], self._spend[channel].sum()
+            added = ceilings[index] * reached.sum()
+            # The derivative of the channel's conversions by a factor on all of its spend.
+            marginal = ceilings[index] * (reached * (1 - reached)).sum()
+            curve = SHAPES[shape, 0], self._half_saturations[index, shape]
+            details = (paid / added, paid / marginal, *curve) if added > 0 else (None,) * 4
+            effects.append((*channel, paid, int(self._credited[channel].sum()), added, *details))
+        return effects
+
+    def backtest(self, held_out_days: int) -> list[tuple]:
+        known = self._days <= self._days[-1] - held_out_days
+        if not known.any():
+            return []
+        added = _added(self._responses, *self._fit(known.sum()))
+        extend = self._season @ np.linalg.pinv(self._season[known])
+        modelled = added + extend @ (self._total - added)[known]
+        columns = self._spend.index, self._total, modelled, extend @ self._total[known]
+        return list(zip(*(column[~known] for column in columns), strict=True))
+
+    def _fit(self, day_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fit the first days. If the baseline comes out negative, its mean is held at 0."""
+        days = slice(WARM_UP_DAYS if day_count > 4 * WARM_UP_DAYS else 0, day_count)
+        responses, season, total = self._responses[days], self._season[days], self._total[days]
+        paid, credited = self._paid[days].sum(axis=0), self._credited.to_numpy()[days].sum(axis=0)
+        at_average_cost = total.sum() * paid / (paid.sum() or 1)
+        prior = credited, PRIOR_SPREAD * np.maximum(credited, at_average_cost).clip(min=1)
+        fitted = _backfit(responses, season, total, *prior)
+        if _added(responses, *fitted).sum() > total.sum():
+            fitted = _backfit(responses, season - season.mean(axis=0), total, *prior)
+        return fitted
 
 
 def _responses(days: np.ndarray, spend: np.ndarray, half_saturations: np.ndarray) -> np.ndarray:
     """The share of its ceiling that each channel reaches, by day, channel and candidate shape."""
     carry_over = SHAPES[:, 0]
     stocks = np.zeros((len(days), *half_saturations.shape))
-    stock = spend[0][:, None]
+    stock = spend[:WARM_UP_DAYS].mean(axis=0)[:, None]
     for index, elapsed in enumerate(np.diff(days, prepend=days[0] - 1)):
         stock = stock * carry_over**elapsed + spend[index][:, None] * (1 - carry_over)
         stocks[index] = stock
@@ -109,32 +136,45 @@ def _season(days: np.ndarray) -> np.ndarray:
     return np.column_stack([np.eye(7)[days % 7], np.sin(angles), np.cos(angles)])
 
 
-def _fit(
-    responses: np.ndarray, season: np.ndarray, total: np.ndarray
+def _backfit(
+    responses: np.ndarray,
+    season: np.ndarray,
+    total: np.ndarray,
+    prior_means: np.ndarray,
+    prior_spreads: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each channel's shape and non-negative ceiling of least squared error, by backfitting.
+    """Each channel's most probable shape and non-negative ceiling.
 
-    What the season explains is removed from both sides first. Each channel in turn then takes the
-    shape that best explains what the other channels leave over.
+    What the season explains is removed from both sides. Each channel in turn then takes the curve
+    that best explains what the others leave over. Carry-over and saturation must each earn their
+    place by the Bayesian information criterion, or a flat curve could pass off baseline as effect.
     """
-    inverse = np.linalg.pinv(season)
+    inverse = np.linalg.pinv(season, rcond=1e-10)
     candidates = responses - np.tensordot(season, np.tensordot(inverse, responses, 1), 1)
     residual = total - season @ (inverse @ total)
-    # The small addition keeps a channel that only follows the season from taking a huge ceiling.
-    norms = (candidates**2).sum(axis=0) + 1e-9
+    norms, volumes = (candidates**2).sum(axis=0), responses.sum(axis=0)
+    complexity = np.log(len(total)) * (SHAPES != SHAPES[0]).sum(axis=1)
+
     shapes, ceilings = np.zeros(len(norms), int), np.zeros(len(norms))
-    for _ in range(MAX_SWEEPS):
-        error_before = residual @ residual
-        for channel in range(len(norms)):
-            residual = residual + ceilings[channel] * candidates[:, channel, shapes[channel]]
-            slopes = (residual @ candidates[:, channel]).clip(min=0) / norms[channel]
-            shapes[channel] = np.argmax(slopes**2 * norms[channel])
-            ceilings[channel] = slopes[shapes[channel]]
-            residual = residual - ceilings[channel] * candidates[:, channel, shapes[channel]]
-        if residual @ residual >= error_before * (1 - 1e-9):
-            break
+    for _, channel in product(range(SWEEPS), range(len(norms))):
+        noise = _noise_variance(residual)
+        residual = residual + ceilings[channel] * candidates[:, channel, shapes[channel]]
+        pull = noise / prior_spreads[channel] ** 2 * volumes[channel]
+        evidence = (residual @ candidates[:, channel] + pull * prior_means[channel]).clip(min=0)
+        best = evidence / (norms[channel] + pull * volumes[channel] + 1e-12)
+        shapes[channel] = np.argmax(best * evidence - noise * complexity)
+        ceilings[channel] = best[shapes[channel]]
+        residual = residual - ceilings[channel] * candidates[:, channel, shapes[channel]]
     return shapes, ceilings
 
 
-def _contributions(responses: np.ndarray, shapes: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    return responses[:, np.arange(len(shapes)), shapes] * ceilings
+def _noise_variance(residual: np.ndarray) -> float:
+    """The variance of the errors, raised to allow for neighbouring days erring together."""
+    squares = residual @ residual + 1
+    persistence = np.clip(residual[1:] @ residual[:-1] / squares, 0, 0.9)
+    return squares / len(residual) * (1 + persistence) / (1 - persistence)
+
+
+def _added(responses: np.ndarray, shapes: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """The conversions that all channels together add on each day."""
+    return responses[:, np.arange(len(shapes)), shapes] @ ceilings

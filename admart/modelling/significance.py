@@ -21,7 +21,7 @@ _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count i
 
 
 def ad_group_tests(rows: DataFrame, critical_z: float = 1.96) -> DataFrame:
-    """A two-proportion z-test of each ad group's conversion rate against its campaign's other ones."""
+    """A two-proportion z-test of each ad group's rate against the rest of its campaign."""
     totals = {"all_clicks": (F.sum, "clicks"), "all_conversions": (F.sum, "conversions")}
     ad_groups = with_group_totals(ad_group_trials(rows), CAMPAIGN, totals, ["ad_group_id"])
 

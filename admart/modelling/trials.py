@@ -9,7 +9,7 @@ from admart.functions.columns import filled, positive
 
 
 def is_valid_trial() -> Column:
-    """Whether a row names its ad group and has no more conversions than clicks, nor fewer than 0."""
+    """Whether a row names its ad group and its conversions lie between 0 and its clicks."""
     return filled(*AD_GROUP) & F.col("conversions").between(0, F.col("clicks"))
 
 

@@ -27,7 +27,7 @@ def files_to_dashboard(
     """Load the latest delivery of each report, build and check the marts, and export them.
 
     The export happens only if every check passes. The headline table by platform is returned
-    either way. Files that were superseded, aborted or misfiled are listed in `audit/files_left_out`.
+    either way. Superseded, aborted and misfiled files are listed in `audit/files_left_out`.
     """
     deliveries, warehouse = read_deliveries(spark, source_dir), Warehouse(spark, warehouse_dir)
     latest = deliveries.join(materialize(latest_file_ids(deliveries)), "file_id", "left_semi")

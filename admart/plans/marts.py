@@ -67,8 +67,9 @@ def build_marts(
 
 
 def _publish_staging(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
-    publish_views({feed.staging_view: stage(feed, read_as_stored(spark, source_dir, feed))})
-    return spark.table(feed.staging_view)
+    staged = stage(feed, read_as_stored(spark, source_dir, feed))
+    publish_views({feed.staging_view: staged})
+    return staged
 
 
 def stg_facebook_ads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def stg_tiktok_ads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def int_ads_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish all feeds as one view, with nulls for the measures that a platform lacks."""
-    publish_views(feed_views(read_raw_feeds(spark, source_dir)))
-    return spark.table(UNIFIED_VIEW)
+    views = feed_views(read_raw_feeds(spark, source_dir))
+    publish_views(views)
+    return views[UNIFIED_VIEW]
 
 
 def _store(name: str, spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:

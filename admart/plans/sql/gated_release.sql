@@ -1,7 +1,8 @@
 WITH sound AS (
     SELECT count(*) AS row_count, sum(spend)::DOUBLE AS spend
     FROM (SELECT spend FROM row_faults
-          QUALIFY count(*) OVER (PARTITION BY platform, ad_date, campaign_id || '-' || ad_group_id) = 1
+          QUALIFY count(*) OVER (PARTITION BY platform, ad_date,
+                                 campaign_id || '-' || ad_group_id) = 1
                   AND fault IS NULL)),
 whole AS (
     SELECT count(*) AS row_count, sum(spend)::DOUBLE AS spend,

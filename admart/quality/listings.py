@@ -30,11 +30,12 @@ def missing_values(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
 
 def out_of_range(rows: DataFrame) -> DataFrame:
     """One row per report row and measure or ratio that lies outside its range."""
+
+    def reading(name: str) -> dict[str, Column]:
+        return {"metric": F.lit(name), "metric_value": F.col(name).cast("double")}
+
     rows = rows.withColumn("social_engagements", social_engagements())
-    findings = [
-        (bounds.broken_by(name), {"metric": F.lit(name), "metric_value": F.col(name).cast("double")})
-        for name, bounds in FACT_RANGES.items()
-    ]
+    findings = [(bounds.broken_by(name), reading(name)) for name, bounds in FACT_RANGES.items()]
     return _list_findings(rows.select(*GRAIN, *metric_columns(FACT_RANGES)), findings)
 
 

@@ -10,7 +10,8 @@ placed AS (
     SELECT *, [list_position(header, piece) FOR piece IN expected IF piece IN header] AS places
     FROM headers WHERE header <> expected)
 SELECT file_id, platform,
-       array_to_string([piece FOR piece IN expected IF piece NOT IN header], ',') AS missing_columns,
+       array_to_string([piece FOR piece IN expected IF piece NOT IN header], ',')
+           AS missing_columns,
        array_to_string([piece FOR piece IN header IF piece NOT IN expected], ',') AS extra_columns,
        places <> list_sort(places) AS is_reordered
 FROM placed

@@ -84,7 +84,7 @@ def restatement_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_close_as_of(spark: SparkSession, source_dir: str, closing_day: int = 4) -> DataFrame:
-    """Show each month's totals as first reported, as known at its close, and as finally restated."""
+    """Show each month's totals as first reported, as known at its close, and as restated."""
     restated = read_restated_rows(spark, source_dir)
     return history.month_states(read_ad_rows(spark, source_dir), restated, closing_day)
 

@@ -41,7 +41,7 @@ class RestatedFact:
         self._table.replace(_first_version(rows))
 
     def merge(self, restated: DataFrame) -> None:
-        """Apply one batch of restated rows. Only periods in which one of them wins are rewritten."""
+        """Apply one batch of restated rows. Only periods in which one wins are rewritten."""
         candidates = materialize(latest_revisions(restated))
         stored = self._table.read(self._table.periods_of(candidates))
         winners = materialize(_newer_than(stored, candidates))

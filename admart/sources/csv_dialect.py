@@ -50,13 +50,12 @@ def split_values(line: ColumnOrName) -> Column:
     return F.transform(split_fields(line), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
 
 
-def parse_value(text: ColumnOrName, data_type: str) -> Column:
-    """Read a field as the given type; null if it is not written the way the dialect demands.
+def parse_value(name: str, data_type: str) -> Column:
+    """Read a column of fields as the given type; null where one is not written as it must be.
 
     A cast alone would be too lenient: it accepts "2024-2" as a date, and " 7" and "1e3" as numbers.
     """
-    text = as_column(text)
     if data_type == "string":
-        return text
+        return F.col(name)
     pattern = {"date": _DATE, "bigint": _INTEGER}.get(data_type, _DECIMAL)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    return F.expr(f"CASE WHEN {name} RLIKE r'{pattern}' THEN try_cast({name} AS {data_type}) END")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions.columns import named
+from admart.functions.columns import filled, named
 from admart.sources.csv_dialect import first_line, parse_value, split_fields, split_values
 from admart.sources.csv_records import (
     BAD_SHAPE,
@@ -13,6 +13,7 @@ from admart.sources.csv_records import (
     LOADED,
     is_known_platform,
     record_lines,
+    with_status,
 )
 
 # The types tried for a column, narrowest first. A column that fits none is text.
@@ -41,17 +42,17 @@ def named_records(files: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
     well_shaped = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
     status = F.when(~well_shaped, BAD_SHAPE)
     for name, data_type in pinned.items():
-        text = value_of(name)
-        status = status.when(text.isNotNull() & parse_value(text, data_type).isNull(), BAD_VALUE)
-    records = records.withColumn("status", status.otherwise(LOADED))
-    return records.withColumn("line", F.when(F.col("status") != LOADED, F.col("line")))
+        text = f"{name}_text"
+        records = records.withColumn(text, value_of(name))
+        status = status.when(filled(text) & parse_value(text, data_type).isNull(), BAD_VALUE)
+    return with_status(records, status.otherwise(LOADED), ["header", "fields"])
 
 
 def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
     """Choose each platform's column types from every kept value.
 
     Returns `platform`, `column_name`, `position`, `inferred_type` and `non_null_count`. A column
-    that only files without records name is listed too. If a header repeats a name, the first counts.
+    is listed even if no record has it. If a header repeats a name, the first one counts.
     """
     blanks = files.select("platform", "header", F.array().cast("array<string>").alias("fields"))
     cells = (
@@ -69,7 +70,8 @@ def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str])
     values = F.col("non_null_count")
     inferred = F.coalesce(
         *[F.when(F.col("column_name") == name, kind) for name, kind in pinned.items()],
-        *[F.when((values > 0) & (F.col(f"fit_{kind}") == values), kind) for kind in CANDIDATE_TYPES],
+        F.when(values == 0, "string"),
+        *[F.when(F.col(f"fit_{kind}") == values, kind) for kind in CANDIDATE_TYPES],
         F.lit("string"),
     )
     return counts.select(

@@ -45,6 +45,7 @@ class _DatedTable:
     ):
         self._warehouse, self._layer, self._name = warehouse, layer, name
         self._period = period_start(F.col(dated_by).cast("date"), period).alias(PERIOD)
+        self._is_short = period in ("day", "week")
         self.path = warehouse.path(layer, name)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._stored_schema = StructType([*self.schema, StructField(PERIOD, DateType())])
@@ -53,13 +54,16 @@ class _DatedTable:
         """The periods that the rows fall in. The calendar bounds their number."""
         return [row[PERIOD] for row in rows.select(self._period).distinct().collect()]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Fit rows to the schema, and gather each period into few files of even size."""
-        typed = [f"CAST({it.name} AS {it.dataType.simpleString()})" for it in self.schema]
-        return rows.selectExpr(*typed).select("*", self._period).hint("rebalance", PERIOD)
-
     def _write(self, rows: DataFrame, folder: str) -> None:
-        overwrite(folder, self._arranged(rows), [PERIOD])
+        """Fit rows to the schema and write them by period.
+
+        Each task writes a file per period that it holds. With short periods that would make
+        countless small files, so their rows are gathered first. With long ones it is not worth
+        a shuffle.
+        """
+        typed = [f"CAST({it.name} AS {it.dataType.simpleString()})" for it in self.schema]
+        rows = rows.selectExpr(*typed).select("*", self._period)
+        overwrite(folder, rows.hint("rebalance", PERIOD) if self._is_short else rows, [PERIOD])
 
     def _open(self, *folders: str) -> DataFrame:
         return self._warehouse.spark.read.schema(self._stored_schema).parquet(*folders)

@@ -39,6 +39,6 @@ def as_deliveries(files: DataFrame) -> DataFrame:
 
 
 def latest_file_ids(deliveries: DataFrame) -> DataFrame:
-    """The `file_id` of the last delivery of each file. Of two at the same time, the greater wins."""
+    """The `file_id` of the last delivery of each file. In a tie, the greater id wins."""
     latest = F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
     return deliveries.groupBy("platform", "file_name").agg(latest).select("file_id")

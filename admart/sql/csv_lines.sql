@@ -1,7 +1,8 @@
 -- Every non-empty line of the known platforms' files. Its fields are null if its quoting is broken.
 WITH numbered AS (
     SELECT file_id, platform, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines
+    FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+                    AS lines
           FROM ad_report_files WHERE platform IN ('facebook', 'google', 'tiktok'))),
 cut AS (
     SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS pieces

@@ -33,7 +33,7 @@ class DistinctRows:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        schema = schema_of({**UNIFIED_COLUMNS, "fingerprint": "binary"})
+        schema = schema_of({**UNIFIED_COLUMNS, "fingerprint": "struct<high: bigint, low: bigint>"})
         self._rows = BatchLog(warehouse, LIVE_LAYER, self.NAME, schema)
 
     def writers(self, raw: RawFeeds) -> list[DataStreamWriter]:
@@ -49,11 +49,12 @@ class DistinctRows:
 
 
 def _row_fingerprint(feed: Feed) -> Column:
-    """A hash of all raw columns, also those that are not stored. Adding 0 makes -0.0 equal 0.0."""
-    values = [
-        f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in feed.columns.items()
-    ]
-    return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256))
+    """128 bits of hash over all raw columns, also those that are not stored.
+
+    Spark's hash skips nulls, so each value is preceded by whether it is one.
+    """
+    values = ", ".join(f"{name} IS NULL, {name}" for name in feed.columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
 
 
 class ReportFiles:

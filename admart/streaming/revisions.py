@@ -16,7 +16,7 @@ _COLUMNS = {**{name: UNIFIED_COLUMNS[name] for name in GRAIN + CORE_MEASURES}, *
 
 
 class LatestRevisions:
-    """One row per restated grain in `live/latest_revisions`: its latest revision and their count."""
+    """Each restated grain's latest revision and revision count, in `live/latest_revisions`."""
 
     NAME = "latest_revisions"
 
@@ -35,7 +35,8 @@ class LatestRevisions:
             return
         new = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
         months = self._seen.periods_in(batch_id)
-        versions = self._current.read(months).unionByName(new.withColumn("revision_count", F.lit(1)))
+        stored = self._current.read(months)
+        versions = stored.unionByName(new.withColumn("revision_count", F.lit(1)))
         merged = versions.groupBy(*GRAIN).agg(
             newest(VERSION_ORDER + CORE_MEASURES).alias("latest"), *sums("revision_count")
         )

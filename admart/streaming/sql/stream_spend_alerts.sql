@@ -1,5 +1,6 @@
 WITH running AS (
-    SELECT DISTINCT platform, campaign_id, date_trunc('month', ad_date)::DATE AS month_start, ad_date,
+    SELECT DISTINCT platform, campaign_id, ad_date,
+           date_trunc('month', ad_date)::DATE AS month_start,
            sum(spend) OVER (PARTITION BY platform, campaign_id, month_start
                             ORDER BY ad_date) AS so_far
     FROM ad_rows WHERE ad_date IS NOT NULL AND campaign_id IS NOT NULL AND spend IS NOT NULL)
