@@ -1,5 +1,7 @@
-"""Compare Spark results with DuckDB's."""
+"""Compare Spark results with DuckDB's, and read their plans."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,13 @@ from pyspark.sql import DataFrame
 from admart.crosscheck import statement_for, with_shared_relations
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan; once it has been collected, the plan as it was really run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of a source folder as a view."""
     connection = duckdb.connect()
