@@ -13,6 +13,8 @@ from admart.session import create_session
 
 CHECKS_FAILED = 1
 
+_NUMBER_TYPES = {int: int, int | None: int, float: float}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe every job's arguments, as read from its signature and docstring."""
@@ -32,10 +34,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        annotation, default = parameter.annotation, parameter.default
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        if default is False:
+            command.add_argument(flag, action="store_true")
+            continue
         command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            type=next((it for it in (int, float) if annotation in (it, it | None)), str),
+            flag,
+            type=_NUMBER_TYPES.get(parameter.annotation, str),
             nargs="+" if isinstance(default, tuple) else None,
             default=default,
             help=None if default is None else f"default: {default}",

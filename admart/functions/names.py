@@ -20,7 +20,7 @@ def _matches(name: ColumnOrName) -> list[Column]:
     """Each objective's label if the name holds one of its keywords, else null."""
     lowered = F.lower(name)
     return [
-        F.when(any_of(lowered.contains(word) for word in words), objective)
+        F.when(any_of(F.contains(lowered, F.lit(word)) for word in words), objective)
         for objective, words in OBJECTIVE_KEYWORDS.items()
     ]
 

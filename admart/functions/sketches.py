@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from admart.functions.columns import ColumnOrName, filled
-
 # 2 ** 14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
 SKETCH_PRECISION = 14
 
 
-def distinct_sketch(*columns: ColumnOrName) -> Column:
+def distinct_sketch(*names: str) -> Column:
     """A HyperLogLog sketch of the columns' combinations, of any type. Nulls are not counted."""
-    return F.hll_sketch_agg(F.when(filled(*columns), F.xxhash64(*columns)), SKETCH_PRECISION)
+    columns = [f"`{name}`" for name in names]
+    present = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    hashed = f"CASE WHEN {present} THEN xxhash64({', '.join(columns)}) END"
+    return F.expr(f"hll_sketch_agg({hashed}, {SKETCH_PRECISION})")

@@ -31,6 +31,8 @@ LEVELS = {
 # Ads wear out, so a day's evidence loses half its weight in this many days.
 HALF_LIFE_DAYS = 45
 
+_FEW_VALUES = {"platform", "is_weekend", "campaign_objective"}
+
 
 def predict_held_out(rows: DataFrame, held_out_days: int = 28) -> DataFrame:
     """Train on all earlier days and predict every ad-group day of the latest ones.
@@ -57,6 +59,8 @@ def predict_held_out(rows: DataFrame, held_out_days: int = 28) -> DataFrame:
         expected = F.sum(F.col("recent_clicks") * F.col("rate"))
         factor = (F.sum("recent_conversions") + prior) / (expected + prior)
         factors = materialize(history.groupBy(*keys).agg(factor.alias("factor")))
+        if _FEW_VALUES.issuperset(keys):
+            factors = F.broadcast(factors)
         history, held_out = (_adjusted(frame, factors, keys) for frame in (history, held_out))
 
     return held_out.select(

@@ -106,16 +106,18 @@ class _DailySeries:
         return list(zip(*(column[~known] for column in columns), strict=True))
 
     def _fit(self, day_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fit the first days. If the baseline comes out negative, its mean is held at 0."""
+        """Fit the first days. The channels cannot add more conversions than there were."""
         days = slice(WARM_UP_DAYS if day_count > 4 * WARM_UP_DAYS else 0, day_count)
         responses, season, total = self._responses[days], self._season[days], self._total[days]
         paid, credited = self._paid[days].sum(axis=0), self._credited.to_numpy()[days].sum(axis=0)
         at_average_cost = total.sum() * paid / (paid.sum() or 1)
         prior = credited, PRIOR_SPREAD * np.maximum(credited, at_average_cost).clip(min=1)
-        fitted = _backfit(responses, season, total, *prior)
-        if _added(responses, *fitted).sum() > total.sum():
-            fitted = _backfit(responses, season - season.mean(axis=0), total, *prior)
-        return fitted
+        shapes, ceilings = _backfit(responses, season, total, *prior)
+        if _added(responses, shapes, ceilings).sum() > total.sum():
+            shapes, ceilings = _backfit(responses, season - season.mean(axis=0), total, *prior)
+        claimed = _added(self._responses[:day_count], shapes, ceilings).sum()
+        available = max(self._total[:day_count].sum(), 0)
+        return shapes, ceilings * (available / claimed if claimed > available else 1)
 
 
 def _responses(days: np.ndarray, spend: np.ndarray, half_saturations: np.ndarray) -> np.ndarray:

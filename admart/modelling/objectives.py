@@ -48,7 +48,7 @@ def infer_objectives(rows: DataFrame) -> DataFrame:
     predicted, confidence = commonest, F.lit(1.0 if labels else 0.0)
     if len(labels) > 1:
         label = F.array_position(F.lit(labels), F.col("rule_objective")) - 1.0
-        learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
+        learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50)
         campaigns = learner.fit(training.withColumn("label", label)).transform(campaigns)
         predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))

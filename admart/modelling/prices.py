@@ -36,7 +36,7 @@ def price_index(rows: DataFrame, sweeps: int = 20) -> DataFrame:
     )
 
     at_prices = F.aggregate(
-        "months", F.lit(0.0), lambda total, it: total + it.impressions * _price_in(it.month)
+        "months", F.lit(0.0), lambda total, cell: total + cell.impressions * _price_in(cell.month)
     )
     factor = (F.col("campaign_spend") / at_prices).alias("factor")
     price = (F.sum("spend") / F.sum(F.col("impressions") * F.col("factor"))).alias("price")

@@ -24,8 +24,8 @@ def segment(rows: DataFrame, segments: int = 6) -> DataFrame:
     With no more distinct points than segments, each point is a segment of its own.
     """
     ratios = [
-        (comparable_ratio(it.numerator, it.denominator) * it.scale).alias(it.name)
-        for it in map(RATIOS.get, PROFILE_RATIOS)
+        (comparable_ratio(ratio.numerator, ratio.denominator) * ratio.scale).alias(ratio.name)
+        for ratio in map(RATIOS.get, PROFILE_RATIOS)
     ]
     ad_groups = materialize(
         rows.where(filled(*AD_GROUP))
@@ -52,9 +52,8 @@ def segment(rows: DataFrame, segments: int = 6) -> DataFrame:
 def _standardised(ad_groups: DataFrame) -> tuple[Column, float]:
     """An ad group's point, and the summed squared distances of all points from their mean."""
     logs = [F.log(name) for name in PROFILE_RATIOS]
-    count, *axes = ad_groups.agg(
-        F.count("*"), *[F.struct(F.avg(it), F.stddev_pop(it), F.min(it) < F.max(it)) for it in logs]
-    ).first()
+    moments = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
+    count, *axes = ad_groups.agg(F.count("*"), *moments).first()
     coordinates = [
         (log - mean) / spread if varies else F.lit(0.0)
         for log, (mean, spread, varies) in zip(logs, axes, strict=True)

@@ -12,6 +12,7 @@ from admart.functions.calendar import month_start
 from admart.functions.columns import filled, positive
 from admart.modelling.trials import ad_group_trials
 from admart.operators.joins import with_group_totals
+from admart.runtime import materialize
 
 BOOTSTRAP_BLOCKS = 8192
 MIN_CONVERTING_AD_GROUPS = 30
@@ -23,7 +24,8 @@ _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count i
 def ad_group_tests(rows: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """A two-proportion z-test of each ad group's rate against the rest of its campaign."""
     totals = {"all_clicks": (F.sum, "clicks"), "all_conversions": (F.sum, "conversions")}
-    ad_groups = with_group_totals(ad_group_trials(rows), CAMPAIGN, totals, ["ad_group_id"])
+    trials = materialize(ad_group_trials(rows))
+    ad_groups = with_group_totals(trials, CAMPAIGN, totals, ["ad_group_id"])
 
     clicks, rest_clicks = F.col("clicks"), F.col("all_clicks") - F.col("clicks")
     rate = safe_divide("conversions", clicks)

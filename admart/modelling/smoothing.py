@@ -28,7 +28,7 @@ class Histogram:
     """Counts in bins. A bin acts as two points that have its mean and its variance."""
 
     def __init__(self, bins: Iterable[Row]):
-        mean, spread, size = np.array(sorted((it.mean, it.spread, it.size) for it in bins)).T
+        mean, spread, size = np.array(sorted((row.mean, row.spread, row.size) for row in bins)).T
         self._values = np.concatenate([mean - spread, mean + spread])
         self._weights = np.concatenate([size, size]) / (2 * size.sum())
 

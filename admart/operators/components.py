@@ -9,6 +9,7 @@ steps and the total work is linear in the edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admart.operators.joins import lookup
 from admart.runtime import materialize
 
 
@@ -21,15 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges))
     levels = []
     while not edges.isEmpty():
-        merges = materialize(_lowest_neighbours(edges, seed=len(levels)))
+        merges = _lowest_neighbours(edges, seed=len(levels))
         levels.append(merges)
         edges = materialize(_simplified(_contracted(edges, merges)))
 
     labels = levels.pop() if levels else edges.toDF("node", "component")
     for merges in reversed(levels):
-        labels = merges.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        traced = lookup(merges, labels.toDF("component", "final"), ["component"])
+        labels = traced.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -55,8 +55,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("left", "new_left"), "left")
-        .join(merges.toDF("right", "new_right"), "right")
-        .select(F.col("new_left").alias("left"), F.col("new_right").alias("right"))
-    )
+    for end in ("left", "right"):
+        edges = lookup(edges, merges.toDF(end, f"new_{end}"), [end])
+    return edges.select("new_left", "new_right").toDF("left", "right")

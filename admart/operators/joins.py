@@ -35,7 +35,7 @@ def with_group_totals(
     `totals` maps each new column to a function and its input. The function must be able to combine
     its own results, as `F.sum`, `F.min` and `F.max` can. Rows are salted by the `spread_by`
     columns, which should tell a group's rows apart. Only the subtotals per salt meet in one task.
-    Keys must not be null.
+    The rows are read twice, and their keys must not be null.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALT_BUCKETS)))
     subtotals = salted.groupBy(*keys, "_salt").agg(

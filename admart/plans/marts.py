@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.feeds import FACEBOOK, GOOGLE, TIKTOK, UNIFIED_VIEW, Feed
+from admart.feeds import FACEBOOK, FEEDS, GOOGLE, TIKTOK, UNIFIED_VIEW, Feed
 from admart.functions.metrics import CORE_MEASURES, EFFICIENCY_RATIOS
 from admart.operators.conform import ad_rows, stage
 from admart.operators.star import StarSchema
@@ -45,13 +45,17 @@ WEEKLY_METRICS = (*CORE_MEASURES, "conversion_value", *EFFICIENCY_RATIOS)
 
 
 def build_marts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, seeded: bool = False
 ) -> DataFrame:
     """Rebuild the whole model, and report the rows and spend of each published relation.
 
-    Afterwards all four views and nine tables can be queried by name in the session.
+    Afterwards all four views and nine tables can be queried by name in the session. The raw tables
+    must have their declared types, unless they were `seeded` and staging is to convert them.
     """
-    raw = read_raw_feeds(spark, source_dir)
+    if seeded:
+        raw = {feed: read_as_stored(spark, source_dir, feed) for feed in FEEDS}
+    else:
+        raw = read_raw_feeds(spark, source_dir)
     relations = {**feed_views(raw), **store_marts(ad_rows(raw), Warehouse(spark, warehouse_dir))}
     publish_views(relations)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from admart.feeds import UNIFIED_VIEW
 from admart.functions.arithmetic import exact_money, or_zero
+from admart.functions.columns import ColumnOrName
 from admart.operators import rollups, star
 from admart.operators.conform import RawFeeds, stage, unify
 from admart.operators.frames import money_as_double, union_all
@@ -103,8 +104,8 @@ def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _control_totals(name: str, frame: DataFrame) -> DataFrame:
-    def first_present(*candidates: str):
-        return next((it for it in candidates if it in frame.columns), F.lit(None))
+    def first_present(*columns: str) -> ColumnOrName:
+        return next((column for column in columns if column in frame.columns), F.lit(None))
 
     spend = first_present("spend", "total_spend")
     label = first_present("ad_group_name", "campaign_name")

@@ -1,19 +1,18 @@
-"""Audits of what the platforms deliver: their own rates, missing days, headers and references."""
+"""Audits of the report rows: the platforms' own rates, missing days, and ids that do not fit."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.feeds import AD_GROUP, CAMPAIGN, FACEBOOK, FEEDS, GOOGLE, GRAIN
+from admart.feeds import AD_GROUP, CAMPAIGN, FACEBOOK, GOOGLE, GRAIN
 from admart.functions.calendar import month_start
 from admart.functions.columns import filled
 from admart.functions.metrics import RATIOS, Ratio
 from admart.operators.conform import RawFeeds, conform
 from admart.operators.frames import one_row_each, union_all
-from admart.operators.joins import lookup
-from admart.sources.csv_dialect import first_line
-from admart.sources.csv_records import by_platform, is_known_platform
+from admart.operators.joins import lookup, with_group_totals
+from admart.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -99,32 +98,6 @@ def missing_days(rows: DataFrame) -> DataFrame:
     )
 
 
-def drifted_headers(deliveries: DataFrame) -> DataFrame:
-    """The files whose header is not their feed's declared columns, and how it differs."""
-    header = F.lower(first_line("content"))
-    names = F.transform(
-        F.when(header != "", F.split(header, ",")).otherwise(F.array()),
-        lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"),
-    )
-    declared = by_platform({feed: F.lit(list(feed.columns)) for feed in FEEDS})
-    files = deliveries.where(is_known_platform()).select(
-        "file_id", "platform", names.alias("found"), declared.alias("expected")
-    )
-
-    found, expected = F.col("found"), F.col("expected")
-    missing = F.filter(expected, lambda name: ~F.array_contains(found, name))
-    extra = F.filter(found, lambda name: ~F.array_contains(expected, name))
-    as_found = F.array_distinct(F.filter(found, lambda name: F.array_contains(expected, name)))
-    as_expected = F.filter(expected, lambda name: F.array_contains(found, name))
-    return files.where(found != expected).select(
-        "file_id",
-        "platform",
-        F.array_join(missing, ",").alias("missing_columns"),
-        F.array_join(extra, ",").alias("extra_columns"),
-        (as_found != as_expected).alias("is_reordered"),
-    )
-
-
 def orphan_revisions(rows: DataFrame, restated: DataFrame) -> DataFrame:
     """The revisions whose campaign or day the raw rows do not know, once per dimension."""
     revisions = restated.select("platform", "revision_id", "ad_date", "campaign_id").distinct()
@@ -138,3 +111,25 @@ def orphan_revisions(rows: DataFrame, restated: DataFrame) -> DataFrame:
     ]
     missing_in = F.explode(F.array_compact(F.array(*lacking))).alias("missing_in")
     return known.select("platform", "revision_id", missing_in, "ad_date", "campaign_id")
+
+
+def lookalike_campaigns(rows: DataFrame) -> DataFrame:
+    """The campaign ids that differ from another only in case, outer spaces or leading zeros."""
+    plain_id = F.regexp_replace(F.lower("campaign_id"), r"\A\s*0*|\s+\z", "").alias("plain_id")
+    campaigns = (
+        rows.where(filled("campaign_id"))
+        .groupBy(*CAMPAIGN)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("spend").cast("double").alias("spend"),
+            F.min("ad_date").alias("first_date"),
+            F.max("ad_date").alias("last_date"),
+        )
+    )
+    counted = with_group_totals(
+        materialize(campaigns.select("*", plain_id)),
+        ["platform", "plain_id"],
+        {"spellings": (F.sum, F.lit(1))},
+        spread_by=["campaign_id"],
+    )
+    return counted.where(F.col("spellings") > 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from admart.feeds import GRAIN, PLATFORMS
 from admart.operators.conform import ad_rows
 from admart.operators.frames import money_as_double, union_all
-from admart.quality import audits, listings, profile
+from admart.quality import audits, file_audits, listings, profile
 from admart.quality.checks import AcceptedValues
 from admart.quality.quarantine import BALANCE_SCHEMA, QUARANTINE_LAYER, split_feed
 from admart.runtime import in_parallel, small_frame
@@ -63,6 +63,11 @@ def dq_orphan_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.orphan_revisions(read_ad_rows(spark, source_dir), restated)
 
 
+def dq_lookalike_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the campaign ids spelt in several ways, which the marts count as several campaigns."""
+    return audits.lookalike_campaigns(read_ad_rows(spark, source_dir))
+
+
 def quarantine_bad_rows(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -74,8 +79,8 @@ def quarantine_bad_rows(
     splits = in_parallel(spark, lambda feed: split_feed(feed, raw[feed], warehouse), raw)
     balances = small_frame(spark, [split.balance for split in splits.values()], BALANCE_SCHEMA)
     warehouse.write(QUARANTINE_LAYER, "balance", balances)
-    quarantined = ad_rows({feed: it.quarantined for feed, it in splits.items()}, extra=["reason"])
-    return money_as_double(quarantined.select(*GRAIN, "spend", "reason"))
+    quarantined = {feed: split.quarantined for feed, split in splits.items()}
+    return money_as_double(ad_rows(quarantined, extra=["reason"]).select(*GRAIN, "spend", "reason"))
 
 
 def reported_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +95,12 @@ def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def header_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the files whose header has drifted, before a load by position misreads them."""
-    return audits.drifted_headers(read_deliveries(spark, source_dir))
+    return file_audits.drifted_headers(read_deliveries(spark, source_dir))
+
+
+def redelivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what each re-sent file changed, before one that was cut short replaces a whole one."""
+    return file_audits.resent_files(read_deliveries(spark, source_dir))
 
 
 def metric_availability(spark: SparkSession, source_dir: str) -> DataFrame:

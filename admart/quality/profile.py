@@ -16,18 +16,20 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def _column_profile(field: StructField) -> dict[str, Column]:
-    value, nothing = F.col(f"`{field.name}`"), F.lit(None)
-    is_number = isinstance(field.dataType, NumericType)
-    number = F.nanvl(value.cast("double"), nothing) if is_number else None
-    length = F.max(F.length(value)) if isinstance(field.dataType, StringType) else nothing
+    value = f"`{field.name}`"
+    least = greatest = longest = "NULL"
+    if isinstance(field.dataType, NumericType):
+        least, greatest = (f"{end}(nanvl(double({value}), NULL))" for end in ("min", "max"))
+    if isinstance(field.dataType, StringType):
+        longest = f"max(length({value}))"
     return {
         "column_name": F.lit(field.name),
-        "row_count": F.count("*"),
-        "null_count": F.count("*") - F.count(value),
-        "approx_distinct": F.hll_sketch_estimate(distinct_sketch(value)),
-        "min_value": (F.min(number) if is_number else nothing).cast("double"),
-        "max_value": (F.max(number) if is_number else nothing).cast("double"),
-        "max_length": length.cast("int"),
+        "row_count": F.expr("count(*)"),
+        "null_count": F.expr(f"count(*) - count({value})"),
+        "approx_distinct": F.hll_sketch_estimate(distinct_sketch(field.name)),
+        "min_value": F.expr(f"double({least})"),
+        "max_value": F.expr(f"double({greatest})"),
+        "max_length": F.expr(f"int({longest})"),
     }
 
 

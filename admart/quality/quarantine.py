@@ -40,20 +40,27 @@ class Split(NamedTuple):
 def split_feed(feed: Feed, raw: DataFrame, warehouse: Warehouse) -> Split:
     """Drop exact repeats, then store the fit rows apart from the others, which get a `reason`.
 
+    A first screening clears the bulk of the rows, which have no fault and no rival. Only the rest
+    are compared in all columns and screened again without their repeats.
+
     Raises `RuntimeError` unless the stored rows and the dropped repeats add up to the input.
     """
-    distinct = materialize(raw.groupBy(*feed.columns).agg(F.count("*").alias("copies")))
-    judged = materialize(with_reason(conform(feed, distinct)))
+    conformed, is_fit = conform(feed, raw.select(*feed.columns)), F.isnull("reason")
+    screened = materialize(with_reason(conformed))
+    doubtful = screened.where(~is_fit).groupBy(*conformed.columns)
+    judged = materialize(with_reason(doubtful.agg(F.count("*").alias("copies"))))
+    fit = screened.where(is_fit).unionByName(judged.where(is_fit).drop("copies"))
     tables = {
-        ACCEPTED_LAYER: as_raw(feed, judged.where(F.isnull("reason"))),
-        QUARANTINE_LAYER: as_raw(feed, judged.where(F.isnotnull("reason")), extra=["reason"]),
+        ACCEPTED_LAYER: as_raw(feed, fit),
+        QUARANTINE_LAYER: as_raw(feed, judged.where(~is_fit), extra=["reason"]),
     }
-    accepted, quarantined = in_parallel(
-        warehouse.spark, lambda it: warehouse.replace(it, feed.raw_table, tables[it]), tables
-    ).values()
 
+    def store(layer: str) -> DataFrame:
+        return warehouse.replace(layer, feed.raw_table, tables[layer])
+
+    accepted, quarantined = in_parallel(warehouse.spark, store, tables).values()
     sizes = [frame.agg(F.count("*")).scalar() for frame in (raw, accepted, quarantined)]
-    repeats = distinct.agg(or_zero(F.sum(F.col("copies") - 1)).alias("repeats"))
+    repeats = judged.agg(or_zero(F.sum(F.col("copies") - 1)).alias("repeats"))
     balance = Balance(feed.platform, *repeats.select(*sizes, "repeats").first())
     if balance.accepted + balance.quarantined + balance.repeats != balance.input_rows:
         raise RuntimeError(f"Rows were lost or doubled in quarantine: {balance}")

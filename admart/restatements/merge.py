@@ -1,13 +1,16 @@
 """A stored fact that takes in revisions without being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.feeds import GRAIN, REVISION_COLUMNS, UNIFIED_COLUMNS, schema_of
+from admart.feeds import CAMPAIGN, GRAIN, MONEY, REVISION_COLUMNS, UNIFIED_COLUMNS, schema_of
 from admart.operators.frames import money_as_double
+from admart.operators.joins import lookup
 from admart.operators.star import performance_fact
 from admart.restatements.revisions import VERSION_ORDER, latest_revisions
-from admart.runtime import materialize, small_frame
+from admart.runtime import materialize
 from admart.sources.dated_tables import UpdatableTable
 from admart.sources.warehouse import Warehouse
 
@@ -15,21 +18,32 @@ RESTATED_LAYER = "restated"
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
-# What the table holds besides the columns of the fact: the natural keys, and each row's origin.
-_MERGE_COLUMNS = ("platform", "ad_date", "campaign_id", "merge_action", *REVISION_COLUMNS)
+_ORIGIN = {"merge_action": "string", **REVISION_COLUMNS}
+
+# What a merge moves about. Keys and ratios are derived from it as rows enter the table.
+_MERGED_COLUMNS = {
+    name: "double" if data_type == MONEY else data_type
+    for name, data_type in (UNIFIED_COLUMNS | _ORIGIN).items()
+    if name != "campaign_name"
+}
 
 
 class RestatedFact:
     """The table `restated/fct_ad_performance`, partitioned by month, week or day.
 
-    Every stored row names the revision it came from, and yields only to a newer one. The table
-    therefore ends up the same however revisions are ordered, batched or repeated.
+    Besides the columns of the fact, each row has its natural keys and the revision it came from,
+    and it yields only to a newer one. The table therefore ends up the same however revisions are
+    ordered, batched or repeated.
     """
 
     def __init__(self, warehouse: Warehouse, period: str = "month"):
-        schema = _first_version(small_frame(warehouse.spark, [], schema_of(UNIFIED_COLUMNS))).schema
         self._table = UpdatableTable(
-            warehouse, RESTATED_LAYER, "fct_ad_performance", schema, period=period
+            warehouse,
+            RESTATED_LAYER,
+            "fct_ad_performance",
+            schema_of(_MERGED_COLUMNS),
+            period=period,
+            complete=partial(performance_fact, extra=[*CAMPAIGN, "ad_date", *_ORIGIN]),
         )
 
     def read(self) -> DataFrame:
@@ -38,26 +52,19 @@ class RestatedFact:
 
     def load(self, rows: DataFrame) -> None:
         """Start over from unified raw rows."""
-        self._table.replace(_first_version(rows))
+        origin = {"merge_action": F.lit(KEPT), **dict.fromkeys(REVISION_COLUMNS, F.lit(None))}
+        self._table.replace(rows.withColumns(origin))
 
     def merge(self, restated: DataFrame) -> None:
         """Apply one batch of restated rows. Only periods in which one wins are rewritten."""
-        candidates = materialize(latest_revisions(restated))
+        candidates = materialize(latest_revisions(money_as_double(restated.drop("campaign_name"))))
         stored = self._table.read(self._table.periods_of(candidates))
         winners = materialize(_newer_than(stored, candidates))
         periods = self._table.periods_of(winners)
         if periods:
-            survivors = self._table.read(periods).join(winners, list(GRAIN), "left_anti")
-            self._table.rewrite(periods, survivors.unionByName(_as_fact(winners)))
-
-
-def _as_fact(rows: DataFrame) -> DataFrame:
-    return money_as_double(performance_fact(rows, extra=_MERGE_COLUMNS))
-
-
-def _first_version(rows: DataFrame) -> DataFrame:
-    no_revision = {name: F.lit(None).cast(kind) for name, kind in REVISION_COLUMNS.items()}
-    return _as_fact(rows.withColumns({"merge_action": F.lit(KEPT), **no_revision}))
+            stored = self._table.read(periods).selectExpr(*_MERGED_COLUMNS)
+            survivors = lookup(stored, winners.select(*GRAIN), GRAIN, "left_anti")
+            self._table.rewrite(periods, survivors.unionByName(winners))
 
 
 def _newer_than(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -65,7 +72,8 @@ def _newer_than(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
     A stored grain has either raw rows or a single revision, so plain maxima find its version.
     """
-    held = stored.groupBy(*GRAIN).agg(
+    challenged = lookup(stored, candidates.select(*GRAIN), GRAIN, "left_semi")
+    held = challenged.groupBy(*GRAIN).agg(
         *[F.max(name).alias(f"held_{name}") for name in VERSION_ORDER],
         F.bool_or(F.col("merge_action") != INSERTED).alias("had_raw_rows"),
     )

@@ -19,6 +19,8 @@ from admart.sources.csv_records import (
 # The types tried for a column, narrowest first. A column that fits none is text.
 CANDIDATE_TYPES = ("bigint", "double")
 
+MAX_COLUMNS = 10_000
+
 
 def with_headers(deliveries: DataFrame) -> DataFrame:
     """The known platforms' files with their lower-cased column names; null if they have none."""
@@ -79,6 +81,20 @@ def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str])
     )
 
 
+def table_layouts(columns: DataFrame) -> dict[str, dict[str, str]]:
+    """Each platform's column names and types, in header order, from `infer_columns`.
+
+    Raises `ValueError` if there are more than any table could hold, as when files lack a header.
+    """
+    found = columns.sort("position", "column_name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns. Do all files have one?")
+    layouts: dict[str, dict[str, str]] = {}
+    for column in found:
+        layouts.setdefault(column.platform, {})[column.column_name] = column.inferred_type
+    return layouts
+
+
 def as_table(kept: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Lay records out as the given columns, whatever order their own files had them in."""
     return kept.select(*named({name: value_of(name).cast(kind) for name, kind in types.items()}))

@@ -4,12 +4,12 @@ Both kinds are partitioned by a `period` column, by default the first day of a r
 an update reads and writes only the periods it touches. Each expects one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from admart.functions.calendar import period_start
 from admart.sources.files import Files
@@ -34,36 +34,42 @@ def _within(periods: Periods) -> Column:
 
 
 class _DatedTable:
+    """`complete` may add columns that follow from those of `schema`, as rows enter the table."""
+
     def __init__(
         self,
         warehouse: Warehouse,
         layer: str,
         name: str,
-        schema: StructType | str,
+        schema: str,
         dated_by: str = "ad_date",
         period: str = "month",
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._warehouse, self._layer, self._name = warehouse, layer, name
-        self._period = period_start(F.col(dated_by).cast("date"), period).alias(PERIOD)
+        self._period = period_start(dated_by, period).alias(PERIOD)
         self._is_short = period in ("day", "week")
+        self._schema, self._complete = StructType.fromDDL(schema), complete
+        nothing = warehouse.spark.read.schema(self._schema).parquet()
+        self._stored_schema = self._as_stored(nothing).schema
         self.path = warehouse.path(layer, name)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._stored_schema = StructType([*self.schema, StructField(PERIOD, DateType())])
 
     def periods_of(self, rows: DataFrame) -> list[date | None]:
         """The periods that the rows fall in. The calendar bounds their number."""
         return [row[PERIOD] for row in rows.select(self._period).distinct().collect()]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Fit rows to the schema and write them by period.
-
-        Each task writes a file per period that it holds. With short periods that would make
-        countless small files, so their rows are gathered first. With long ones it is not worth
-        a shuffle.
-        """
-        typed = [f"CAST({it.name} AS {it.dataType.simpleString()})" for it in self.schema]
+    def _fitted(self, rows: DataFrame, gather: bool) -> DataFrame:
+        """Fit rows to the schema. To gather them puts each period in few tasks of even size."""
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         rows = rows.selectExpr(*typed).select("*", self._period)
-        overwrite(folder, rows.hint("rebalance", PERIOD) if self._is_short else rows, [PERIOD])
+        return rows.hint("rebalance", PERIOD) if gather else rows
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self._complete(rows.drop(PERIOD)).select("*", self._period)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Each task writes a file per period it holds, so only short periods need gathering."""
+        overwrite(folder, self._as_stored(self._fitted(rows, gather=self._is_short)), [PERIOD])
 
     def _open(self, *folders: str) -> DataFrame:
         return self._warehouse.spark.read.schema(self._stored_schema).parquet(*folders)
@@ -138,17 +144,22 @@ class UpdatableTable(_DatedTable):
     def rewrite(self, periods: Periods, rows: DataFrame, batch_id: int | None = None) -> None:
         """Empty the given periods and store the rows, which may be derived from the table itself.
 
-        The rows must be the whole new content of every period that they fall in.
+        The rows must be the whole new content of every period that they fall in. They are gathered
+        on the way, so that repeated rewrites do not splinter the table into ever smaller files.
         """
         if not self._settle():
             self.replace(rows, batch_id)
             return
         files, outdated = self._warehouse.files, set(periods).intersection(self.periods())
         with files.work_folder(self._warehouse.folder(WORK_FOLDER)) as staged:
-            self._write(rows, staged)
+            overwrite(staged, self._fitted(rows, gather=True), [PERIOD])
             emptied = outdated.difference(_stored_periods(files, staged))
-            pending = {"staged": staged, "emptied": [str(it or _NULL_PARTITION) for it in emptied]}
-            self._warehouse.write_note(self._note_name, {"batch_id": batch_id, **pending})
+            pending = {
+                "batch_id": batch_id,
+                "staged": staged,
+                "emptied": [str(period or _NULL_PARTITION) for period in emptied],
+            }
+            self._warehouse.write_note(self._note_name, pending)
             self._settle()
 
     @property
@@ -160,7 +171,8 @@ class UpdatableTable(_DatedTable):
         note = self._warehouse.read_note(self._note_name)
         if note is None or "staged" not in note:
             return note
-        rows = self._open(note["staged"])
+        staged = self._warehouse.spark.read.schema(self._schema).parquet(note["staged"])
+        rows = self._as_stored(staged)
         self._warehouse.replace_partitions(self._layer, self._name, rows, PERIOD)
         for period in note["emptied"]:
             overwrite(f"{self.path}/{PERIOD}={period}", rows.drop(PERIOD).limit(0))

@@ -44,12 +44,15 @@ class Warehouse:
         """The part of a table that one micro-batch owns. Overwriting it makes a replay harmless."""
         return f"{self.path(layer, name)}/batch_id={batch_id}"
 
+    def exists(self, layer: str, name: str) -> bool:
+        return self.files.exists(self.path(layer, name))
+
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Open a stored table. Given its schema, one that was never written reads as empty."""
         path = self.path(layer, name)
         if schema is None:
             return self.spark.read.parquet(path)
-        paths = [path] if self.files.exists(path) else []
+        paths = [path] if self.exists(layer, name) else []
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write(

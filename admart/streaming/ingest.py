@@ -86,14 +86,16 @@ class ReportFiles:
             sound = records_of_sound_files(records, verdicts)
             tables = {feed.raw_table: raw_rows(feed, sound) for feed in FEEDS}
             tables[self.NAME] = _ledger_entries(arrived, verdicts)
-            in_parallel(
-                warehouse.spark,
-                lambda it: overwrite(warehouse.batch_path(LIVE_LAYER, it, batch_id), tables[it]),
-                tables,
-            )
+
+            def append(name: str) -> None:
+                overwrite(warehouse.batch_path(LIVE_LAYER, name, batch_id), tables[name])
+
+            in_parallel(warehouse.spark, append, tables)
 
     def read(self) -> dict[Feed, DataFrame]:
-        return {it: self._warehouse.read(LIVE_LAYER, it.raw_table, it.schema) for it in FEEDS}
+        return {
+            feed: self._warehouse.read(LIVE_LAYER, feed.raw_table, feed.schema) for feed in FEEDS
+        }
 
     def ledger(self) -> DataFrame:
         """Every delivery so far, as loaded, aborted, repeated or unknown_platform."""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from admart.feeds import GOOGLE
 from admart.operators.conform import ad_rows
-from admart.plans.checks import check_feed_layers, dq_report
-from admart.plans.model import derive_marts
+from admart.plans.checks import check_feed_layers, dq_report, reconcile_marts
+from admart.plans.model import FACT, ROLLUPS, derive_marts
 from admart.quality import checks, suite
-from admart.quality.jobs import quarantine_bad_rows
+from admart.quality.jobs import dq_lookalike_ids, quarantine_bad_rows
 from admart.quality.report import all_passed, run_checks
 from admart.quality.rules import FRACTION, NOT_NEGATIVE, Bounds
 from admart.runtime import small_frame
@@ -127,3 +127,17 @@ def test_quarantine_gives_the_first_reason_and_accounts_for_every_row(spark, sou
 def test_marts_of_accepted_rows_pass_every_check(spark, awkward_dir, warehouse):
     quarantine_bad_rows(spark, awkward_dir, warehouse.root)
     assert all_passed(dq_report(spark, warehouse.folder("accepted")))
+
+
+def test_marts_that_are_out_of_date_do_not_reconcile(spark, source, warehouse):
+    assert all_passed(reconcile_marts(spark, source([ad()]), warehouse.root))
+    folder = source([{"platform": "google", "conversion_value": 0}])
+    stale = reconcile_marts(spark, folder, warehouse.root).where("NOT passed")
+    assert set(values(stale, "measure")) == {"conversion_value"}
+    assert set(values(stale, "mart")) == {FACT, *ROLLUPS} - {"agg_platform_day"}
+
+
+def test_ids_look_alike_only_within_a_platform(spark, source):
+    rows = [ad(campaign=spelling) for spelling in ("c70", "C70 ", "00c70", "c7")]
+    found = dq_lookalike_ids(spark, source([*rows, ad("tiktok", campaign="C7")]))
+    assert values(found, "campaign_id", "spellings") == [("00c70", 3), ("C70 ", 3), ("c70", 3)]

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from admart.feeds import GOOGLE
 from admart.plans import loads
-from admart.plans.marts import stg_google_ads
-from admart.quality.jobs import header_drift_report
+from admart.plans.marts import build_marts
+from admart.quality.jobs import header_drift_report, redelivery_changes
 from admart.runtime import small_frame
 from admart.sources.csv_dialect import parse_value, split_fields, split_values
 from admart.sources.csv_export import read_export, write_export
@@ -102,7 +102,7 @@ def test_rejected_lines_are_kept_as_delivered(spark, source, warehouse):
     assert values(warehouse.read("raw", GOOGLE.raw_table), "line_no", "quality_score") == [(3, 7)]
 
 
-def test_seeds_combine_files_by_name_and_can_be_staged(spark, source, warehouse):
+def test_seeds_combine_files_by_name_and_can_be_built_on(spark, source, warehouse):
     many = report(*[line(campaign_id=7)] * 3000)
     moved = 'COST,date,a.b `c`,\n0.5,2024-03-05,x,y\n1,5 March,x,y\n1,2024-03-05'
     folder = source(deliveries=[delivery(1, many), delivery(2, moved)])
@@ -113,8 +113,9 @@ def test_seeds_combine_files_by_name_and_can_be_staged(spark, source, warehouse)
     assert shown == ["date", "bigint", "double", "string", "string"]
     assert dict(warehouse.read("seeds", GOOGLE.raw_table).dtypes) == types
     assert values(warehouse.read("audit", "seed_rejects"), "status") == ["bad_shape", "bad_value"]
-    staged = stg_google_ads(spark, warehouse.folder("seeds")).distinct()
-    assert values(staged, "campaign_id", "spend") == [(None, 0.5), ("7", 50.0)]
+    build_marts(spark, warehouse.folder("seeds"), seeded=True)
+    campaigns = spark.table("agg_campaign")
+    assert values(campaigns, "campaign_id", "spend") == [(None, 0.5), ("7", 150_000.0)]
 
 
 def test_loose_files_are_loaded_from_their_platform_folders(spark, tmp_path):
@@ -139,6 +140,19 @@ def test_header_drift_is_described(spark, source):
     ]
 
 
+def test_each_redelivery_is_compared_with_the_one_before(spark, source):
+    versions = [("a", "b", "b"), ("b", "a", "b"), ("a", "b", "c"), ("a",), ("a", "a"), ()]
+    files = [delivery(number, report(*lines), name="x") for number, lines in enumerate(versions)]
+    changes = redelivery_changes(spark, source(deliveries=files))
+    assert values(changes.drop("platform", "file_name")) == [
+        (1, 0, 0, 0, "unchanged"),
+        (2, 1, 1, 1, "corrected"),
+        (3, 2, 0, 2, "cut_short"),
+        (4, 3, 1, 0, "extended"),
+        (5, 4, 0, 2, "cut_short"),
+    ]
+
+
 def test_exported_text_survives_in_spark_and_in_a_standard_reader(spark, tmp_path):
     texts = [*NAMES, " ", "\r", "\n", '"', "\\", '\\"', "a\tb", "x" * 100_000]
     rows = [(text, place, place / 3 * 1e9) for place, text in enumerate(texts)]

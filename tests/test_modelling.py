@@ -222,6 +222,6 @@ def test_the_media_mix_recovers_planted_effects(spark):
 def test_the_channels_do_not_add_more_conversions_than_there_were(spark, medium_dir, warehouse):
     effects = jobs.media_mix_model(spark, medium_dir, warehouse.root).toPandas()
     assert (effects.incremental_conversions >= 0).all()
-    assert effects.incremental_conversions.sum() <= 1.01 * effects.reported_conversions.sum()
+    assert effects.incremental_conversions.sum() <= effects.reported_conversions.sum() + 1e-6
     score = warehouse.read("models", "media_mix_score").first()
     assert score.model < score.baseline

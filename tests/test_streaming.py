@@ -59,7 +59,8 @@ def test_a_late_row_joins_two_flights_and_leaves_older_ones_alone(spark, source,
     assert len(flights_after("2024-01-10", "2024-03-30", "2024-04-05")) == 3
     january = f"{warehouse.path('live', 'flights')}/period=2024-01-01"
     files = data_files(january)
-    assert flights_after("2024-04-02", "2024-04-05") == [("2024-01-10", 1, 50), ("2024-03-30", 3, 200)]
+    joined = flights_after("2024-04-02", "2024-04-05")
+    assert joined == [("2024-01-10", 1, 50), ("2024-03-30", 3, 200)]
     assert data_files(january) == files
 
 
