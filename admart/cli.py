@@ -13,8 +13,6 @@ from admart.session import create_session
 
 CHECKS_FAILED = 1
 
-_NUMBER_TYPES = {int: int, int | None: int, float: float}
-
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe every job's arguments, as read from its signature and docstring."""
@@ -40,7 +38,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         command.add_argument(
             flag,
-            type=_NUMBER_TYPES.get(parameter.annotation, str),
+            type=parameter.annotation if parameter.annotation in (int, float) else str,
             nargs="+" if isinstance(default, tuple) else None,
             default=default,
             help=None if default is None else f"default: {default}",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from admart import __version__
 from admart.plans.model import (
     DIMENSIONS,
     FACT,
@@ -22,7 +23,7 @@ PHASES = {"star": (FACT, *DIMENSIONS), "rollups": ROLLUPS}
 
 
 class ResumableBuild:
-    """Builds the marts that are not yet finished from the present input.
+    """Builds the marts that are not yet finished from the present input and library version.
 
     Once a mart's write has committed, a note records the input it came from, the run that wrote
     it and the state of its files. A mart counts as finished only while input and files still match
@@ -41,7 +42,7 @@ class ResumableBuild:
         warehouse, spark = self._warehouse, self._warehouse.spark
         run_number = (warehouse.read_note("build") or {"runs": 0})["runs"] + 1
         warehouse.write_note("build", {"runs": run_number})
-        fingerprint = raw_feeds_fingerprint(spark, self._source_dir)
+        fingerprint = f"{__version__}/{raw_feeds_fingerprint(spark, self._source_dir)}"
         rows = read_ad_rows(spark, self._source_dir)
 
         def store(name: str, mart: DataFrame) -> DataFrame:

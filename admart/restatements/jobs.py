@@ -1,6 +1,7 @@
 """Jobs that combine the raw and the restated feeds of `source_dir`."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,11 @@ def upsert_restatements(
     The revisions follow in batches, one per year, quarter, month, week or day of receipt; fewer
     batches rewrite less. Those that lack part of their grain go to `restated/unusable_revisions`.
     """
+    origin = {"input": raw_feeds_fingerprint(spark, source_dir), "partition_by": partition_by}
     rows, restated = read_ad_rows(spark, source_dir), read_restated_rows(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     fact = RestatedFact(warehouse, partition_by)
-    origin = {"input": raw_feeds_fingerprint(spark, source_dir), "partition_by": partition_by}
-    _store_once(warehouse, "restated_fact_origin", origin, lambda: fact.load(rows))
+    _store_once(warehouse, "restated_fact_origin", origin, partial(fact.load, rows))
 
     warehouse.write(RESTATED_LAYER, "unusable_revisions", restated.where(~has_grain()))
     batch = period_start(F.col("received_at").cast("date"), batch_by)
@@ -62,15 +63,13 @@ def refresh_platform_days(
     The rollup is first stored as it stood before then, unless the warehouse holds it for these
     raw files. Only the days that new revisions touch are rewritten; they are marked `refreshed`.
     """
+    origin = {"input": raw_feeds_fingerprint(spark, source_dir)}
     rows, restated = read_ad_rows(spark, source_dir), read_restated_rows(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     is_new = F.col("received_at") >= F.lit(new_since).cast("timestamp_ntz")
-    _store_once(
-        warehouse,
-        "restated_rollup_origin",
-        {"input": raw_feeds_fingerprint(spark, source_dir)},
-        lambda: refresh.store_rollup(warehouse, rows, restated.where(~is_new)),
-    )
+    store = partial(refresh.store_rollup, warehouse, rows, restated.where(~is_new))
+    _store_once(warehouse, "restated_rollup_origin", origin, store)
+
     rollup = refresh.refresh_rollup(warehouse, rows, restated, new=restated.where(is_new))
     return rollup.select(
         "platform", "ad_date", "spend", "conversions", "cpa", "spend_pct_of_day", "refreshed"

@@ -57,6 +57,7 @@ class RestatedFact:
 
     def merge(self, restated: DataFrame) -> None:
         """Apply one batch of restated rows. Only periods in which one wins are rewritten."""
+        self._table.recover()
         candidates = materialize(latest_revisions(money_as_double(restated.drop("campaign_name"))))
         stored = self._table.read(self._table.periods_of(candidates))
         winners = materialize(_newer_than(stored, candidates))

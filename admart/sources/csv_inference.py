@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.arithmetic import or_zero
 from admart.functions.columns import filled, named
 from admart.sources.csv_dialect import first_line, parse_value, split_fields, split_values
 from admart.sources.csv_records import (
@@ -53,8 +54,7 @@ def named_records(files: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
 def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
     """Choose each platform's column types from every kept value.
 
-    Returns `platform`, `column_name`, `position`, `inferred_type` and `non_null_count`. A column
-    is listed even if no record has it. If a header repeats a name, the first one counts.
+    A column is listed even if no record has it. If a header repeats a name, the first one counts.
     """
     blanks = files.select("platform", "header", F.array().cast("array<string>").alias("fields"))
     cells = (
@@ -76,8 +76,14 @@ def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str])
         *[F.when(F.col(f"fit_{kind}") == values, kind) for kind in CANDIDATE_TYPES],
         F.lit("string"),
     )
-    return counts.select(
-        "platform", "column_name", "position", inferred.alias("inferred_type"), "non_null_count"
+    sizes = kept.groupBy("platform").agg(F.count("*").alias("row_count"))
+    return counts.join(F.broadcast(sizes), "platform", "left").select(
+        "platform",
+        "column_name",
+        "position",
+        inferred.alias("inferred_type"),
+        or_zero("row_count").alias("row_count"),
+        "non_null_count",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from admart.functions.calendar import period_start
+from admart.runtime import small_frame
 from admart.sources.files import Files
 from admart.sources.warehouse import WORK_FOLDER, Warehouse, overwrite
 
@@ -50,8 +51,7 @@ class _DatedTable:
         self._period = period_start(dated_by, period).alias(PERIOD)
         self._is_short = period in ("day", "week")
         self._schema, self._complete = StructType.fromDDL(schema), complete
-        nothing = warehouse.spark.read.schema(self._schema).parquet()
-        self._stored_schema = self._as_stored(nothing).schema
+        self._stored_schema = self._as_stored(small_frame(warehouse.spark, [], schema)).schema
         self.path = warehouse.path(layer, name)
 
     def periods_of(self, rows: DataFrame) -> list[date | None]:
@@ -71,8 +71,8 @@ class _DatedTable:
         """Each task writes a file per period it holds, so only short periods need gathering."""
         overwrite(folder, self._as_stored(self._fitted(rows, gather=self._is_short)), [PERIOD])
 
-    def _open(self, *folders: str) -> DataFrame:
-        return self._warehouse.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _open(self, folder: str) -> DataFrame:
+        return self._warehouse.spark.read.schema(self._stored_schema).parquet(folder)
 
 
 class BatchLog(_DatedTable):
@@ -120,26 +120,25 @@ class UpdatableTable(_DatedTable):
 
     Spark replaces a partition by deleting it and moving the new files in, and a stop between the
     two would lose rows. So the new periods are first written aside and recorded in a note, and
-    only then copied into the table. Opening the table finishes a copy that was cut short.
+    only then copied into the table. The writer begins every update with `recover`, which finishes
+    a copy that was cut short.
     """
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """All rows, or those of the given periods."""
-        rows = self._open(self.path) if self._settle() else self._open()
+        if self._read_note() is None:
+            return small_frame(self._warehouse.spark, [], self._stored_schema).drop(PERIOD)
+        rows = self._open(self.path)
         return (rows if periods is None else rows.where(_within(periods))).drop(PERIOD)
 
     def periods(self) -> list[date | None]:
         """The periods that have been stored."""
-        return _stored_periods(self._warehouse.files, self.path) if self._settle() else []
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether the rewrite of this micro-batch took effect, so that a replay must skip it."""
-        return self._settle() == {"batch_id": batch_id}
+        return _stored_periods(self._warehouse.files, self.path) if self._read_note() else []
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store the whole table anew."""
         self._write(rows, self.path)
-        self._warehouse.write_note(self._note_name, {"batch_id": batch_id})
+        self._write_note(batch_id=batch_id)
 
     def rewrite(self, periods: Periods, rows: DataFrame, batch_id: int | None = None) -> None:
         """Empty the given periods and store the rows, which may be derived from the table itself.
@@ -147,35 +146,38 @@ class UpdatableTable(_DatedTable):
         The rows must be the whole new content of every period that they fall in. They are gathered
         on the way, so that repeated rewrites do not splinter the table into ever smaller files.
         """
-        if not self._settle():
+        note = self._read_note()
+        if note is None:
             self.replace(rows, batch_id)
             return
+        if "staged" in note:
+            raise RuntimeError(f"A rewrite of {self.path} was cut short; recover the table first.")
+
         files, outdated = self._warehouse.files, set(periods).intersection(self.periods())
         with files.work_folder(self._warehouse.folder(WORK_FOLDER)) as staged:
             overwrite(staged, self._fitted(rows, gather=True), [PERIOD])
             emptied = outdated.difference(_stored_periods(files, staged))
-            pending = {
-                "batch_id": batch_id,
-                "staged": staged,
-                "emptied": [str(period or _NULL_PARTITION) for period in emptied],
-            }
-            self._warehouse.write_note(self._note_name, pending)
-            self._settle()
-
-    @property
-    def _note_name(self) -> str:
-        return f"{self._layer}.{self._name}"
-
-    def _settle(self) -> dict | None:
-        """Carry out a recorded rewrite, if any. Returns None if the table was never stored."""
-        note = self._warehouse.read_note(self._note_name)
-        if note is None or "staged" not in note:
-            return note
-        staged = self._warehouse.spark.read.schema(self._schema).parquet(note["staged"])
-        rows = self._as_stored(staged)
-        self._warehouse.replace_partitions(self._layer, self._name, rows, PERIOD)
-        for period in note["emptied"]:
-            overwrite(f"{self.path}/{PERIOD}={period}", rows.drop(PERIOD).limit(0))
-        settled = {"batch_id": note["batch_id"]}
-        self._warehouse.write_note(self._note_name, settled)
-        return settled
+            names = [str(period or _NULL_PARTITION) for period in emptied]
+            self._write_note(batch_id=batch_id, staged=staged, emptied=names)
+            self.recover()
+
+    def recover(self) -> int | None:
+        """Carry out a recorded rewrite, if there is one, and return the id of the last batch.
+
+        A micro-batch with that id has taken effect already, and its replay must do nothing.
+        """
+        note = self._read_note() or {"batch_id": None}
+        if "staged" in note:
+            staged = self._warehouse.spark.read.schema(self._schema).parquet(note["staged"])
+            rows = self._as_stored(staged)
+            self._warehouse.replace_partitions(self._layer, self._name, rows, PERIOD)
+            for period in note["emptied"]:
+                overwrite(f"{self.path}/{PERIOD}={period}", rows.drop(PERIOD).limit(0))
+            self._write_note(batch_id=note["batch_id"])
+        return note["batch_id"]
+
+    def _read_note(self) -> dict | None:
+        return self._warehouse.read_note(f"{self._layer}.{self._name}")
+
+    def _write_note(self, **note) -> None:
+        self._warehouse.write_note(f"{self._layer}.{self._name}", note)

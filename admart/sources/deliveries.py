@@ -1,7 +1,8 @@
 """Delivered CSV reports, as one row per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from admart.sources.files import Files
 from admart.sources.tables import DELIVERIES_TABLE, DELIVERY_SCHEMA, table_path
@@ -14,20 +15,17 @@ def has_deliveries_table(spark: SparkSession, source_dir: str) -> bool:
     return Files(spark).exists(table_path(source_dir, DELIVERIES_TABLE))
 
 
-def report_file_pattern(source_dir: str) -> str:
-    """Where loose reports lie: `<source_dir>/<platform>/<name>.csv`."""
-    return f"{str(source_dir).rstrip('/')}/*/*.csv"
-
-
 def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table `ad_report_files` or, if the folder has none, its loose CSV files in that shape."""
     if has_deliveries_table(spark, source_dir):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(table_path(source_dir, DELIVERIES_TABLE))
-    return as_deliveries(spark.read.format("binaryFile").load(report_file_pattern(source_dir)))
+    return loose_files(spark.read, source_dir)
 
 
-def as_deliveries(files: DataFrame) -> DataFrame:
-    """Describe files of Spark's `binaryFile` source as deliveries to the folder they lie in."""
+def loose_files(reader: DataFrameReader | DataStreamReader, source_dir: str) -> DataFrame:
+    """Every CSV file below a folder, as a delivery for the platform that its own folder names."""
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.load(str(source_dir), "binaryFile", REPORT_FILE_SCHEMA)
     steps = F.split("path", "/")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

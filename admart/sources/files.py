@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Folder listings and small JSON notes, through Hadoop's file system API."""
+    """Folder listings and small JSON files, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
@@ -45,8 +45,8 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def read_note(self, path: str) -> dict | None:
-        """Read a JSON note; None if there is none."""
+    def read_json(self, path: str) -> dict | None:
+        """Read a small JSON file; None if there is none."""
         system, location = self._locate(path)
         if not system.exists(location):
             return None
@@ -56,12 +56,12 @@ class Files:
         finally:
             stream.close()
 
-    def write_note(self, path: str, note: dict) -> None:
-        """Write a JSON note in one step: a reader sees the old note or the new, never a part."""
+    def write_json(self, path: str, content: dict) -> None:
+        """Write a small JSON file that is never seen half written, though briefly not at all."""
         system, draft = self._locate(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)

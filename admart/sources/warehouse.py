@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from admart.runtime import fresh_folder
+from admart.runtime import fresh_folder, small_frame
 from admart.sources.files import Files
 from admart.sources.tables import table_path
 
@@ -52,8 +53,9 @@ class Warehouse:
         path = self.path(layer, name)
         if schema is None:
             return self.spark.read.parquet(path)
-        paths = [path] if self.exists(layer, name) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not self.exists(layer, name):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def write(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -74,21 +76,33 @@ class Warehouse:
         overwrite(self.path(layer, name), rows, [partition_by], scope="dynamic")
 
     @contextmanager
-    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    def scratch(self) -> Iterator[Callable[..., DataFrame]]:
         """Give a function that stores an intermediate result until the block ends."""
         with self.files.work_folder(self.folder(WORK_FOLDER)) as folder:
 
-            def keep(rows: DataFrame) -> DataFrame:
+            def keep(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
                 path = f"{folder}/{uuid.uuid4().hex}"
-                rows.write.parquet(path)
+                overwrite(path, rows, partition_by)
                 return self.spark.read.schema(rows.schema).parquet(path)
 
             yield keep
 
     def read_note(self, name: str) -> dict | None:
-        """Read what a job has recorded about its progress; None if it has recorded nothing."""
-        return self.files.read_note(f"{self.folder('notes')}/{name}.json")
+        """Read what a job last recorded about its progress; None if it has recorded nothing."""
+        return self._latest_entry(name)["note"]
 
     def write_note(self, name: str, note: dict) -> None:
-        """Record a job's progress, in one step."""
-        self.files.write_note(f"{self.folder('notes')}/{name}.json", note)
+        """Record a job's progress, so that a stop at any moment leaves the old note or the new.
+
+        Not every file system can replace a file in one step. Notes therefore alternate between
+        two files, and the one being replaced is never the latest.
+        """
+        number = self._latest_entry(name)["number"] + 1
+        self.files.write_json(self._note_path(name, number), {"number": number, "note": note})
+
+    def _latest_entry(self, name: str) -> dict:
+        entries = filter(None, (self.files.read_json(self._note_path(name, n)) for n in (0, 1)))
+        return max(entries, key=itemgetter("number"), default={"number": -1, "note": None})
+
+    def _note_path(self, name: str, number: int) -> str:
+        return f"{self.folder('notes')}/{name}.{number % 2}.json"

@@ -45,7 +45,7 @@ class Flights:
         return [each_batch(active, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        if self._flights.has_applied(batch_id):
+        if self._flights.recover() == batch_id:
             return
         sums_by_day = rows.groupBy(*_CAMPAIGN_DAY).agg(*sums_or_zero("spend", "conversions"))
         arrived = self._days.append(sums_by_day, batch_id)
@@ -113,6 +113,8 @@ class SpendAlerts:
         return [each_batch(spending, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        if self._alerts.recover() == batch_id:
+            return
         arrived = self._days.append(rows.groupBy(*_CAMPAIGN_DAY).agg(*sums("spend")), batch_id)
         months, keys = self._days.periods_in(batch_id), list(_CAMPAIGN_MONTH)
         touched = arrived.select(*CAMPAIGN, month_start()).distinct()

@@ -80,7 +80,8 @@ class ReportFiles:
         with warehouse.scratch() as keep:
             arrived = keep(deliveries.withColumn("digest", F.sha2("content", 256)).drop("content"))
             fresh = keep(self._first_deliveries(arrived, batch_id))
-            records = keep(parse_records(deliveries.join(fresh, "file_id", "left_semi")))
+            records = parse_records(deliveries.join(fresh, "file_id", "left_semi"))
+            records = keep(records, partition_by=["platform"])
             verdicts = keep(file_verdicts(fresh, records))
 
             sound = records_of_sound_files(records, verdicts)

@@ -17,7 +17,7 @@ from admart.streaming.campaigns import Flights, SpendAlerts
 from admart.streaming.daily import PlatformDays, QualityMonitor
 from admart.streaming.ingest import DistinctRows, ReportFiles
 from admart.streaming.revisions import LatestRevisions
-from admart.streaming.runner import StreamSources, catch_up
+from admart.streaming.runner import FILES_PER_BATCH, StreamSources, catch_up
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_report_files(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load each CSV report once as it arrives, and total the raw tables by platform and day."""
     table = ReportFiles(Warehouse(spark, warehouse_dir))
@@ -41,7 +41,7 @@ def stream_drop_repeats(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Store each distinct report row once, and total the stored rows by campaign."""
     table = DistinctRows(Warehouse(spark, warehouse_dir))
@@ -53,7 +53,7 @@ def stream_platform_days(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the dashboard's daily platform figures current, however late rows arrive."""
     table = PlatformDays(Warehouse(spark, warehouse_dir))
@@ -65,7 +65,7 @@ def stream_quality_monitor(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count faulty rows per platform and day as they arrive, and set them aside at once."""
     table = QualityMonitor(Warehouse(spark, warehouse_dir))
@@ -77,7 +77,7 @@ def stream_latest_revisions(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the current version of every restated ad-group day."""
     table = LatestRevisions(Warehouse(spark, warehouse_dir))
@@ -90,7 +90,7 @@ def stream_campaign_flights(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group each campaign's spend into flights, joining flights when late rows close a gap."""
     table = Flights(Warehouse(spark, warehouse_dir))
@@ -102,7 +102,7 @@ def stream_spend_alerts(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise alerts when monthly spend reaches a threshold, and correct them as rows arrive."""
     table = SpendAlerts(Warehouse(spark, warehouse_dir))

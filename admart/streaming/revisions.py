@@ -31,7 +31,7 @@ class LatestRevisions:
         return [each_batch(usable, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
-        if self._current.has_applied(batch_id):
+        if self._current.recover() == batch_id:
             return
         new = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
         months = self._seen.periods_in(batch_id)

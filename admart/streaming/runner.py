@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from admart.feeds import FEEDS, REVISION_COLUMNS, Feed
 from admart.operators.conform import ad_rows
@@ -14,15 +14,18 @@ from admart.sources.warehouse import Warehouse
 
 LIVE_LAYER, ARRIVALS_LAYER = "live", "arrivals"
 
+FILES_PER_BATCH = 10_000
+
 
 class StreamSources:
     """The tables of a source folder as streams: a file added to a table is new input."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+    ):
         self._spark, self._source_dir = spark, source_dir
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
-        self._options["maxFileAge"] = "36500d"
+        self._options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
     def raw_feeds(self) -> dict[Feed, DataFrame]:
         """The raw table of each feed, with its declared schema."""
@@ -41,19 +44,17 @@ class StreamSources:
         """The delivered CSV reports, from their table or else from the platforms' folders."""
         if deliveries.has_deliveries_table(self._spark, self._source_dir):
             return self._table(DELIVERIES_TABLE, DELIVERY_SCHEMA)
-        pattern = deliveries.report_file_pattern(self._source_dir)
-        files = self._load(pattern, "binaryFile", deliveries.REPORT_FILE_SCHEMA)
-        return deliveries.as_deliveries(files)
+        return deliveries.loose_files(self._reader(), self._source_dir)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         path = table_path(self._source_dir, name)
         if Files(self._spark).is_file(path):
             # A stream can watch a folder or a pattern, but not the plain name of one file.
             path = table_path(self._source_dir, f"{{{name}}}")
-        return self._load(path, "parquet", schema)
+        return self._reader().schema(schema).parquet(path)
 
-    def _load(self, path: str, file_format: str, schema: str) -> DataFrame:
-        return self._spark.readStream.load(path, file_format, schema, **self._options)
+    def _reader(self) -> DataStreamReader:
+        return self._spark.readStream.options(**self._options)
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:

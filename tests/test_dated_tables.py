@@ -34,7 +34,7 @@ def test_a_rewrite_touches_only_its_periods_and_can_empty_one(table, rows, wareh
     assert values(warehouse.read("live", "things"), "label") == ["a", "c", "d"]
     assert values(table.read([None]), "label") == ["d"]
     assert data_files(f"{table.path}/period={MAY}") == untouched
-    assert table.has_applied(7) and not table.has_applied(8)
+    assert table.recover() == 7
     assert not data_files(warehouse.folder("work"))
 
 
@@ -49,7 +49,9 @@ def test_a_rewrite_stopped_while_copying_is_finished_later(table, rows, warehous
         table.rewrite([MARCH], table.read([MARCH]).union(rows((MARCH, "d"))), batch_id=1)
 
     reopened = UpdatableTable(warehouse, "live", "things", SCHEMA)
-    assert reopened.has_applied(1)
+    with pytest.raises(RuntimeError, match="recover"):
+        reopened.rewrite([MARCH], reopened.read([MARCH]), batch_id=2)
+    assert reopened.recover() == 1
     assert values(reopened.read(), "label") == ["a", "b", "c", "d"]
 
 
@@ -57,7 +59,7 @@ def test_a_rewrite_stopped_while_computing_changes_nothing(table, rows):
     failing = rows((MARCH, "x")).selectExpr("ad_date", "raise_error('stopped') AS label")
     with pytest.raises(Exception, match="stopped"):
         table.rewrite([MARCH], failing, batch_id=1)
-    assert not table.has_applied(1)
+    assert table.recover() is None
     assert values(table.read(), "label") == ["a", "b", "c"]
 
 

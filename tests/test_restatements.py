@@ -1,12 +1,14 @@
 """Merging revisions into stored tables."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from admart.restatements import history
 from admart.restatements.jobs import refresh_platform_days, upsert_restatements
 from admart.restatements.merge import RestatedFact
+from admart.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import ad, data_files, day, frame, restated_frame, revision, values
@@ -43,6 +45,21 @@ def test_order_batches_and_repeats_do_not_matter(spark, awkward_dir, warehouse):
     assert_same_rows(fact.read().select(*in_order.columns), in_order)
 
 
+def test_an_upsert_that_was_stopped_while_replacing_files_can_be_run_again(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    def stop_halfway(stored, layer, name, rows, partition_by):
+        for file in Path(stored.path(layer, name), "period=2024-12-01").glob("*.parquet"):
+            file.write_bytes(b"")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Warehouse, "replace_partitions", stop_halfway)
+        upsert_restatements(spark, awkward_dir, warehouse.root)
+    merged = upsert_restatements(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(merged, upsert_restatements, awkward_dir)
+
+
 def test_a_repeated_upsert_rewrites_nothing_until_its_input_changes(spark, source, warehouse):
     folder = source([ad()], [revision(1, "2024-03-06"), revision(2, "2024-03-06", group=None)])
     table = warehouse.path("restated", "fct_ad_performance")

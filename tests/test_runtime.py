@@ -1,5 +1,6 @@
 """Shared storage, parallel actions and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -24,6 +25,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_note_survives_a_stop_while_the_next_one_replaces_a_file(warehouse, monkeypatch):
+    def stop_halfway(path, content):
+        Path(path).unlink()
+        raise OSError("stopped")
+
+    assert warehouse.read_note("progress") is None
+    for step in range(3):
+        warehouse.write_note("progress", {"step": step})
+    monkeypatch.setattr(warehouse.files, "write_json", stop_halfway)
+    with pytest.raises(OSError, match="stopped"):
+        warehouse.write_note("progress", {"step": 3})
+    assert warehouse.read_note("progress") == {"step": 2}
+
+
 def test_parallel_actions_keep_the_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly")
