@@ -1,9 +1,11 @@
 """What can be read from a campaign's name."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from admart.functions.columns import ColumnOrName, any_of
+from admart.functions.columns import ColumnOrName
 
 # The keywords that mark each campaign objective, in order of priority.
 OBJECTIVE_KEYWORDS = {
@@ -20,7 +22,7 @@ def _matches(name: ColumnOrName) -> list[Column]:
     """Each objective's label if the name holds one of its keywords, else null."""
     lowered = F.lower(name)
     return [
-        F.when(any_of(F.contains(lowered, F.lit(word)) for word in words), objective)
+        F.when(lowered.rlike("|".join(map(re.escape, words))), objective)
         for objective, words in OBJECTIVE_KEYWORDS.items()
     ]
 

@@ -45,19 +45,28 @@ WEEKLY_METRICS = (*CORE_MEASURES, "conversion_value", *EFFICIENCY_RATIOS)
 
 
 def build_marts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, seeded: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    seeded: bool = False,
+    database: str | None = None,
+    partition_fact_by: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the whole model, and report the rows and spend of each published relation.
 
-    Afterwards all four views and nine tables can be queried by name in the session. The raw tables
-    must have their declared types, unless they were `seeded` and staging is to convert them.
+    Afterwards all four views and nine tables can be queried by name in the session, and the tables
+    also in the catalog's `database`, if one is named. The raw tables must have their declared
+    types, unless they were `seeded` and staging is to convert them.
     """
     if seeded:
         raw = {feed: read_as_stored(spark, source_dir, feed) for feed in FEEDS}
     else:
         raw = read_raw_feeds(spark, source_dir)
-    relations = {**feed_views(raw), **store_marts(ad_rows(raw), Warehouse(spark, warehouse_dir))}
+    warehouse = Warehouse(spark, warehouse_dir)
+    relations = feed_views(raw) | store_marts(ad_rows(raw), warehouse, MARTS, partition_fact_by)
     publish_views(relations)
+    if database:
+        warehouse.register(MARTS_LAYER, MARTS, database)
 
     is_mart, is_unified = F.col("relation").isin(*MARTS), F.col("relation") == UNIFIED_VIEW
     layer = F.when(is_mart, MARTS_LAYER).when(is_unified, "intermediate").otherwise("staging")

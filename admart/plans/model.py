@@ -1,19 +1,18 @@
 """The thirteen relations of the model, and how a set of them is built with the fewest scans."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.feeds import UNIFIED_VIEW
-from admart.functions.arithmetic import exact_money, or_zero
-from admart.functions.columns import ColumnOrName
+from admart.functions.arithmetic import exact_money
 from admart.operators import rollups, star
 from admart.operators.conform import RawFeeds, stage, unify
 from admart.operators.frames import money_as_double, union_all
 from admart.operators.summaries import campaign_totals, platform_day_totals
-from admart.runtime import in_parallel, materialize
+from admart.runtime import in_parallel, materialize, small_frame
 from admart.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -87,10 +86,24 @@ def derive_marts(rows: DataFrame, sink: Sink, names: Iterable[str] = MARTS) -> d
 
 
 def store_marts(
-    rows: DataFrame, warehouse: Warehouse, names: Iterable[str] = MARTS
+    rows: DataFrame,
+    warehouse: Warehouse,
+    names: Iterable[str] = MARTS,
+    partition_fact_by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Replace the named mart tables in full and return them as stored."""
-    return derive_marts(rows, lambda name, mart: warehouse.replace(MARTS_LAYER, name, mart), names)
+    """Replace the named mart tables in full and return them as stored.
+
+    An unpartitioned fact is written without a shuffle. It keeps the feeds' rough order by date, so
+    Parquet statistics still let readers skip most of it. Partitioning it costs one shuffle.
+    """
+
+    def store(name: str, mart: DataFrame) -> DataFrame:
+        if name == FACT and partition_fact_by:
+            gathered = mart.hint("rebalance", *partition_fact_by)
+            return warehouse.replace(MARTS_LAYER, name, gathered, partition_fact_by)
+        return warehouse.replace(MARTS_LAYER, name, mart)
+
+    return derive_marts(rows, store, names)
 
 
 def stored_star(warehouse: Warehouse) -> star.StarSchema:
@@ -100,19 +113,30 @@ def stored_star(warehouse: Warehouse) -> star.StarSchema:
 
 def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
     """Measure relations so that copies of them can be compared: size, spend and length of names."""
-    return union_all(_control_totals(name, frame) for name, frame in relations.items())
+    totals = (
+        union_all(_measured_columns(name, frame) for name, frame in relations.items())
+        .groupBy("relation")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(exact_money("spend")).cast("double").alias("spend"),
+            F.sum(F.length("name")).alias("name_length"),
+        )
+    )
+    widths = [(name, len(frame.columns)) for name, frame in relations.items()]
+    return (
+        small_frame(totals.sparkSession, widths, "relation string, column_count int")
+        .join(F.broadcast(totals), "relation", "left")
+        .fillna(0, ["row_count", "name_length"])
+        .select("relation", "row_count", "column_count", "spend", "name_length")
+    )
 
 
-def _control_totals(name: str, frame: DataFrame) -> DataFrame:
-    def first_present(*columns: str) -> ColumnOrName:
-        return next((column for column in columns if column in frame.columns), F.lit(None))
+def _measured_columns(relation: str, frame: DataFrame) -> DataFrame:
+    def first_present(*columns: str) -> str:
+        return next((column for column in columns if column in frame.columns), "NULL")
 
-    spend = first_present("spend", "total_spend")
-    label = first_present("ad_group_name", "campaign_name")
-    return frame.agg(
-        F.lit(name).alias("relation"),
-        F.count("*").alias("row_count"),
-        F.lit(len(frame.columns)).alias("column_count"),
-        F.sum(exact_money(spend)).cast("double").alias("spend"),
-        or_zero(F.sum(F.length(label))).alias("name_length"),
+    return frame.selectExpr(
+        f"'{relation}' AS relation",
+        f"double({first_present('spend', 'total_spend')}) AS spend",
+        f"string({first_present('ad_group_name', 'campaign_name')}) AS name",
     )

@@ -39,5 +39,5 @@ def refresh_rollup(
     days = [row.ad_date for row in new.where(has_grain()).select("ad_date").distinct().collect()]
     touched = F.col("ad_date").isin([day.isoformat() for day in days])
     rollup = restated_rollup(rows.where(touched), restated.where(touched), refreshed=True)
-    warehouse.replace_partitions(RESTATED_LAYER, ROLLUP_TABLE, rollup, "ad_date")
+    warehouse.replace_partitions(RESTATED_LAYER, ROLLUP_TABLE, rollup, ["ad_date"])
     return warehouse.read(RESTATED_LAYER, ROLLUP_TABLE, rollup.schema)

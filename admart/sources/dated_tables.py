@@ -6,6 +6,7 @@ an update reads and writes only the periods it touches. Each expects one writer
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,36 @@ from admart.runtime import small_frame
 from admart.sources.files import Files
 from admart.sources.warehouse import WORK_FOLDER, Warehouse, overwrite
 
-PERIOD = "period"
+PERIOD, BATCH = "period", "batch_id"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Periods = Collection[date | None]
 
 
+class Appended(NamedTuple):
+    """A batch as it was stored, and the periods in which it has rows."""
+
+    rows: DataFrame
+    periods: list[date | None]
+
+
 def _stored_periods(files: Files, folder: str) -> list[date | None]:
     prefix = f"{PERIOD}="
     values = [name[len(prefix) :] for name in files.children(folder) if name.startswith(prefix)]
     return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
 
 
-def _within(periods: Periods) -> Column:
-    dated = F.col(PERIOD).isin([period for period in periods if period is not None])
-    return dated | F.col(PERIOD).isNull() if None in periods else dated
+def _partition(period: date | None) -> str:
+    return f"{PERIOD}={period or _NULL_PARTITION}"
 
 
 class _DatedTable:
-    """`complete` may add columns that follow from those of `schema`, as rows enter the table."""
+    """A warehouse table partitioned by the period that its `dated_by` column falls in.
+
+    Rows are handed in with the columns of `schema`. `complete` may derive further columns from
+    them as they enter the table.
+    """
 
     def __init__(
         self,
@@ -48,45 +59,61 @@ class _DatedTable:
         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._warehouse, self._layer, self._name = warehouse, layer, name
-        self._period = period_start(dated_by, period).alias(PERIOD)
-        self._is_short = period in ("day", "week")
         self._schema, self._complete = StructType.fromDDL(schema), complete
+        self._period = period_start(dated_by, period).alias(PERIOD)
+        # A task writes one file per period that it holds. Only short periods make that too many.
+        self._always_gather = period in ("day", "week")
         self._stored_schema = self._as_stored(small_frame(warehouse.spark, [], schema)).schema
         self.path = warehouse.path(layer, name)
 
+    def periods(self) -> list[date | None]:
+        """The periods that have been stored."""
+        return _stored_periods(self._warehouse.files, self.path)
+
     def periods_of(self, rows: DataFrame) -> list[date | None]:
         """The periods that the rows fall in. The calendar bounds their number."""
         return [row[PERIOD] for row in rows.select(self._period).distinct().collect()]
 
-    def _fitted(self, rows: DataFrame, gather: bool) -> DataFrame:
+    def _fitted(self, rows: DataFrame, gather: bool = False) -> DataFrame:
         """Fit rows to the schema. To gather them puts each period in few tasks of even size."""
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        typed = [
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self._schema
+        ]
         rows = rows.selectExpr(*typed).select("*", self._period)
-        return rows.hint("rebalance", PERIOD) if gather else rows
+        return rows.hint("rebalance", PERIOD) if gather or self._always_gather else rows
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return self._complete(rows.drop(PERIOD)).select("*", self._period)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Each task writes a file per period it holds, so only short periods need gathering."""
-        overwrite(folder, self._as_stored(self._fitted(rows, gather=self._is_short)), [PERIOD])
-
-    def _open(self, folder: str) -> DataFrame:
-        return self._warehouse.spark.read.schema(self._stored_schema).parquet(folder)
+    def _open(self, periods: Periods | None, *extra: StructField) -> DataFrame:
+        """Open only the folders of the given periods, so that no other file is even listed."""
+        spark, schema = self._warehouse.spark, StructType([*self._stored_schema, *extra])
+        wanted = [period for period in self.periods() if periods is None or period in periods]
+        if not wanted:
+            return small_frame(spark, [], schema).drop(PERIOD)
+        folders = [f"{self.path}/{_partition(period)}" for period in wanted]
+        return spark.read.load(folders, "parquet", schema, basePath=self.path).drop(PERIOD)
 
 
 class BatchLog(_DatedTable):
-    """An append-only table in which each micro-batch of a stream owns one folder.
+    """An append-only table in which each micro-batch of a stream owns one folder per period.
 
-    A batch that is replayed after a failure replaces its own folder, so no row is stored twice.
+    A batch that is replayed after a failure replaces its own folders, so no row is stored twice.
     """
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
-        self._write(rows, self._folder(batch_id))
-        return self._open(self._folder(batch_id)).drop(PERIOD)
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int) -> Appended:
+        """Store a batch."""
+        stored = self._as_stored(self._fitted(rows)).withColumn(BATCH, F.lit(batch_id))
+        self._warehouse.replace_partitions(self._layer, self._name, stored, [PERIOD, BATCH])
+        periods = [
+            period
+            for period in self.periods()
+            if self._warehouse.files.exists(f"{self.path}/{_partition(period)}/{BATCH}={batch_id}")
+        ]
+        return Appended(self._batches(periods, F.col(BATCH) == batch_id), periods)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Appended:
         """Like `append`, but only one row per key and none that an earlier batch has stored.
 
         Rows with equal keys must be copies of one another.
@@ -97,22 +124,13 @@ class BatchLog(_DatedTable):
             unseen = unseen.join(seen, list(keys), "left_anti")
         return self.append(unseen, batch_id)
 
-    def periods_in(self, batch_id: int) -> list[date | None]:
-        """The periods in which a stored batch has rows."""
-        return _stored_periods(self._warehouse.files, self._folder(batch_id))
-
     def read(self, periods: Periods | None = None, before_batch: int | None = None) -> DataFrame:
         """All stored rows, or only those of some periods or of earlier batches."""
-        schema = StructType([*self._stored_schema, StructField("batch_id", LongType())])
-        rows = self._warehouse.read(self._layer, self._name, schema)
-        if periods is not None:
-            rows = rows.where(_within(periods))
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.drop("batch_id", PERIOD)
+        wanted = F.lit(True) if before_batch is None else F.col(BATCH) < before_batch
+        return self._batches(periods, wanted)
 
-    def _folder(self, batch_id: int) -> str:
-        return self._warehouse.batch_path(self._layer, self._name, batch_id)
+    def _batches(self, periods: Periods | None, wanted: Column) -> DataFrame:
+        return self._open(periods, StructField(BATCH, LongType())).where(wanted).drop(BATCH)
 
 
 class UpdatableTable(_DatedTable):
@@ -124,20 +142,17 @@ class UpdatableTable(_DatedTable):
     a copy that was cut short.
     """
 
+    def periods(self) -> list[date | None]:
+        """The periods that have been stored. A first write that did not finish counts as none."""
+        return super().periods() if self._read_note() else []
+
     def read(self, periods: Periods | None = None) -> DataFrame:
         """All rows, or those of the given periods."""
-        if self._read_note() is None:
-            return small_frame(self._warehouse.spark, [], self._stored_schema).drop(PERIOD)
-        rows = self._open(self.path)
-        return (rows if periods is None else rows.where(_within(periods))).drop(PERIOD)
-
-    def periods(self) -> list[date | None]:
-        """The periods that have been stored."""
-        return _stored_periods(self._warehouse.files, self.path) if self._read_note() else []
+        return self._open(periods)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store the whole table anew."""
-        self._write(rows, self.path)
+        overwrite(self.path, self._as_stored(self._fitted(rows)), [PERIOD])
         self._write_note(batch_id=batch_id)
 
     def rewrite(self, periods: Periods, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -157,8 +172,7 @@ class UpdatableTable(_DatedTable):
         with files.work_folder(self._warehouse.folder(WORK_FOLDER)) as staged:
             overwrite(staged, self._fitted(rows, gather=True), [PERIOD])
             emptied = outdated.difference(_stored_periods(files, staged))
-            names = [str(period or _NULL_PARTITION) for period in emptied]
-            self._write_note(batch_id=batch_id, staged=staged, emptied=names)
+            self._write_note(batch_id=batch_id, staged=staged, emptied=[*map(_partition, emptied)])
             self.recover()
 
     def recover(self) -> int | None:
@@ -170,9 +184,9 @@ class UpdatableTable(_DatedTable):
         if "staged" in note:
             staged = self._warehouse.spark.read.schema(self._schema).parquet(note["staged"])
             rows = self._as_stored(staged)
-            self._warehouse.replace_partitions(self._layer, self._name, rows, PERIOD)
-            for period in note["emptied"]:
-                overwrite(f"{self.path}/{PERIOD}={period}", rows.drop(PERIOD).limit(0))
+            self._warehouse.replace_partitions(self._layer, self._name, rows, [PERIOD])
+            for partition in note["emptied"]:
+                overwrite(f"{self.path}/{partition}", rows.drop(PERIOD).limit(0))
             self._write_note(batch_id=note["batch_id"])
         return note["batch_id"]
 

@@ -1,7 +1,7 @@
 """Where jobs store their tables: plain Parquet folders, grouped by layer."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from operator import itemgetter
 
@@ -23,6 +23,10 @@ def overwrite(
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 class Warehouse:
     """A folder of tables laid out as `<root>/<layer>/<table>.parquet`.
 
@@ -41,10 +45,6 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return table_path(self.folder(layer), name)
 
-    def batch_path(self, layer: str, name: str, batch_id: int) -> str:
-        """The part of a table that one micro-batch owns. Overwriting it makes a replay harmless."""
-        return f"{self.path(layer, name)}/batch_id={batch_id}"
-
     def exists(self, layer: str, name: str) -> bool:
         return self.files.exists(self.path(layer, name))
 
@@ -71,9 +71,21 @@ class Warehouse:
         stored = self.read(layer, name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
-    def replace_partitions(self, layer: str, name: str, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(
+        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> None:
         """Replace the partitions that the rows fall in, and leave the files of all others alone."""
-        overwrite(self.path(layer, name), rows, [partition_by], scope="dynamic")
+        overwrite(self.path(layer, name), rows, partition_by, scope="dynamic")
+
+    def register(self, layer: str, names: Iterable[str], database: str) -> None:
+        """List stored tables in a database of the catalog, where other sessions can find them.
+
+        The entries are views on the files, so replacing or dropping one never touches any data.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for name in names:
+            view, files = f"{_quoted(database)}.{_quoted(name)}", _quoted(self.path(layer, name))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     @contextmanager
     def scratch(self) -> Iterator[Callable[..., DataFrame]]:

@@ -48,8 +48,7 @@ class Flights:
         if self._flights.recover() == batch_id:
             return
         sums_by_day = rows.groupBy(*_CAMPAIGN_DAY).agg(*sums_or_zero("spend", "conversions"))
-        arrived = self._days.append(sums_by_day, batch_id)
-        months = self._days.periods_in(batch_id)
+        arrived, months = self._days.append(sums_by_day, batch_id)
         if not months:
             return
 
@@ -115,8 +114,10 @@ class SpendAlerts:
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         if self._alerts.recover() == batch_id:
             return
-        arrived = self._days.append(rows.groupBy(*_CAMPAIGN_DAY).agg(*sums("spend")), batch_id)
-        months, keys = self._days.periods_in(batch_id), list(_CAMPAIGN_MONTH)
+        sums_by_day = rows.groupBy(*_CAMPAIGN_DAY).agg(*sums("spend"))
+        arrived, months = self._days.append(sums_by_day, batch_id)
+
+        keys = list(_CAMPAIGN_MONTH)
         touched = arrived.select(*CAMPAIGN, month_start()).distinct()
         days = self._days.read(months).select("*", month_start()).join(touched, keys, "left_semi")
         standing = self._alerts.read(months).join(touched, keys, "left_anti")

@@ -20,7 +20,7 @@ from admart.streaming.runner import LIVE_LAYER, checkpointed, each_batch
 
 def _store(warehouse: Warehouse, name: str, days: DataFrame) -> None:
     """Replace the table by platform, so that readers keep the old files until the new are ready."""
-    warehouse.replace_partitions(LIVE_LAYER, name, days.repartition("platform"), "platform")
+    warehouse.replace_partitions(LIVE_LAYER, name, days.repartition("platform"), ["platform"])
 
 
 def _read(warehouse: Warehouse, name: str, schema: str) -> DataFrame:

@@ -19,8 +19,8 @@ from admart.sources.csv_records import (
     raw_rows,
     records_of_sound_files,
 )
-from admart.sources.dated_tables import BatchLog
-from admart.sources.warehouse import Warehouse, overwrite
+from admart.sources.dated_tables import BATCH, BatchLog
+from admart.sources.warehouse import Warehouse
 from admart.streaming.runner import LIVE_LAYER, each_batch
 
 REPEATED = "repeated"
@@ -60,7 +60,8 @@ def _row_fingerprint(feed: Feed) -> Column:
 class ReportFiles:
     """The raw tables of the `live` layer, filled from CSV reports, and a ledger of those reports.
 
-    A delivery is a repeat if an earlier one had the same platform, name and content.
+    A delivery is a repeat if an earlier one had the same platform, name and content. Each
+    micro-batch owns one partition of every table, which a replay replaces.
     """
 
     NAME = "file_ledger"
@@ -89,7 +90,8 @@ class ReportFiles:
             tables[self.NAME] = _ledger_entries(arrived, verdicts)
 
             def append(name: str) -> None:
-                overwrite(warehouse.batch_path(LIVE_LAYER, name, batch_id), tables[name])
+                rows = tables[name].withColumn(BATCH, F.lit(batch_id))
+                warehouse.replace_partitions(LIVE_LAYER, name, rows, [BATCH])
 
             in_parallel(warehouse.spark, append, tables)
 
@@ -106,7 +108,7 @@ class ReportFiles:
         identity = ["platform", "file_name", "digest"]
         first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
         firsts = arrived.where(is_known_platform()).groupBy(*identity).agg(first)
-        is_original = (F.col("batch_id") < batch_id) & (F.col("status") != REPEATED)
+        is_original = (F.col(BATCH) < batch_id) & (F.col("status") != REPEATED)
         return firsts.join(self.ledger().where(is_original), identity, "left_anti")
 
 

@@ -33,8 +33,7 @@ class LatestRevisions:
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
         if self._current.recover() == batch_id:
             return
-        new = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
-        months = self._seen.periods_in(batch_id)
+        new, months = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
         stored = self._current.read(months)
         versions = stored.unionByName(new.withColumn("revision_count", F.lit(1)))
         merged = versions.groupBy(*GRAIN).agg(

@@ -29,10 +29,14 @@ def fail_writing(monkeypatch, table: str) -> None:
 
 
 def test_a_build_replaces_and_publishes_every_relation(spark, source, awkward_dir, warehouse):
-    build_marts(spark, source([ad()]), warehouse.root)
-    for name in values(build_marts(spark, awkward_dir, warehouse.root), "relation"):
+    build_marts(spark, source([ad()]), warehouse.root, database="marts")
+    rebuilt = build_marts(spark, awkward_dir, warehouse.root, partition_fact_by=["date_key"])
+    assert Path(warehouse.path("marts", FACT), "date_key=20241224").is_dir()
+    for name in values(rebuilt, "relation"):
         assert_matches_sql(spark.table(name), JOBS[name], awkward_dir)
     assert {path.stem for path in Path(warehouse.root).glob("*/*")} == set(MARTS)
+    elsewhere = spark.newSession().table("marts.agg_platform")
+    assert_matches_sql(elsewhere, JOBS["agg_platform"], awkward_dir)
     weekly = stored_star(warehouse).dated().roll_up(WEEKLY_ATTRIBUTES, WEEKLY_METRICS)
     assert_matches_sql(weekly, kpi_rollup, awkward_dir)
 

@@ -68,6 +68,6 @@ def test_a_replayed_batch_is_stored_once(warehouse, rows):
     log.append_unseen(rows((MARCH, "a"), (MARCH, "a"), (None, "n")), ["label"], 0)
     for _ in range(2):
         added = log.append_unseen(rows((MARCH, "a"), (APRIL, "b"), (None, "n")), ["label"], 1)
-    assert values(added, "label") == ["b"]
+    assert values(added.rows, "label") == ["b"]
     assert values(log.read(), "label") == ["a", "b", "n"]
-    assert log.periods_in(1) == [APRIL]
+    assert added.periods == [APRIL]
