@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from admart.catalog import JOBS, Job
 from admart.quality.report import all_passed
 from admart.session import create_session
+from admart.sources.csv_export import DIALECT, read_export
 
 CHECKS_FAILED = 1
 
@@ -24,7 +25,8 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
         )
         command.add_argument("source_dir", help="the folder that holds the input tables")
-        command.add_argument("--output", help="also write the result to this new Parquet folder")
+        command.add_argument("--output", help="also write the result to this new folder")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         _add_job_options(command, job)
     return parser
@@ -45,18 +47,26 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
+def _save(result: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Write a result to a folder that must not exist yet, and return it as written."""
+    if file_format == "csv":
+        result.write.csv(path, mode="errorifexists", **DIALECT)
+        return read_export(result.sparkSession, path, result.schema)
+    result.write.parquet(path, mode="errorifexists")
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its result is a check report with a failure."""
     options = vars(build_parser().parse_args(argv))
-    name, output, shown = (options.pop(key) for key in ("job", "output", "show"))
+    name, output, file_format, shown = map(options.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = create_session(f"admart {name}")
     result: DataFrame = JOBS[name](spark, **options)
     if output:
-        result.write.parquet(output, mode="errorifexists")
-        result = spark.read.schema(result.schema).parquet(output)
+        result = _save(result, output, file_format)
     if shown:
         result.show(shown, truncate=40)
     return CHECKS_FAILED if "passed" in result.columns and not all_passed(result) else 0

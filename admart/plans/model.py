@@ -106,9 +106,14 @@ def store_marts(
     return derive_marts(rows, store, names)
 
 
+def stored_marts(warehouse: Warehouse, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+    """The named marts as an earlier build left them."""
+    return in_parallel(warehouse.spark, lambda name: warehouse.read(MARTS_LAYER, name), names)
+
+
 def stored_star(warehouse: Warehouse) -> star.StarSchema:
     """The star schema of an earlier build, ready to be joined or rolled up."""
-    return star.StarSchema(*(warehouse.read(MARTS_LAYER, name) for name in (FACT, *DIMENSIONS)))
+    return star.StarSchema(*stored_marts(warehouse, (FACT, *DIMENSIONS)).values())
 
 
 def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:

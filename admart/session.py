@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A full build generates several times the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Checkpoints hold intermediate results only; let Spark drop them once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to declare a wide plan.

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from admart.catalog import JOBS
+from admart.plans.checks import dq_report
 from admart.plans.dashboard import files_to_dashboard
+from admart.plans.export import export_marts_csv
 from admart.plans.marts import WEEKLY_ATTRIBUTES, WEEKLY_METRICS, build_marts, kpi_rollup
 from admart.plans.model import FACT, MARTS, stored_star
 from admart.plans.release import Releases, gated_release
@@ -41,6 +43,16 @@ def test_a_build_replaces_and_publishes_every_relation(spark, source, awkward_di
     assert_matches_sql(weekly, kpi_rollup, awkward_dir)
 
 
+def test_an_earlier_build_can_be_checked_and_exported_as_it_is(spark, source, warehouse):
+    build_marts(spark, source([ad()]), warehouse.root)
+    folder = source([ad(group="late", spend=-1)])
+    checked = dq_report(spark, folder, warehouse.root, as_stored=True)
+    assert values(checked.where("NOT passed"), "relation") == ["int_ads_unified", "stg_google_ads"]
+    exported = export_marts_csv(spark, folder, warehouse.root, as_stored=True, as_one_file=[FACT])
+    assert values(exported, "row_count") == [1] * 9
+    assert len(list(Path(warehouse.folder("exports"), f"{FACT}.csv").glob("*.csv"))) == 1
+
+
 def test_a_restart_builds_only_what_is_unfinished_damaged_or_stale(source, warehouse, monkeypatch):
     build = ResumableBuild(warehouse, source([ad(), ad("tiktok")]))
     with monkeypatch.context() as patch, pytest.raises(OSError):

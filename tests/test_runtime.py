@@ -61,11 +61,13 @@ def test_options_take_the_types_of_the_job_parameters():
     assert parse(["build_marts", "in", "--warehouse-dir", "7"]).warehouse_dir == "7"
 
 
-def test_the_command_line_runs_a_job_and_stores_its_result(spark, source, tmp_path, capsys):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_command_line_stores_a_result(spark, source, tmp_path, capsys, file_format):
     output = str(tmp_path / "result")
     options = ["--attributes", "platform", "day_name", "--metrics", "cpa", "--output", output]
-    assert main(["kpi_rollup", source([ad()]), *options]) == 0
-    assert values(spark.read.parquet(output)) == [("google", "Mon", 5.0)]
+    assert main(["kpi_rollup", source([ad()]), *options, "--format", file_format]) == 0
+    stored = spark.read.load(output, file_format, header=True, inferSchema=True)
+    assert values(stored) == [("google", "Mon", 5.0)]
     assert "Mon" in capsys.readouterr().out
 
 
