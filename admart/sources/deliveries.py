@@ -16,10 +16,16 @@ def has_deliveries_table(spark: SparkSession, source_dir: str) -> bool:
 
 
 def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table `ad_report_files` or, if the folder has none, its loose CSV files in that shape."""
+    """The table `ad_report_files` or, if the folder has none, its loose CSV files in that shape.
+
+    A folder with neither is an error, so that a mistyped path cannot empty the raw tables.
+    """
     if has_deliveries_table(spark, source_dir):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(table_path(source_dir, DELIVERIES_TABLE))
-    return loose_files(spark.read, source_dir)
+    deliveries = loose_files(spark.read, source_dir)
+    if deliveries.isEmpty():
+        raise FileNotFoundError(f"{source_dir} holds neither {DELIVERIES_TABLE} nor CSV files.")
+    return deliveries
 
 
 def loose_files(reader: DataFrameReader | DataStreamReader, source_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ from admart.feeds import CAMPAIGN
 from admart.functions.arithmetic import sums, sums_or_zero
 from admart.functions.calendar import month_start
 from admart.functions.columns import filled, positive
-from admart.sources.dated_tables import BatchLog, UpdatableTable
+from admart.sources.dated_tables import BatchLog, Periods, UpdatableTable
 from admart.sources.warehouse import Warehouse
 from admart.streaming.runner import ARRIVALS_LAYER, LIVE_LAYER, each_batch
 
+RAISED, CORRECTED, WITHDRAWN = "raised", "corrected", "withdrawn"
+
 _CAMPAIGN_DAY = (*CAMPAIGN, "ad_date")
 _CAMPAIGN_MONTH = (*CAMPAIGN, "month_start")
+_ALERT = (*_CAMPAIGN_MONTH, "threshold")
 _DAY_SCHEMA = "platform string, campaign_id string, ad_date date, spend decimal(28,4)"
 
 
@@ -40,11 +43,13 @@ class Flights:
         self._flights = UpdatableTable(warehouse, LIVE_LAYER, self.NAME, self.SCHEMA, "flight_end")
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
+        """Feed the table from a stream of unified report rows."""
         active = rows.where(filled(*_CAMPAIGN_DAY) & positive("spend"))
         active = active.select(*_CAMPAIGN_DAY, "spend", "conversions")
         return [each_batch(active, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. A day that was already active adds its sums, but no day."""
         if self._flights.recover() == batch_id:
             return
         sums_by_day = rows.groupBy(*_CAMPAIGN_DAY).agg(*sums_or_zero("spend", "conversions"))
@@ -69,6 +74,7 @@ class Flights:
         self._flights.rewrite(within_reach, joined, batch_id)
 
     def read(self) -> DataFrame:
+        """All flights, those still open included."""
         return self._flights.read()
 
 
@@ -93,7 +99,8 @@ class SpendAlerts:
     """The spend thresholds that each campaign has reached in each month, in `live/spend_alerts`.
 
     A late row can bring an alert forward and a credit can undo it. The alerts of every campaign
-    and month that a batch touches are therefore worked out afresh from its daily spend.
+    and month that a batch touches are therefore worked out afresh from its daily spend. What that
+    changes is also appended to `live/spend_alert_changes`, from which people can be notified.
     """
 
     NAME = "spend_alerts"
@@ -106,26 +113,55 @@ class SpendAlerts:
         self._warehouse, self._thresholds = warehouse, list(thresholds)
         self._days = BatchLog(warehouse, ARRIVALS_LAYER, "campaign_day_spend", _DAY_SCHEMA)
         self._alerts = UpdatableTable(warehouse, LIVE_LAYER, self.NAME, self.SCHEMA, "month_start")
+        self._changes = BatchLog(
+            warehouse,
+            LIVE_LAYER,
+            "spend_alert_changes",
+            f"{self.SCHEMA}, change string",
+            dated_by="month_start",
+        )
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
+        """Feed the tables from a stream of unified report rows."""
         spending = rows.where(filled(*_CAMPAIGN_DAY, "spend")).select(*_CAMPAIGN_DAY, "spend")
         return [each_batch(spending, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. Only months in which an alert changes are rewritten."""
         if self._alerts.recover() == batch_id:
             return
         sums_by_day = rows.groupBy(*_CAMPAIGN_DAY).agg(*sums("spend"))
         arrived, months = self._days.append(sums_by_day, batch_id)
 
-        keys = list(_CAMPAIGN_MONTH)
         touched = arrived.select(*CAMPAIGN, month_start()).distinct()
-        days = self._days.read(months).select("*", month_start()).join(touched, keys, "left_semi")
-        standing = self._alerts.read(months).join(touched, keys, "left_anti")
-        alerts = standing.unionByName(thresholds_reached(days, self._thresholds))
-        self._alerts.rewrite(months, alerts, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+        days, before = (
+            stored.join(touched, list(_CAMPAIGN_MONTH), "left_semi")
+            for stored in (self._days.read(months).select("*", month_start()), self.read(months))
+        )
+        after = thresholds_reached(days, self._thresholds)
+        changes, months = self._changes.append(alert_changes(before, after), batch_id)
+
+        if months:
+            unchanged = self.read(months).join(changes, list(_ALERT), "left_anti")
+            current = changes.where(F.col("change") != WITHDRAWN).drop("change")
+            self._alerts.rewrite(months, unchanged.unionByName(current), batch_id)
+
+    def read(self, months: Periods | None = None) -> DataFrame:
+        """The alerts that stand, in all months or in the given ones."""
+        return self._alerts.read(months)
+
+    def changes(self) -> DataFrame:
+        """Every time that an alert was raised, corrected or withdrawn."""
+        return self._changes.read()
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts that differ, as they are now and with their `change`."""
+    earlier = before.withColumnsRenamed({"reached_on": "was_on", "month_to_date": "was_at"})
+    is_same = F.equal_null("was_on", "reached_on") & F.equal_null("was_at", "month_to_date")
+    change = F.when(F.isnull("was_on"), RAISED).when(F.isnull("reached_on"), WITHDRAWN)
+    compared = after.join(earlier, list(_ALERT), "full").where(~is_same)
+    return compared.select(*after.columns, change.otherwise(CORRECTED).alias("change"))
 
 
 def thresholds_reached(days: DataFrame, thresholds: list[int]) -> DataFrame:

@@ -42,6 +42,7 @@ class PlatformDays:
         self._warehouse = warehouse
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
+        """Feed the table from a stream of unified report rows."""
         totals = (
             rows.where(filled("ad_date"))
             .groupBy("platform", "ad_date")
@@ -50,11 +51,13 @@ class PlatformDays:
         return [each_batch(totals, self._warehouse, self.NAME, self.apply).outputMode("complete")]
 
     def apply(self, totals: DataFrame, batch_id: int) -> None:
+        """Store the totals so far with their ratios."""
         share = spend_share("ad_date").alias("spend_pct_of_day")
         rollup = totals.select("*", *ratios("ctr", "cpa", "roas"), share)
         _store(self._warehouse, self.NAME, money_as_double(rollup))
 
     def read(self) -> DataFrame:
+        """The figures of every platform and day so far."""
         return _read(self._warehouse, self.NAME, self.SCHEMA)
 
 
@@ -71,6 +74,7 @@ class QualityMonitor:
         self._warehouse, self._tolerated_percentage = warehouse, tolerated_percentage
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
+        """Feed both tables from a stream of unified report rows."""
         faults = _faults()
         flagged = rows.withColumns({f"is_{kind}": found for kind, found in faults.items()})
         counts = flagged.groupBy("platform", "ad_date").agg(
@@ -86,10 +90,12 @@ class QualityMonitor:
         ]
 
     def apply(self, counts: DataFrame, batch_id: int) -> None:
+        """Store the counts so far, with an alert on each day that has too many faulty rows."""
         alert = F.col("faulty_rows") * 100 > F.col("row_count") * self._tolerated_percentage
         _store(self._warehouse, self.NAME, counts.withColumn("alert", alert))
 
     def read(self) -> DataFrame:
+        """The figures of every platform and day so far."""
         return _read(self._warehouse, self.NAME, self.SCHEMA)
 
 

@@ -37,14 +37,17 @@ class DistinctRows:
         self._rows = BatchLog(warehouse, LIVE_LAYER, self.NAME, schema)
 
     def writers(self, raw: RawFeeds) -> list[DataStreamWriter]:
+        """Feed the table from a stream of each raw feed."""
         marked = {feed: raw[feed].withColumn("fingerprint", _row_fingerprint(feed)) for feed in raw}
         rows = ad_rows(marked, extra=["fingerprint"])
         return [each_batch(rows, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the rows of one micro-batch that were not stored before."""
         self._rows.append_unseen(rows, ["fingerprint"], batch_id)
 
     def read(self) -> DataFrame:
+        """All distinct rows so far."""
         return self._rows.read().drop("fingerprint")
 
 
@@ -74,9 +77,11 @@ class ReportFiles:
         self._warehouse = warehouse
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
+        """Feed the tables from a stream of delivered files."""
         return [each_batch(deliveries, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Load the new, sound files of one micro-batch, and enter all its files in the ledger."""
         warehouse = self._warehouse
         with warehouse.scratch() as keep:
             arrived = keep(deliveries.withColumn("digest", F.sha2("content", 256)).drop("content"))
@@ -96,6 +101,7 @@ class ReportFiles:
             in_parallel(warehouse.spark, append, tables)
 
     def read(self) -> dict[Feed, DataFrame]:
+        """The raw table of each feed."""
         return {
             feed: self._warehouse.read(LIVE_LAYER, feed.raw_table, feed.schema) for feed in FEEDS
         }

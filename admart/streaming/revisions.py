@@ -27,13 +27,17 @@ class LatestRevisions:
         self._current = UpdatableTable(warehouse, LIVE_LAYER, self.NAME, schema)
 
     def writers(self, restated: DataFrame) -> list[DataStreamWriter]:
+        """Feed the table from a stream of unified restated rows."""
         usable = restated.where(has_grain()).select(*_COLUMNS)
         return [each_batch(usable, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. Revisions that were delivered before count for nothing."""
         if self._current.recover() == batch_id:
             return
         new, months = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
+        if not months:
+            return
         stored = self._current.read(months)
         versions = stored.unionByName(new.withColumn("revision_count", F.lit(1)))
         merged = versions.groupBy(*GRAIN).agg(
@@ -42,4 +46,5 @@ class LatestRevisions:
         self._current.rewrite(months, merged.select(*GRAIN, "latest.*", "revision_count"), batch_id)
 
     def read(self) -> DataFrame:
+        """The current version of every restated grain."""
         return self._current.read()

@@ -126,6 +126,11 @@ def test_loose_files_are_loaded_from_their_platform_folders(spark, tmp_path):
     assert values(loaded, "platform", "rows_loaded") == [("google", 1), ("unsorted", 0)]
 
 
+def test_a_folder_without_reports_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        loads.load_raw_tables(spark, str(tmp_path))
+
+
 def test_header_drift_is_described(spark, source):
     names = header().split(",")
     headers = [

@@ -71,7 +71,13 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, source, warehouse):
 
     assert alerts_after(ad(on=day(5), spend=1000)) == [(1000, day(5), 1000)]
     assert alerts_after(ad(on=day(2), spend=1500)) == [(1000, day(2), 1500)]
+    assert alerts_after(ad(on=day(9), spend=0)) == [(1000, day(2), 1500)]
     assert alerts_after(ad(on=day(1), spend=-1501)) == []
+    assert values(SpendAlerts(warehouse).changes(), "change", "reached_on") == [
+        ("corrected", day(2)),
+        ("raised", day(5)),
+        ("withdrawn", None),
+    ]
 
 
 def test_every_delivery_enters_the_ledger(spark, source, warehouse):
