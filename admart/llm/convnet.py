@@ -1,9 +1,10 @@
 """A convolutional text classifier in numpy.
 
 The network is that of Kim, "Convolutional neural networks for sentence classification" (2014):
-filters of several widths run over word vectors, each keeps its strongest response, and a logistic
-unit weighs those. There is no vocabulary. A word's vector is the sum of table rows found by hashing
-the word twice and its beginnings once each, so a single collision does little harm and inflected
+filters of several widths run over word vectors, max pooling keeps their strongest responses, and a
+logistic unit weighs those. Each filter keeps its two highest peaks, which tells one doubtful word
+from several. There is no vocabulary. A word's vector is the sum of table rows found by hashing the
+word and its beginnings of several lengths, so a single collision does little harm and inflected
 forms share what was learnt.
 """
 
@@ -16,21 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from admart.llm.adam import Adam
-from admart.llm.words import GOLDEN_RATIO, WHITE_SPACE, Words, scramble, small_batches
+from admart.llm.words import WHITE_SPACE, Words, scramble, small_batches
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Spaces, quotes, dashes and other marks outside ASCII that also end a word.
 WIDE_SEPARATORS = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]"
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7, 8)
 TABLE_BITS = 20
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PEAKS = 2
 WORDS_AT_ONCE = 16_384
 
 BATCH_TEXTS = 32
-DENSE_RATE = 0.02
-EMBEDDING_RATE = 0.05
+DENSE_RATE = 0.01
+EMBEDDING_RATE = 0.03
 # The belief, before any label is seen, that a table row marks the class, and how pure it then is.
 MARKER_PRIOR = 1e-3
 MARKER_PURITY = 0.9
@@ -50,7 +52,7 @@ class ConvNet:
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 600, seed: int = 0) -> "ConvNet":
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 400, seed: int = 0) -> "ConvNet":
         """Train on labels of 0 and 1. Without a text of class 1, every score stays near 0."""
         random = np.random.default_rng(seed)
         network = cls._seeded(texts, labels, random)
@@ -89,53 +91,62 @@ class ConvNet:
         filters[::2, 0, 0] = 0.5
         count, positives = len(filters), labels.sum()
         base_odds = (positives + MARKER_PRIOR) / (len(labels) - positives + 1)
-        bias, output = np.full(count, 0.1), np.full(count, 0.1)
+        bias, output = np.full(count, 0.1), np.full((PEAKS, count), 0.1 / PEAKS)
         return cls(embeddings, filters.astype(np.float32), bias, output, np.log([base_odds]))
 
     def _strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response in one text, at least 0, and the word where it starts."""
-        best, places = np.zeros(len(self.filters)), np.zeros(len(self.filters), np.intp)
-        overhang = _TAPS[-1]
+        """Each filter's highest responses in one text, at least 0, and the words where they start."""
+        each, overhang = np.arange(len(self.filters)), _TAPS[-1]
+        heights, places = [np.zeros(len(each))] * PEAKS, [np.zeros_like(each)] * PEAKS
         for start in range(0, rows.shape[1] - overhang, WORDS_AT_ONCE):
             stretch = rows[:, start : start + WORDS_AT_ONCE + overhang]
             vectors = self.embeddings.take(stretch, axis=0).sum(axis=0)
             count = len(vectors) - overhang
             responses = sum(self.filters[:, tap] @ vectors[tap : tap + count].T for tap in _TAPS)
-            peaks = responses.argmax(axis=1)
-            heights = responses[np.arange(len(peaks)), peaks] + self.filter_bias
-            places = np.where(heights > best, start + peaks, places)
-            best = np.maximum(best, heights)
-        return best, places
+            for _ in range(PEAKS):
+                peaks = responses.argmax(axis=1)
+                heights.append(responses[each, peaks] + self.filter_bias)
+                places.append(start + peaks)
+                responses[each, peaks] = -np.inf
+        heights, places = np.array(heights), np.array(places)
+        best = np.argsort(-heights, axis=0, kind="stable")[:PEAKS]
+        return heights[best, each], places[best, each]
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        return _logistic((pooled * self.output).sum(axis=1) + self.output_bias)
+        return _logistic((pooled * self.output).sum(axis=(1, 2)) + self.output_bias)
 
     def _learn(self, texts: pa.Array, labels: np.ndarray, optimiser: Adam) -> None:
-        """Take one step against the gradient of the cross-entropy."""
+        """Take one step against the gradient of the cross-entropy.
+
+        The axes run over texts, a word's table rows, peaks, filters, taps and dimensions.
+        """
         pooled, winners = [], []
         for rows in _table_rows(texts):
-            best, places = self._strongest(rows)
-            pooled.append(best)
-            winners.append(rows.take(places[:, None] + _TAPS, axis=1, mode="clip"))
+            heights, places = self._strongest(rows)
+            pooled.append(heights)
+            winners.append(rows.take(places[..., None] + _TAPS, axis=1, mode="clip"))
         pooled, winners = np.array(pooled), np.array(winners)
 
-        errors = self._probabilities(pooled) - labels
-        at_filters = errors[:, None] * self.output * (pooled > 0)
-        at_windows = at_filters[:, :, None, None]
-        windows = self.embeddings[winners].sum(axis=1)
-        change = (EMBEDDING_RATE * at_windows * self.filters).astype(np.float32)
-        np.subtract.at(self.embeddings, winners, change[:, None])
+        errors = (self._probabilities(pooled) - labels)[:, None, None]
+        at_peaks = errors * self.output * (pooled > 0)
+        at_windows = at_peaks[..., None, None].astype(np.float32)
+        windows = self.embeddings.take(winners, axis=0).sum(axis=1)
+        change = EMBEDDING_RATE * at_windows * self.filters
+        cells = winners[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+        changes = np.broadcast_to(change[:, None], cells.shape)
+        np.subtract.at(self.embeddings.reshape(-1), cells.ravel(), changes.ravel())
         self.embeddings[0] = 0
-        of_filters = (at_windows * windows).sum(axis=0) * _TAP_IN_USE
-        optimiser.step([of_filters, at_filters.sum(axis=0), errors @ pooled, errors.sum()])
+
+        of_filters = (at_windows * windows).sum(axis=(0, 1)) * _TAP_IN_USE
+        of_output = (errors * pooled).sum(axis=0)
+        optimiser.step([of_filters, at_peaks.sum(axis=(0, 1)), of_output, errors.sum()])
 
 
 def _table_rows(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the table rows of its words as columns, padded for the widest filter."""
     words = Words(pc.replace_substring_regex(texts, WIDE_SEPARATORS, " "), SEPARATORS)
-    whole = words.hashes()
-    stems = [scramble(words.beginnings(size) ^ np.uint64(size << 56)) for size in STEM_BYTES]
-    hashes = np.array([whole, whole * GOLDEN_RATIO, *stems])
+    hashes = np.array([words.hashes(), *map(words.beginnings, STEM_BYTES)])
+    hashes *= scramble(np.arange(1, len(hashes) + 1, dtype=np.uint64))[:, None] | 1
     rows = np.maximum(hashes >> np.uint64(64 - TABLE_BITS), 1).view(np.int64)
     padding = np.zeros((len(rows), _TAPS[-1]), np.int64)
     return (np.hstack([own, padding]) for own in words.by_text(rows))
