@@ -95,7 +95,7 @@ class ConvNet:
         return cls(embeddings, filters.astype(np.float32), bias, output, np.log([base_odds]))
 
     def _strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest responses in one text, at least 0, and the words where they start."""
+        """Each filter's highest responses in one text, at least 0, and the words they start at."""
         each, overhang = np.arange(len(self.filters)), _TAPS[-1]
         heights, places = [np.zeros(len(each))] * PEAKS, [np.zeros_like(each)] * PEAKS
         for start in range(0, rows.shape[1] - overhang, WORDS_AT_ONCE):

@@ -20,6 +20,7 @@ SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table xmp".
 PREFORMATTED = frozenset(("pre", "textarea", "xmp"))
 OWN_LINE = BLOCKS | TABLE_PARTS | frozenset(("legend", "option", "textarea"))
 INDENTED = frozenset(("blockquote", "dd"))
+PROPERTIES = ("display", "visibility", "white-space")
 BLOCK_DISPLAYS = frozenset(("block", "flex", "grid", "list-item", "table", "table-row"))
 
 BULLET, INDENT, COLUMN_GAP = "* ", "  ", 2
@@ -32,7 +33,8 @@ _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 def render(html: str) -> str:
     """The visible text of a page."""
-    body, sheets = parse(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("\r\n", "\n").replace("\0", ""))
+    source = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
+    body, sheets = parse(source)
     rules, page = _style_rules(sheets), _Flow()
     # Each element is laid out by a generator that pauses for its children, so depth is no limit.
     unfinished = [_lay_out(body, _Context(page), rules)]
@@ -235,7 +237,7 @@ def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
 def _declarations(source: str) -> dict[str, str]:
     parts = (part.partition(":") for part in source.lower().split(";"))
     declared = {name.strip(): value.partition("!")[0].strip() for name, _, value in parts}
-    return {name: declared[name] for name in declared.keys() & {"display", "visibility", "white-space"}}
+    return {name: declared[name] for name in PROPERTIES if name in declared}
 
 
 def _number(element: Element, name: str, default: int) -> int:

@@ -84,7 +84,9 @@ def parse(html: str) -> tuple[Element, list[str]]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 def _attributes(source: str) -> dict[str, str]:

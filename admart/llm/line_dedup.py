@@ -126,7 +126,8 @@ def _keys(tolerance: Tolerance, chars: Column) -> Column:
         return F.when(applies & (edits > 0), keys).otherwise(F.array())
 
     reaches_below = length % tolerance.chars_per_edit < edits_below
-    own, below = substrings(band, edits, F.lit(True)), substrings(band - 1, edits_below, reaches_below)
+    own = substrings(band, edits, F.lit(True))
+    below = substrings(band - 1, edits_below, reaches_below)
     return F.struct((edits + 1).alias("segments"), F.concat(own, below).alias("buckets"))
 
 

@@ -172,7 +172,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     """Keep each query's best. Spark applies the limit in every task before it shuffles."""
     nearest_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= count)
 
 
 def _brute_force(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.arithmetic import or_zero
 from admart.functions.columns import any_of
 from admart.llm.documents import text_or_empty
 from admart.llm.steps import let
@@ -137,10 +138,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         )
         return state(counts, total, before["lowest"])
 
+    def lowest_so_far(current: Column) -> Column:
+        return F.least(current["lowest"], current["total"])
+
     def lowest_total(symbols: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
             # The window before a step is full, and so takes part in the minimum.
-            full = before.withField("lowest", F.least(before["lowest"], before["total"]))
+            full = before.withField("lowest", lowest_so_far(before))
             shrunk = let(full, lambda full: counted(full, symbols[at - window], -1))
             opened = F.when(at >= window, shrunk).otherwise(before)
             return let(opened, lambda opened: counted(opened, symbols[at], 1))
@@ -148,7 +152,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         nothing = F.array_repeat(F.lit(0), len(characters.alphabet))
         start = state(nothing, F.lit(0).cast("bigint"), F.lit(terms[window]).cast("bigint"))
         positions = F.sequence(F.lit(0), F.size(symbols) - 1)
-        return F.aggregate(positions, start, slide, lambda end: F.least(end["lowest"], end["total"]))
+        return F.aggregate(positions, start, slide, lowest_so_far)
 
     alphabet = F.lit(characters.alphabet)
     symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, alphabet) - 1)
@@ -184,7 +188,7 @@ def _running_totals(values: Column) -> Column:
     """Prefix sums in log n passes that double their reach. Appending would take n^2 steps."""
 
     def widen(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - reach)))
 
     passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
     reaches = F.transform(passes, lambda number: F.pow(2, number).cast("int"))

@@ -42,7 +42,9 @@ class Training:
     seed: int = 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
     """Return `doc_id`, `lang`, `score`, its language's `threshold` and `rejected` for every row.
 
     `labels` has `doc_id` and `toxic`, 0 or 1, and may cover any part of the documents. Null ids and

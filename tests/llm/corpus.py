@@ -17,9 +17,10 @@ CLASHING = """_spare _SPARE_ document node row label bucket line line_no digest
 
 
 def prose(seed: int, words: int) -> str:
-    """Words of two or three syllables. Texts from different seeds have next to nothing in common."""
+    """Words of two or three syllables. Texts from different seeds share no passage."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 3))) for _ in range(words))
+    made = ("".join(chance.choices(SYLLABLES, k=chance.randint(2, 3))) for _ in range(words))
+    return " ".join(made)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

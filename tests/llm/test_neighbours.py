@@ -91,4 +91,5 @@ def test_odd_rows(spark):
 
 def test_no_vectors_or_no_queries(spark):
     none, one = vectors(spark, []), vectors(spark, [(0, [1.0])])
-    assert all(nearest_neighbours(*pair).isEmpty() for pair in [(none, one), (one, none), (one, one)])
+    for table, queries in [(none, one), (one, none), (one, one)]:
+        assert nearest_neighbours(table, queries).isEmpty()

@@ -40,7 +40,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, by_words):
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"))
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.goes_by_words == by_words
-    awkward = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301Σİ1.,!eÉßÿ×", "'s", "<|endoftext|>", "the"])
+    characters = " \n\t\x0b\x1c\x85\xa0́Σİ1.,!eÉßÿ×"
+    awkward = st.sampled_from([*characters, "'s", "<|endoftext|>", "the"])
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(awkward | st.text(max_size=3)).map("".join), min_size=2, max_size=6))

@@ -49,7 +49,8 @@ def test_each_planted_fault_goes_at_its_stage(run, warehouse):
     assert lines.where("NOT n_chars <=> length(text)").isEmpty()
     assert values(unique, "doc_id") == [None, *harmless, 201, 203, 204]
 
-    words = dict(mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).collect())
+    size = F.regexp_count("text", F.lit(r"\S+"))
+    words = dict(mixed.groupBy("source").agg(F.sum(size)).collect())
     assert [words[name] / words["c"] for name in "ab"] == pytest.approx([5, 2], rel=0.05)
     assert clashing_columns_intact(mixed.collect())
     assert Counter(values(pieces.where("start = 0"), "doc_id")) == Counter(values(mixed, "doc_id"))

@@ -48,7 +48,7 @@ def scanned(spark, texts, **options) -> list[list[tuple]]:
 
 def test_random_texts_give_the_spans_of_brute_force(spark):
     chance = random.Random(7)
-    fixed = ["token=", "PassWord' : '", "apikey:", "api_key", "ſecret=", "AKIA", " ", "é🎉", "\n", '"']
+    fixed = ["token=", "PassWord' : '", "apikey:", "api_key", "ſecret=", "AKIA", "é🎉", *' \n"']
     alphabets = ["ab", "0123456789abcdef", *(kind.alphabet for kind in CHARACTER_CLASSES)]
 
     def piece() -> str:
@@ -66,7 +66,8 @@ def test_incremental_counts_give_the_entropy_of_recounting(spark):
     texts = ["".join(chance.choices(kind.alphabet[:n], k=23 + n)) for n in range(1, 66)]
     found = documents(spark, enumerate(texts)).withColumn("bits", peak_entropy(F.col("text"), kind))
     expected = [recounted_entropy(text, kind.window) for text in texts]
-    assert [bits for _, bits in values(found, "doc_id", "bits")] == pytest.approx(expected, abs=1e-8)
+    peaks = [bits for _, bits in values(found, "doc_id", "bits")]
+    assert peaks == pytest.approx(expected, abs=1e-8)
 
 
 def test_a_random_stretch_counts_even_inside_a_dull_string(spark):
