@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.operators.joins import lookup
-from admart.runtime import materialize
+from admart.runtime import materialize, shared_folder
+from admart.sources.warehouse import Warehouse
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `node` and `component` for every node that has an edge to another node. The label is
     some node of the component. Nodes may be of any type that Spark can order.
     """
-    edges = materialize(_simplified(edges))
-    levels = []
-    while not edges.isEmpty():
-        merges = _lowest_neighbours(edges, seed=len(levels))
-        levels.append(merges)
-        edges = materialize(_simplified(_contracted(edges, merges)))
-
-    labels = levels.pop() if levels else edges.toDF("node", "component")
-    for merges in reversed(levels):
-        traced = lookup(merges, labels.toDF("component", "final"), ["component"])
-        labels = traced.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    spark = edges.sparkSession
+    # Steps are written as tables. A checkpoint would keep Spark's estimate of its size, a product
+    # over all joins so far, whose digits triple with every step until planning takes for ever.
+    with Warehouse(spark, shared_folder(spark)).scratch() as keep:
+        edges, levels = keep(_simplified(edges)), []
+        while not edges.isEmpty():
+            levels.append(keep(_lowest_neighbours(edges, seed=len(levels))))
+            edges = keep(_simplified(_contracted(edges, levels[-1])))
+
+        labels = levels.pop() if levels else edges.toDF("node", "component")
+        for merges in reversed(levels):
+            traced = lookup(merges, labels.toDF("component", "final"), ["component"])
+            labels = traced.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -86,3 +86,8 @@ def test_components_equal_a_flood_fill(spark):
     for node, label in values(connected_components(graph)):
         found[label].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
+
+
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS left", "id + 1 AS right")
+    assert values(connected_components(chain).groupBy("component").count(), "count") == [100_001]
