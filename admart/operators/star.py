@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.feeds import FEEDS
+from admart.feeds import CAMPAIGN, FEEDS
 from admart.functions.arithmetic import sums
 from admart.functions.calendar import calendar_attributes, date_key, month_start, week_start
 from admart.functions.columns import any_of, filled, named
@@ -20,7 +20,9 @@ from admart.functions.metrics import (
     metric_columns,
     social_engagements,
 )
+from admart.functions.names import objective_of
 from admart.operators.frames import money_as_double
+from admart.operators.joins import lookup
 from admart.operators.summaries import campaign_totals, measure_sums, platform_day_totals
 
 # The metrics of the fact, in the order of its columns.
@@ -50,8 +52,10 @@ FACT_METRICS = (
     "search_impression_share",
 )
 
+_OWN_NAME = "name_in_row"
 
-def performance_fact(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+
+def performance_fact(rows: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
     """One fact row per report row, with its keys and ratios. It needs no join and no shuffle."""
     return rows.withColumn("social_engagements", social_engagements()).select(
         ad_performance_key(),
@@ -75,15 +79,19 @@ def date_dimension(days: DataFrame) -> DataFrame:
     )
 
 
-def platform_attributes() -> list[Column]:
-    """A platform's key, name and traits. An unknown platform has no category and false flags."""
+def platform_traits() -> dict[str, Column]:
+    """Describe a row's platform. An unknown one has no category and false flags."""
     is_feed = {feed: F.col("platform").eqNullSafe(feed.platform) for feed in FEEDS}
-    traits = {
+    return {
         "platform_category": F.coalesce(*[F.when(is_feed[feed], feed.category) for feed in FEEDS]),
         "is_video_platform": any_of(is_feed[feed] for feed in FEEDS if feed.is_video_platform),
         "reports_revenue": any_of(is_feed[feed] for feed in FEEDS if feed.reports_revenue),
     }
-    return [platform_key(), F.col("platform"), *named(traits)]
+
+
+def platform_attributes() -> list[Column]:
+    """A platform's key, name and traits."""
+    return [platform_key(), F.col("platform"), *named(platform_traits())]
 
 
 def platform_dimension(days: DataFrame) -> DataFrame:
@@ -113,9 +121,10 @@ class StarSchema:
     """A fact and its dimensions, stored or not, to be queried by attribute name.
 
     Besides the columns of the four tables, `ad_date`, `week_start` and `month_start` can be asked
-    for. A dimension is joined only if it supplies something. Dates and platforms are broadcast,
-    since the calendar and the list of feeds bound them. Campaigns are unbounded, so Spark picks
-    that join from measured sizes and splits the partition of a hot campaign.
+    for. A dimension is joined only if it supplies something, and is refused with a `ValueError` if
+    its key repeats, since that would multiply rows. Dates and platforms are broadcast, since the
+    calendar and the list of feeds bound them. Campaigns are unbounded, so Spark picks that join
+    from measured sizes and splits the partition of a hot campaign.
     """
 
     fact: DataFrame
@@ -123,12 +132,15 @@ class StarSchema:
     platforms: DataFrame
     campaigns: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "StarSchema":
+    _campaign_keys = ("campaign_key",)
+
+    @staticmethod
+    def of(rows: DataFrame) -> "StarSchema":
         """Declare the star over unified report rows without storing anything."""
         days = platform_day_totals(rows)
-        return cls(
-            performance_fact(rows),
+        own_name = F.col("campaign_name").alias(_OWN_NAME)
+        return _UnstoredStar(
+            performance_fact(rows, extra=[*CAMPAIGN, "ad_date", own_name]),
             date_dimension(days),
             platform_dimension(days),
             campaign_dimension(campaign_totals(rows)),
@@ -140,8 +152,8 @@ class StarSchema:
 
     def join(self, columns: Sequence[str]) -> DataFrame:
         """One wide row per fact row. A row without a date keeps null date attributes."""
-        wide = self._with_small_dimensions(columns)
-        wide = _attach(wide, self.campaigns, "campaign_key", columns)
+        self._refuse_unknown(columns)
+        wide = self._with_campaigns(self._with_small_dimensions(self.fact, columns), columns)
         return money_as_double(wide.select(*columns))
 
     def roll_up(self, attributes: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -151,29 +163,99 @@ class StarSchema:
         not additive are refused with a `ValueError`.
         """
         measures = measures_behind(metrics)
-        wide = self._with_small_dimensions(attributes)
+        self._refuse_unknown(attributes)
+        totals = self._totals(attributes, measures)
+        return money_as_double(totals.select(*attributes, *metric_columns(metrics)))
+
+    def _totals(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        wide = self._with_small_dimensions(self.fact, attributes)
         at_hand = [name for name in attributes if name in wide.columns]
         if len(at_hand) == len(attributes):
-            totals = wide.groupBy(*attributes).agg(*measure_sums(wide, measures))
-        else:
-            finer = dict.fromkeys([*at_hand, "campaign_key"])
-            parts = wide.groupBy(*finer).agg(*measure_sums(wide, measures))
-            parts = _attach(parts, self.campaigns, "campaign_key", attributes)
-            totals = parts.groupBy(*attributes).agg(*sums(*measures))
-        return money_as_double(totals.select(*attributes, *metric_columns(metrics)))
+            return wide.groupBy(*attributes).agg(*measure_sums(wide, measures))
+        finer = dict.fromkeys([*at_hand, *self._campaign_keys])
+        parts = wide.groupBy(*finer).agg(*measure_sums(wide, measures))
+        return self._with_campaigns(parts, attributes).groupBy(*attributes).agg(*sums(*measures))
 
-    def _with_small_dimensions(self, wanted: Sequence[str]) -> DataFrame:
-        day = F.col("full_date")
-        dates = self.dates.select("*", day.alias("ad_date"), week_start(day), month_start(day))
-        tables = (self.fact, dates, self.platforms, self.campaigns)
+    def _refuse_unknown(self, wanted: Sequence[str]) -> None:
+        tables = (self.fact, _with_periods(self.dates), self.platforms, self.campaigns)
         unknown = set(wanted).difference(*(table.columns for table in tables))
         if unknown:
             raise ValueError(f"Not in the star schema: {', '.join(sorted(unknown))}.")
-        wide = _attach(self.fact, F.broadcast(dates), "date_key", wanted)
+
+    def _with_small_dimensions(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        wide = _attach(rows, F.broadcast(_with_periods(self.dates)), "date_key", wanted)
         return _attach(wide, F.broadcast(self.platforms), "platform_key", wanted)
 
+    def _with_campaigns(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        return _attach(rows, self.campaigns, "campaign_key", wanted)
+
+
+@dataclass(frozen=True)
+class _UnstoredStar(StarSchema):
+    """A star whose fact still has its natural keys, and whose dimensions each cost a scan.
+
+    Date and platform attributes are computed from the row itself. Campaigns are matched by their
+    natural keys, which never collide. `named_by` holds the rows that name the campaigns, if those
+    are more than the fact's own.
+    """
+
+    named_by: DataFrame | None = None
+
+    _campaign_keys = CAMPAIGN
+
+    def dated(self) -> StarSchema:
+        return replace(super().dated(), named_by=self.fact) if self.named_by is None else self
+
+    def _totals(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Find the campaigns' names in the same scan, if the calendar bounds a campaign's cells."""
+        by_name = [name for name in attributes if name in ("campaign_name", "campaign_objective")]
+        cell = dict.fromkeys([*CAMPAIGN, *(name for name in attributes if name not in by_name)])
+        bounded = {*CAMPAIGN, *_with_periods(self.dates).columns, *self.platforms.columns}
+        if not by_name or not bounded.issuperset(cell):
+            return super()._totals(attributes, measures)
+
+        is_whole = self.named_by is None
+        wide = self._with_small_dimensions(self.fact if is_whole else self.named_by, attributes)
+        return (
+            wide.groupBy(*cell, (F.lit(is_whole) | filled("ad_date")).alias("counts"), _OWN_NAME)
+            .agg(*measure_sums(wide, measures))
+            .groupBy(*cell, "counts")
+            .agg(F.max(_OWN_NAME).alias(_OWN_NAME), *sums(*measures))
+            .withColumn("campaign_name", F.max(_OWN_NAME).over(Window.partitionBy(*CAMPAIGN)))
+            .select("*", objective_of())
+            .where("counts")
+            .groupBy(*attributes)
+            .agg(*sums(*measures))
+        )
+
+    def _with_small_dimensions(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        calendar = calendar_attributes("ad_date")
+        calendar["is_weekend"] = F.when(filled("ad_date"), calendar["is_weekend"])
+        described = {"full_date": F.col("ad_date"), **calendar, **platform_traits()}
+        return _with_periods(rows.withColumns(described))
+
+    def _with_campaigns(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        supplied = _supplied(rows, self.campaigns, wanted)
+        if not supplied:
+            return rows
+        return lookup(rows, self.campaigns.select(*CAMPAIGN, *supplied), CAMPAIGN)
+
+
+def _with_periods(dates: DataFrame) -> DataFrame:
+    day = F.col("full_date")
+    return dates.withColumn("ad_date", day).select("*", week_start(day), month_start(day))
+
+
+def _supplied(rows: DataFrame, dimension: DataFrame, wanted: Sequence[str]) -> list[str]:
+    """Those of the wanted columns that the dimension has and the rows still lack."""
+    return [name for name in wanted if name in dimension.columns and name not in rows.columns]
+
 
 def _attach(rows: DataFrame, dimension: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
-    """Add those of the wanted columns that the dimension has and the rows still lack."""
-    supplied = [name for name in wanted if name in dimension.columns and name not in rows.columns]
-    return rows.join(dimension.select(key, *supplied), key, "left") if supplied else rows
+    supplied = _supplied(rows, dimension, wanted)
+    if not supplied:
+        return rows
+    repeated = dimension.where(filled(key)).groupBy(key).count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"The {key} {repeated[key]} has several rows in its dimension.")
+    return rows.join(dimension.select(key, *supplied), key, "left")

@@ -66,6 +66,17 @@ def test_join_keeps_rows_whose_dimension_row_is_missing(spark):
     assert values(damaged.join(["day_name", "campaign_name"])) == [(None, None), ("Mon", None)]
 
 
+def test_campaigns_whose_keys_collide_multiply_nothing(spark):
+    star = StarSchema.of(frame(spark, [ad(campaign=None, name="Brand"), ad(campaign="_null_")]))
+    expected = [("Awareness", 50), ("Other", 50)]
+    assert values(star.join(["campaign_objective", "spend"])) == expected
+    assert values(star.roll_up(["campaign_objective"], ["spend"])) == expected
+    finer = star.roll_up(["campaign_objective", "ad_group_id"], ["spend"])
+    assert values(finer.drop("ad_group_id")) == expected
+    with pytest.raises(ValueError, match="campaign_key .* several rows"):
+        StarSchema(star.fact, star.dates, star.platforms, star.campaigns).join(["campaign_name"])
+
+
 def test_roll_up_takes_any_grain(spark):
     rows = [ad(name="Brand"), ad(on=day(5), group="g2", name="Brand"), ad("tiktok", spend=200)]
     star = StarSchema.of(frame(spark, rows))
