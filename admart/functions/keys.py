@@ -25,6 +25,16 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     return F.md5(key_text(*parts))
 
 
+def fingerprint(*values: ColumnOrName) -> Column:
+    """128 bits of hash over values of any type, as a struct of `high` and `low`.
+
+    Spark's hash skips nulls, so each value is preceded by whether it is one.
+    """
+    parts = [part for value in values for part in (F.isnull(value), value)]
+    high, low = (F.xxhash64(F.lit(half), *parts) for half in (1, 2))
+    return F.struct(high.alias("high"), low.alias("low"))
+
+
 def platform_key() -> Column:
     """The key of a row's platform."""
     return surrogate_key("platform").alias("platform_key")

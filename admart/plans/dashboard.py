@@ -30,9 +30,9 @@ def files_to_dashboard(
     either way. Superseded, aborted and misfiled files are listed in `audit/files_left_out`.
     """
     deliveries, warehouse = read_deliveries(spark, source_dir), Warehouse(spark, warehouse_dir)
-    latest = deliveries.join(materialize(latest_file_ids(deliveries)), "file_id", "left_semi")
+    latest = deliveries.only(materialize(latest_file_ids(deliveries.files)))
     load = load_whole_files(latest, warehouse)
-    warehouse.write(AUDIT_LAYER, "files_left_out", _left_out(deliveries, load.files))
+    warehouse.write(AUDIT_LAYER, "files_left_out", _left_out(deliveries.files, load.files))
 
     marts, report = store_checked_marts(load.raw, warehouse)
     publish_views({**feed_views(load.raw), **marts})
@@ -47,10 +47,10 @@ def files_to_dashboard(
     return headline.select("platform", "fact_rows", *HEADLINE_METRICS, "spend_pct_of_total")
 
 
-def _left_out(deliveries: DataFrame, attempted: DataFrame) -> DataFrame:
+def _left_out(files: DataFrame, attempted: DataFrame) -> DataFrame:
     outcomes = attempted.select("file_id", F.col("status").alias("reason"), "first_bad_line")
     return (
-        deliveries.drop("content")
+        files.drop("refusal")
         .join(outcomes, "file_id", "left")
         .fillna({"reason": SUPERSEDED})
         .where(F.col("reason") != LOADED)

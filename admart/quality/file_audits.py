@@ -1,6 +1,6 @@
 """Audits of the delivered files, to be run before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.feeds import FEEDS
@@ -8,20 +8,24 @@ from admart.functions.arithmetic import or_zero, sum_where
 from admart.functions.columns import filled
 from admart.operators.frames import one_row_each
 from admart.operators.ordering import with_neighbours
-from admart.sources.csv_dialect import first_line
-from admart.sources.csv_records import by_platform, is_known_platform, record_lines
+from admart.runtime import materialize
+from admart.sources.csv_records import by_platform
+from admart.sources.deliveries import Deliveries
 
 
-def drifted_headers(deliveries: DataFrame) -> DataFrame:
-    """The files whose header is not their feed's declared columns, and how it differs."""
-    header = F.lower(first_line("content"))
-    names = F.transform(
+def _header_names() -> Column:
+    header = F.lower("header")
+    return F.transform(
         F.when(header != "", F.split(header, ",")).otherwise(F.array()),
         lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"),
     )
+
+
+def drifted_headers(deliveries: Deliveries) -> DataFrame:
+    """The files whose header is not their feed's declared columns, and how it differs."""
     declared = by_platform({feed: F.lit(list(feed.columns)) for feed in FEEDS})
-    files = deliveries.where(is_known_platform()).select(
-        "file_id", "platform", names.alias("found"), declared.alias("expected")
+    files = deliveries.headers().select(
+        "file_id", "platform", _header_names().alias("found"), declared.alias("expected")
     )
 
     found, expected = F.col("found"), F.col("expected")
@@ -38,44 +42,96 @@ def drifted_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(deliveries: DataFrame) -> DataFrame:
-    """Compare each delivery of a file with the one before it, line by line and in any order.
+def resent_files(deliveries: Deliveries) -> DataFrame:
+    """Compare each delivery of a file with the one before it, and name the first change that fits.
 
-    A line counts +1 for its own delivery and -1 for the next, so one sum per line shows what came
-    and went, and no two files are ever joined.
+    - `cut_short`: it is the earlier file up to some point, which may lie inside a line, and a line
+      is lost that it does not hold elsewhere.
+    - `extended`: the earlier file is this one up to some point.
+    - `header_changed`: it names other columns, or the same in another order.
+    - `corrected`: some record went, whether or not others came.
+    - `extended` again if records only came, and else `unchanged`, in whatever order they stand.
     """
+    files = deliveries.files.where(F.isnull("refusal"))
     order = ("delivered_at", "file_id")
-    files = deliveries.where(is_known_platform())
-    links = with_neighbours(files.drop("content"), ("platform", "file_name"), order, ["file_id"])
-    linked = links.where(filled("previous") | filled("next")).select("file_id", "previous", "next")
+    links = with_neighbours(files, ("platform", "file_name"), order, ["file_id"])
+    linked = links.where(filled("previous") | filled("next"))
+    lines = materialize(_both_versions(deliveries, linked))
+    resent = (
+        links.where(filled("previous"))
+        .join(_line_balance(lines), "file_id", "left")
+        .join(_first_difference(lines), "file_id", "left")
+    )
+    added, removed = or_zero("added"), or_zero("removed")
+    change = (
+        F.when(F.col("new_stops") & F.col("line_lost"), "cut_short")
+        .when(F.col("old_stops"), "extended")
+        .when(F.col("first.line_no") == 1, "header_changed")
+        .when(removed > 0, "corrected")
+        .when(added > 0, "extended")
+    )
+    return resent.select(
+        "file_id",
+        "platform",
+        "file_name",
+        F.col("previous.file_id").alias("previous_file_id"),
+        added.alias("added_lines"),
+        removed.alias("removed_lines"),
+        change.otherwise("unchanged").alias("change"),
+    )
 
+
+def _both_versions(deliveries: Deliveries, linked: DataFrame) -> DataFrame:
+    """Each line as `is_new` for its own delivery and as old for the next. Line 1 is the header."""
+    chosen = deliveries.only(linked)
+    header = F.array_join(_header_names(), ",").alias("line")
+    headers = chosen.headers().select("file_id", F.lit(1).alias("line_no"), header)
     sides = [
-        {"compared": F.when(filled("previous"), F.col("file_id")), "sign": F.lit(1)},
-        {"compared": F.col("next.file_id"), "sign": F.lit(-1)},
+        {"compared": F.when(filled("previous"), F.col("file_id")), "is_new": F.lit(True)},
+        {"compared": F.col("next.file_id"), "is_new": F.lit(False)},
     ]
-    balance = F.col("balance")
-    differences = (
-        record_lines(files.join(linked, "file_id"), extra=["previous", "next"])
-        .select("line", one_row_each(sides))
+    return (
+        headers.where(F.col("line") != "")
+        .union(chosen.records().select(*headers.columns))
+        .join(linked.select("file_id", "previous", "next"), "file_id")
+        .select("line_no", "line", one_row_each(sides))
         .where(filled("compared"))
-        .groupBy(F.col("compared").alias("file_id"), "line")
-        .agg(F.sum("sign").alias("balance"))
+        .withColumnRenamed("compared", "file_id")
+    )
+
+
+def _line_balance(lines: DataFrame) -> DataFrame:
+    """The records that were `added` and `removed`, in any order, and whether a line was lost."""
+    balance = F.when(F.col("is_record"), F.col("now") - F.col("before"))
+    return (
+        lines.groupBy("file_id", "line", (F.col("line_no") > 1).alias("is_record"))
+        .agg(F.count_if("is_new").alias("now"), F.count_if(~F.col("is_new")).alias("before"))
         .groupBy("file_id")
         .agg(
             sum_where(balance > 0, balance).alias("added"),
             sum_where(balance < 0, -balance).alias("removed"),
+            F.bool_or(F.col("now") == 0).alias("line_lost"),
         )
     )
 
-    added, removed = or_zero("added"), or_zero("removed")
-    change = F.when(removed > added, "cut_short").when(added > removed, "extended")
-    resent = links.where(filled("previous")).join(differences, "file_id", "left")
-    return resent.select(
-        "file_id",
-        "platform",
-        "file_name",
-        F.col("previous.file_id").alias("previous_file_id"),
-        added.alias("added_lines"),
-        removed.alias("removed_lines"),
-        change.when(added > 0, "corrected").otherwise("unchanged").alias("change"),
+
+def _first_difference(lines: DataFrame) -> DataFrame:
+    """The `first` line at which the versions differ, and whether one of them just stops there."""
+    sides = {"new": F.col("is_new"), "old": ~F.col("is_new")}
+    differing = F.when(~F.equal_null("new", "old"), F.struct("line_no", "new", "old"))
+    found = (
+        lines.groupBy("file_id", "line_no")
+        .agg(*[F.max(F.when(holds, F.col("line"))).alias(side) for side, holds in sides.items()])
+        .groupBy("file_id")
+        .agg(
+            F.min(differing).alias("first"),
+            *[F.max(F.when(filled(it), F.col("line_no"))).alias(f"last_{it}") for it in sides],
+        )
     )
+
+    def stops(side: str, other: str) -> Column:
+        last, first = or_zero(f"last_{side}"), F.col("first")
+        inside = (last == first["line_no"]) & first[other].startswith(first[side])
+        return ((last < first["line_no"]) | inside).alias(f"{side}_stops")
+
+    return found.select("file_id", "first", stops("new", "old"), stops("old", "new"))

@@ -49,7 +49,7 @@ def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_unknown_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the delivery folders that no load picks up, because they name no known platform."""
     check = AcceptedValues(DELIVERIES_TABLE, "platform", PLATFORMS)
-    misfiled = check.offenders({DELIVERIES_TABLE: read_deliveries(spark, source_dir)})
+    misfiled = check.offenders({DELIVERIES_TABLE: read_deliveries(spark, source_dir).files})
     return misfiled.groupBy("platform").agg(
         F.count("*").alias("file_count"),
         F.min("file_id").alias("first_file_id"),

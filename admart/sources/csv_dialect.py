@@ -20,9 +20,10 @@ BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
+FLOAT = r"\A[+-]?(?i:(?:\d++\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\z"
 
 
 def first_line(content: ColumnOrName) -> Column:
@@ -50,12 +51,14 @@ def split_values(line: ColumnOrName) -> Column:
     return F.transform(split_fields(line), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
 
 
-def parse_value(name: str, data_type: str) -> Column:
+def parse_value(name: str, data_type: str, any_float: bool = False) -> Column:
     """Read a column of fields as the given type; null where one is not written as it must be.
 
     A cast alone would be too lenient: it accepts "2024-2" as a date, and " 7" and "1e3" as numbers.
+    With `any_float`, a double may also have an exponent or be NaN or infinite.
     """
     if data_type == "string":
         return F.col(name)
-    pattern = {"date": _DATE, "bigint": _INTEGER}.get(data_type, _DECIMAL)
+    patterns = {"date": DATE, "bigint": _INTEGER, "double": FLOAT if any_float else _DECIMAL}
+    pattern = patterns.get(data_type, _DECIMAL)
     return F.expr(f"CASE WHEN {name} RLIKE r'{pattern}' THEN try_cast({name} AS {data_type}) END")

@@ -7,27 +7,17 @@ from pyspark.sql import functions as F
 
 from admart.functions.arithmetic import or_zero
 from admart.functions.columns import filled, named
-from admart.sources.csv_dialect import first_line, parse_value, split_fields, split_values
-from admart.sources.csv_records import (
-    BAD_SHAPE,
-    BAD_VALUE,
-    LOADED,
-    is_known_platform,
-    record_lines,
-    with_status,
-)
+from admart.sources.csv_dialect import parse_value, split_fields, split_values
+from admart.sources.csv_records import BAD_SHAPE, BAD_VALUE, LOADED, with_status
+from admart.sources.deliveries import Deliveries
 
 # The types tried for a column, narrowest first. A column that fits none is text.
 CANDIDATE_TYPES = ("bigint", "double")
 
-MAX_COLUMNS = 10_000
 
-
-def with_headers(deliveries: DataFrame) -> DataFrame:
-    """The known platforms' files with their lower-cased column names; null if they have none."""
-    files = deliveries.where(is_known_platform()).withColumn("header", first_line("content"))
-    names = split_fields(F.lower("header"))
-    return files.withColumn("header", F.when(F.col("header") != "", names))
+def column_names(header: Column) -> Column:
+    """The lower-cased names in a header line; null if it has none."""
+    return F.when(header != "", split_fields(F.lower(header)))
 
 
 def value_of(name: str) -> Column:
@@ -35,13 +25,13 @@ def value_of(name: str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
-def named_records(files: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
-    """One row per record of `with_headers`, with its `header`, `fields` and `status`.
+def named_records(deliveries: Deliveries, pinned: Mapping[str, str]) -> DataFrame:
+    """One row per record, with the names of its `header`, its `fields` and `status`.
 
     A record is bad if it does not have its header's shape, or if a pinned column's value does not
     fit. Only a bad record keeps its `line`.
     """
-    records = record_lines(files, extra=["header"]).withColumn("fields", split_values("line"))
+    records = deliveries.records(column_names).withColumn("fields", split_values("line"))
     well_shaped = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
     status = F.when(~well_shaped, BAD_SHAPE)
     for name, data_type in pinned.items():
@@ -51,12 +41,16 @@ def named_records(files: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
     return with_status(records, status.otherwise(LOADED), ["header", "fields"])
 
 
-def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
+def infer_columns(deliveries: Deliveries, kept: DataFrame, pinned: Mapping[str, str]) -> DataFrame:
     """Choose each platform's column types from every kept value.
 
     A column is listed even if no record has it. If a header repeats a name, the first one counts.
     """
-    blanks = files.select("platform", "header", F.array().cast("array<string>").alias("fields"))
+    blanks = deliveries.headers().select(
+        "platform",
+        column_names(F.col("header")).alias("header"),
+        F.array().cast("array<string>").alias("fields"),
+    )
     cells = (
         kept.select("platform", "header", "fields")
         .unionByName(blanks)
@@ -88,15 +82,9 @@ def infer_columns(files: DataFrame, kept: DataFrame, pinned: Mapping[str, str])
 
 
 def table_layouts(columns: DataFrame) -> dict[str, dict[str, str]]:
-    """Each platform's column names and types, in header order, from `infer_columns`.
-
-    Raises `ValueError` if there are more than any table could hold, as when files lack a header.
-    """
-    found = columns.sort("position", "column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers name over {MAX_COLUMNS} columns. Do all files have one?")
+    """Each platform's column names and types, in header order, from `infer_columns`."""
     layouts: dict[str, dict[str, str]] = {}
-    for column in found:
+    for column in columns.sort("position", "column_name").collect():
         layouts.setdefault(column.platform, {})[column.column_name] = column.inferred_type
     return layouts
 

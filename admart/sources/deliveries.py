@@ -1,13 +1,227 @@
-"""Delivered CSV reports, as one row per file."""
+"""Delivered CSV reports: the files, and their numbered lines.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Reports come either as the rows of a table, or as loose files of any size in an inbox folder.
+"""
+
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from admart.sources.files import Files
+from admart.feeds import PLATFORMS
+from admart.runtime import materialize, small_frame
+from admart.sources.csv_dialect import LINE_END, first_line
+from admart.sources.files import LISTING_SCHEMA, Files
 from admart.sources.tables import DELIVERIES_TABLE, DELIVERY_SCHEMA, table_path
 
-REPORT_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Why a file is not opened. Spark cannot read one whose name starts with "_" or ".".
+UNKNOWN_PLATFORM, NOT_CSV, HIDDEN = "unknown_platform", "not_csv", "hidden"
+
+LINES_PER_BLOCK = 4096
+
+_DESCRIPTION = ("file_id", "platform", "file_name", "delivered_at")
+
+HeaderReader = Callable[[Column], Column]
+
+
+def is_known_platform() -> Column:
+    """Whether a delivery lies in the folder of a feed, spelt exactly."""
+    return F.col("platform").isin(*PLATFORMS)
+
+
+@dataclass(frozen=True, eq=False)
+class Deliveries(ABC):
+    """A set of reports. Only those without a `refusal` have headers, records and digests."""
+
+    entries: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """Every file's `file_id`, `platform`, `file_name`, `delivered_at` and `refusal`."""
+        return self.entries.select(*_DESCRIPTION, "refusal")
+
+    def only(self, chosen: DataFrame) -> "Deliveries":
+        """The reports whose `file_id` is among the chosen."""
+        return type(self)(self.entries.join(chosen.select("file_id"), "file_id", "left_semi"))
+
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """Each file's `file_id`, `platform` and `header` line, which is empty if the file is."""
+
+    @abstractmethod
+    def records(self, read_header: HeaderReader = lambda line: line) -> DataFrame:
+        """Each non-empty `line` after the first, with its `line_no` and its file's `header`.
+
+        Parsing a line costs several times more than moving it, and one file can dwarf the others.
+        The lines are therefore spread over the cluster in blocks before anything parses them.
+        """
+
+    @abstractmethod
+    def digests(self) -> DataFrame:
+        """Each file's `file_id` and a `digest` of its content."""
+
+    @property
+    def _accepted(self) -> DataFrame:
+        return self.entries.where(F.isnull("refusal"))
+
+
+class TabledDeliveries(Deliveries):
+    """Reports that are the `content` of a table's rows."""
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Deliveries:
+        return cls(table.withColumn("refusal", F.when(~is_known_platform(), UNKNOWN_PLATFORM)))
+
+    def headers(self) -> DataFrame:
+        return self._accepted.select("file_id", "platform", first_line("content").alias("header"))
+
+    def records(self, read_header: HeaderReader = lambda line: line) -> DataFrame:
+        lines = self._accepted.withColumn("header", read_header(first_line("content"))).select(
+            "file_id",
+            "platform",
+            "header",
+            F.posexplode(F.split("content", LINE_END)).alias("offset", "line"),
+        )
+        return (
+            lines.where((F.col("offset") > 0) & (F.col("line") != ""))
+            .withColumn("line_no", F.col("offset").cast("bigint") + 1)
+            .drop("offset")
+            .repartition("file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        )
+
+    def digests(self) -> DataFrame:
+        return self._accepted.select("file_id", F.sha2("content", 256).alias("digest"))
+
+
+class _Location(NamedTuple):
+    """How a file is opened, and the `uri` that Spark then reports for its lines."""
+
+    file_id: int
+    platform: str
+    uri: str
+    pattern: str
+    options: dict[str, str]
+
+
+class LooseFiles(Deliveries):
+    """Reports that are files named `*.csv` or `*.csv.gz`, in any case.
+
+    A file is for the platform that its folder names. One that lies directly in the inbox is for the
+    platform that its own name starts with. A plain file is read in splits by many tasks, and a
+    gzipped one streams through one; neither is ever held as a whole. Lines are numbered from the
+    counts of their blocks.
+    """
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> Deliveries:
+        """Describe the files of a listing that `with_platforms` has completed."""
+        refusal = (
+            F.when(F.col("file_name").rlike("^[_.]"), HIDDEN)
+            .when(~F.col("file_name").rlike(r"(?i)\.csv(\.gz)?\z"), NOT_CSV)
+            .when(~is_known_platform(), UNKNOWN_PLATFORM)
+        )
+        described = listing.select(
+            F.xxhash64("path", "modificationTime").alias("file_id"),
+            "platform",
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+            "path",
+        )
+        return cls(described.withColumn("refusal", refusal))
+
+    def headers(self) -> DataFrame:
+        firsts = self._blocks.where(F.col("first_line_no") == 1).select("file_id", "header")
+        files = self._accepted.select("file_id", "platform")
+        return files.join(firsts, "file_id", "left").fillna({"header": ""})
+
+    def records(self, read_header: HeaderReader = lambda line: line) -> DataFrame:
+        blocks = self._blocks.withColumn("header", read_header(F.col("header")))
+        line_no = F.col("first_line_no") + F.col("position") - F.col("first_position")
+        return (
+            self._lines.select("file", "block", "position", "line")
+            .repartition("file", "block")
+            .join(blocks.hint("shuffle_hash"), ["file", "block"])
+            .select("file_id", "platform", "header", "line", line_no.alias("line_no"))
+            .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        )
+
+    def digests(self) -> DataFrame:
+        headers = self.headers().selectExpr("file_id", "1L AS line_no", "header AS line")
+        lines = self.records().select(*headers.columns).union(headers)
+        halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line"))) for half in (1, 2)]
+        return lines.groupBy("file_id").agg(F.concat_ws("-", *halves).alias("digest"))
+
+    @cached_property
+    def _locations(self) -> list[_Location]:
+        """Hadoop tells gzip by the suffix ".gz" alone, so other spellings get a link with it."""
+        files, mount, locations = Files(self.entries.sparkSession), uuid.uuid4().hex, []
+        for file_id, platform, path in self._accepted["file_id", "platform", "path"].collect():
+            pattern, uri, options = files.as_pattern(path), files.uri(path), {}
+            if path.lower().endswith(".gz") and not path.endswith(".gz"):
+                options = {f"fs.viewfs.mounttable.{mount}.link./{file_id}.gz": uri}
+                pattern = uri = f"viewfs://{mount}/{file_id}.gz"
+            locations.append(_Location(file_id, platform, uri, pattern, options))
+        return locations
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """All lines as they were read. `position` counts on through the splits of a task."""
+        reader = self.entries.sparkSession.read
+        for location in self._locations:
+            reader = reader.options(**location.options)
+        lines = reader.text([it.pattern for it in self._locations], lineSep="\n").select(
+            _file_key(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+        )
+        block = F.expr(f"position div {LINES_PER_BLOCK}").alias("number")
+        return materialize(lines).withColumn("block", F.struct("split", block))
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """For each block of lines: its file, that file's header, and its first line's number."""
+        owners = small_frame(
+            self.entries.sparkSession,
+            [location[:3] for location in self._locations],
+            "file_id bigint, platform string, uri string",
+        ).select("file_id", "platform", _file_key(F.col("uri")))
+        so_far = Window.partitionBy("file").orderBy("block")
+        counted = self._lines.groupBy("file", "block").agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("first_position"),
+            F.min_by("line", "position").alias("opening"),
+        )
+        placed = counted.select(
+            "file",
+            "block",
+            "first_position",
+            (F.sum("lines").over(so_far) - F.col("lines") + 1).alias("first_line_no"),
+            first_line(F.first("opening").over(so_far)).alias("header"),
+        )
+        unlisted = F.raise_error("Lines were read from a file that is not in the listing.")
+        known = placed.join(owners, "file", "left")
+        return materialize(known.withColumn("file_id", F.coalesce("file_id", unlisted)))
+
+
+def _file_key(uri: Column) -> Column:
+    """The same number for the spellings "file:/a" and "file:///a"."""
+    return F.xxhash64(F.regexp_replace(uri, "^[^/]*/+", "")).alias("file")
+
+
+def with_platforms(listing: DataFrame, inbox: str) -> DataFrame:
+    """Add the `platform` that each `path` below an inbox folder was delivered for."""
+    inbox_depth = sum(map(bool, Files(listing.sparkSession).uri(inbox).split("/")))
+    steps = F.array_remove(F.split("path", "/"), "")
+    first_word = F.regexp_extract(F.element_at(steps, -1), "^[A-Za-z]*", 0)
+    at_top = F.size(steps) == inbox_depth + 1
+    platform = F.when(at_top, first_word).otherwise(F.element_at(steps, -2))
+    return listing.withColumn("platform", platform)
 
 
 def has_deliveries_table(spark: SparkSession, source_dir: str) -> bool:
@@ -15,34 +229,28 @@ def has_deliveries_table(spark: SparkSession, source_dir: str) -> bool:
     return Files(spark).exists(table_path(source_dir, DELIVERIES_TABLE))
 
 
-def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table `ad_report_files` or, if the folder has none, its loose CSV files in that shape.
+def read_deliveries(spark: SparkSession, source_dir: str) -> Deliveries:
+    """The table `ad_report_files` or, if the folder has none, all files below the folder.
 
-    A folder with neither is an error, so that a mistyped path cannot empty the raw tables.
+    A folder with neither that table nor a CSV file is an error, so that a mistyped path cannot
+    empty the raw tables.
     """
     if has_deliveries_table(spark, source_dir):
-        return spark.read.schema(DELIVERY_SCHEMA).parquet(table_path(source_dir, DELIVERIES_TABLE))
-    deliveries = loose_files(spark.read, source_dir)
-    if deliveries.isEmpty():
+        path = table_path(source_dir, DELIVERIES_TABLE)
+        return TabledDeliveries.of(spark.read.schema(DELIVERY_SCHEMA).parquet(path))
+    listing = small_frame(spark, Files(spark).walk(str(source_dir)), LISTING_SCHEMA)
+    inbox = LooseFiles.of(with_platforms(listing, str(source_dir)))
+    if inbox.files.where(F.isnull("refusal") | (F.col("refusal") == UNKNOWN_PLATFORM)).isEmpty():
         raise FileNotFoundError(f"{source_dir} holds neither {DELIVERIES_TABLE} nor CSV files.")
-    return deliveries
+    return inbox
 
 
-def loose_files(reader: DataFrameReader | DataStreamReader, source_dir: str) -> DataFrame:
-    """Every CSV file below a folder, as a delivery for the platform that its own folder names."""
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.load(str(source_dir), "binaryFile", REPORT_FILE_SCHEMA)
-    steps = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.element_at(steps, -2).alias("platform"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+def as_deliveries(arrivals: DataFrame) -> Deliveries:
+    """The reports in some rows of `ad_report_files`, or in a listing `with_platforms`."""
+    return (TabledDeliveries if "content" in arrivals.columns else LooseFiles).of(arrivals)
 
 
-def latest_file_ids(deliveries: DataFrame) -> DataFrame:
+def latest_file_ids(files: DataFrame) -> DataFrame:
     """The `file_id` of the last delivery of each file. In a tie, the greater id wins."""
     latest = F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
-    return deliveries.groupBy("platform", "file_name").agg(latest).select("file_id")
+    return files.groupBy("platform", "file_name").agg(latest).select("file_id")

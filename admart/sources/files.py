@@ -1,12 +1,18 @@
 """Small metadata operations on whichever file system Spark itself would use for a path."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+LISTING_SCHEMA = "path string, modificationTime timestamp"
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 class Files:
     """Folder listings and small JSON files, through Hadoop's file system API."""
@@ -35,6 +41,38 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def walk(self, folder: str) -> Iterator[tuple[str, datetime]]:
+        """The path and time of every file below a folder, even those that Spark's readers skip."""
+        system, location = self._locate(folder)
+        for status in system.listStatus(location) if system.exists(location) else ():
+            path = status.getPath().toString()
+            if status.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield path, _EPOCH + timedelta(milliseconds=status.getModificationTime())
+
+    def uri(self, path: str) -> str:
+        """A path in full, with its scheme and with special characters escaped."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toString()
+
+    def same_place(self, one: str, other: str) -> bool:
+        """Whether two paths name the same file or folder, however they are spelt."""
+        first, second = (system.makeQualified(at) for system, at in map(self._locate, (one, other)))
+        return first.equals(second)
+
+    @staticmethod
+    def as_pattern(path: str) -> str:
+        """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file to a path that is still free."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._hadoop.Path(source), location):
+            raise OSError(f"Could not move {source} to {target}.")
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)

@@ -8,7 +8,8 @@ WITH judged AS (
                                      AND try_cast(field AS BIGINT) IS NOT NULL
                        WHEN 'm' THEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)')
                                      AND try_cast(field AS DECIMAL(18, 4)) IS NOT NULL
-                       WHEN 'r' THEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)')
+                       WHEN 'r' THEN regexp_full_match(lower(field),
+                                         '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)')
                        ELSE true END FOR field, place IN fields]) THEN 'loaded'
                    ELSE 'bad_value' END AS status,
            CASE WHEN status = 'loaded' THEN fields END AS good

@@ -4,22 +4,22 @@ A repeat can come any time later, so what has been seen cannot expire. It is loo
 table by fingerprint, after the batch's own copies have been combined within each task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from admart.feeds import FEEDS, UNIFIED_COLUMNS, Feed, schema_of
+from admart.functions.keys import fingerprint
 from admart.operators.conform import RawFeeds, ad_rows
 from admart.runtime import in_parallel
 from admart.sources.csv_records import (
-    UNKNOWN_PLATFORM,
     file_verdicts,
-    is_known_platform,
     parse_records,
     raw_rows,
     records_of_sound_files,
 )
 from admart.sources.dated_tables import BATCH, BatchLog
+from admart.sources.deliveries import as_deliveries
 from admart.sources.warehouse import Warehouse
 from admart.streaming.runner import LIVE_LAYER, each_batch
 
@@ -38,7 +38,8 @@ class DistinctRows:
 
     def writers(self, raw: RawFeeds) -> list[DataStreamWriter]:
         """Feed the table from a stream of each raw feed."""
-        marked = {feed: raw[feed].withColumn("fingerprint", _row_fingerprint(feed)) for feed in raw}
+        # The fingerprint covers all raw columns, also those that are not stored.
+        marked = {it: raw[it].withColumn("fingerprint", fingerprint(*it.columns)) for it in raw}
         rows = ad_rows(marked, extra=["fingerprint"])
         return [each_batch(rows, self._warehouse, self.NAME, self.apply)]
 
@@ -51,15 +52,6 @@ class DistinctRows:
         return self._rows.read().drop("fingerprint")
 
 
-def _row_fingerprint(feed: Feed) -> Column:
-    """128 bits of hash over all raw columns, also those that are not stored.
-
-    Spark's hash skips nulls, so each value is preceded by whether it is one.
-    """
-    values = ", ".join(f"{name} IS NULL, {name}" for name in feed.columns)
-    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
-
-
 class ReportFiles:
     """The raw tables of the `live` layer, filled from CSV reports, and a ledger of those reports.
 
@@ -80,15 +72,14 @@ class ReportFiles:
         """Feed the tables from a stream of delivered files."""
         return [each_batch(deliveries, self._warehouse, self.NAME, self.apply)]
 
-    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Load the new, sound files of one micro-batch, and enter all its files in the ledger."""
-        warehouse = self._warehouse
+        warehouse, deliveries = self._warehouse, as_deliveries(arrivals)
         with warehouse.scratch() as keep:
-            arrived = keep(deliveries.withColumn("digest", F.sha2("content", 256)).drop("content"))
+            arrived = keep(deliveries.files.join(deliveries.digests(), "file_id", "left"))
             fresh = keep(self._first_deliveries(arrived, batch_id))
-            records = parse_records(deliveries.join(fresh, "file_id", "left_semi"))
-            records = keep(records, partition_by=["platform"])
-            verdicts = keep(file_verdicts(fresh, records))
+            records = keep(parse_records(deliveries.only(fresh)), partition_by=["platform"])
+            verdicts = keep(file_verdicts(arrived.join(fresh, "file_id", "left_semi"), records))
 
             sound = records_of_sound_files(records, verdicts)
             tables = {feed.raw_table: raw_rows(feed, sound) for feed in FEEDS}
@@ -113,12 +104,12 @@ class ReportFiles:
     def _first_deliveries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         identity = ["platform", "file_name", "digest"]
         first = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
-        firsts = arrived.where(is_known_platform()).groupBy(*identity).agg(first)
+        firsts = arrived.where(F.isnull("refusal")).groupBy(*identity).agg(first)
         is_original = (F.col(BATCH) < batch_id) & (F.col("status") != REPEATED)
         return firsts.join(self.ledger().where(is_original), identity, "left_anti")
 
 
 def _ledger_entries(arrived: DataFrame, verdicts: DataFrame) -> DataFrame:
-    not_attempted = F.when(is_known_platform(), REPEATED).otherwise(UNKNOWN_PLATFORM)
     entries = arrived.join(verdicts.drop("platform", "file_name"), "file_id", "left")
-    return entries.withColumn("status", F.coalesce("status", not_attempted))
+    status = F.coalesce("status", "refusal", F.lit(REPEATED))
+    return entries.withColumn("status", status).drop("refusal")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from admart.feeds import FEEDS, REVISION_COLUMNS, Feed
 from admart.operators.conform import ad_rows
-from admart.sources import deliveries
+from admart.sources.deliveries import has_deliveries_table, with_platforms
 from admart.sources.files import Files
 from admart.sources.tables import DELIVERIES_TABLE, DELIVERY_SCHEMA, table_path
 from admart.sources.warehouse import Warehouse
@@ -16,6 +16,8 @@ LIVE_LAYER, ARRIVALS_LAYER = "live", "arrivals"
 
 FILES_PER_BATCH = 10_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class StreamSources:
     """The tables of a source folder as streams: a file added to a table is new input."""
@@ -41,10 +43,11 @@ class StreamSources:
         return ad_rows(tables, extra=tuple(REVISION_COLUMNS))
 
     def deliveries(self) -> DataFrame:
-        """The delivered CSV reports, from their table or else from the platforms' folders."""
-        if deliveries.has_deliveries_table(self._spark, self._source_dir):
+        """The rows of the table of delivered reports or, without one, a listing of loose files."""
+        if has_deliveries_table(self._spark, self._source_dir):
             return self._table(DELIVERIES_TABLE, DELIVERY_SCHEMA)
-        return deliveries.loose_files(self._reader(), self._source_dir)
+        inbox, reader = str(self._source_dir), self._reader().option("recursiveFileLookup", True)
+        return with_platforms(reader.load(inbox, "binaryFile", _FILE_SCHEMA).drop("content"), inbox)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         path = table_path(self._source_dir, name)

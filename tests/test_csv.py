@@ -1,6 +1,7 @@
 """The CSV dialect, the loads and the export. All broken lines here are made up for the tests."""
 
 import csv
+import gzip
 import io
 from pathlib import Path
 
@@ -8,14 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from admart.feeds import GOOGLE
+from admart.feeds import GOOGLE, PLATFORMS
 from admart.plans import loads
 from admart.plans.marts import build_marts
 from admart.quality.jobs import header_drift_report, redelivery_changes
 from admart.runtime import small_frame
 from admart.sources.csv_dialect import parse_value, split_fields, split_values
 from admart.sources.csv_export import read_export, write_export
-from tests.awkward import NAMES
+from tests import awkward
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import delivery, header, line, report, values
 
 FIELDS = st.text(alphabet='a ,"\\é🎉\t#', max_size=6)
@@ -126,6 +128,60 @@ def test_loose_files_are_loaded_from_their_platform_folders(spark, tmp_path):
     assert values(loaded, "platform", "rows_loaded") == [("google", 1), ("unsorted", 0)]
 
 
+def test_every_file_of_an_inbox_is_loaded_or_reported(spark, tmp_path):
+    good, bad = report(line(ctr="NaN"), line(ctr="1.0E-4")).encode(), report(line(), "x").encode()
+    files = {
+        "google/a [1]{*}%20.csv": (good, "loaded", 2),
+        "google/b.CSV": (good, "loaded", 2),
+        "google/_c.csv": (good, "hidden", 0),
+        "google/d.csv.gz": (gzip.compress(good), "loaded", 2),
+        "google/e.csv": (b"", "loaded", 0),
+        "google/f é.CSV.GZ": (gzip.compress(good), "loaded", 2),
+        "google/g.csv.gz": (gzip.compress(bad), "aborted", 0),
+        "google/notes.txt": (good, "not_csv", 0),
+        "google_march.csv": (good, "loaded", 2),
+        "googled.csv": (good, "unknown_platform", 0),
+    }
+    (tmp_path / "google").mkdir()
+    for name, (content, *_) in files.items():
+        (tmp_path / name).write_bytes(content)
+    loaded = values(loads.load_inbox(spark, str(tmp_path)), "file_name", "status", "rows_loaded")
+    assert loaded == sorted((Path(name).name, *fate) for name, (_, *fate) in files.items())
+
+
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, warehouse, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "400k", "spark.sql.files.openCostInBytes": "1"})
+    lines = ["" if number % 100 == 0 else line(clicks=number) for number in range(2, 20_000)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "google.csv").write_text(report(*lines), newline="\r\n")
+    (inbox / "google_broken.csv").write_text(report(*lines[:17_000], "x", *lines, "y"))
+    assert spark.read.text(str(inbox / "google.csv")).rdd.getNumPartitions() > 2
+
+    loaded = loads.load_inbox(spark, str(inbox), warehouse.root)
+    assert values(loaded, "first_bad_line", "rows_loaded") == [(None, 19_799), (17_002, 0)]
+    assert warehouse.read("raw", GOOGLE.raw_table).where("line_no != clicks").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [loads.seed_raw_tables, loads.load_with_rejects, header_drift_report]
+)
+def test_loose_files_give_what_the_same_reports_give_in_a_table(spark, source, tmp_path, job):
+    files = [file for file in awkward.deliveries() if file["platform"] in PLATFORMS]
+    for file in files:
+        path = tmp_path / "inbox" / file["platform"] / f"{file['file_id']}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"].encode())
+    folders = str(tmp_path / "inbox"), source(deliveries=files)
+    assert_same_rows(*(job(spark, folder).drop("file_id") for folder in folders))
+
+
+def test_an_inbox_of_only_misfiled_reports_loads_nothing(spark, tmp_path):
+    (tmp_path / "gogle").mkdir()
+    (tmp_path / "gogle" / "google.csv").write_text(report(line()))
+    assert values(loads.load_inbox(spark, str(tmp_path)), "status") == ["unknown_platform"]
+
+
 def test_a_folder_without_reports_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loads.load_raw_tables(spark, str(tmp_path))
@@ -158,8 +214,31 @@ def test_each_redelivery_is_compared_with_the_one_before(spark, source):
     ]
 
 
+def test_a_cut_is_told_from_a_correction_and_from_a_new_header(spark, source):
+    whole = report("a", "b,0.75")
+    cases = [
+        (whole, whole[:-2], "cut_short"),
+        (whole, whole[:20], "cut_short"),
+        (whole, "", "cut_short"),
+        (whole[:-2], whole, "extended"),
+        (report("a", "b", "b"), report("a", "b"), "corrected"),
+        (report("a", "b", "c"), report("a", "c"), "corrected"),
+        (whole, whole.replace("impressions,clicks", "clicks,impressions"), "header_changed"),
+        (whole, "\ufeff" + whole.replace("date", "DATE").replace("\n", "\r\n"), "unchanged"),
+    ]
+    files = [
+        delivery(2 * number + turn, case[turn], name=str(number))
+        for number, case in enumerate(cases)
+        for turn in (0, 1)
+    ]
+    folder = source(deliveries=files)
+    changes = redelivery_changes(spark, folder)
+    assert [it for _, it in values(changes, "file_id", "change")] == [case[2] for case in cases]
+    assert_matches_sql(changes, redelivery_changes, folder)
+
+
 def test_exported_text_survives_in_spark_and_in_a_standard_reader(spark, tmp_path):
-    texts = [*NAMES, " ", "\r", "\n", '"', "\\", '\\"', "a\tb", "x" * 100_000]
+    texts = [*awkward.NAMES, " ", "\r", "\n", '"', "\\", '\\"', "a\tb", "x" * 100_000]
     rows = [(text, place, place / 3 * 1e9) for place, text in enumerate(texts)]
     table = small_frame(spark, rows, "name string, place int, amount double")
     path = str(tmp_path / "new" / "names.csv")
