@@ -10,36 +10,46 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.feeds import UNIFIED_COLUMNS, Feed
-from admart.operators.frames import money_as_double, union_all
+from admart.feeds import MONEY, UNIFIED_COLUMNS, Feed
+from admart.operators.frames import union_all
+from admart.sources.csv_dialect import DATE, FLOAT
 
 RawFeeds = Mapping[Feed, DataFrame]
 
 
-def with_declared_types(feed: Feed, raw: DataFrame) -> DataFrame:
+def with_declared_types(feed: Feed, raw: DataFrame, money: str = MONEY) -> DataFrame:
     """Convert columns that were stored as text, or as some inferred type, to the declared types.
 
-    A value that does not fit stops the job, whatever the session's ANSI setting. A fractional
-    count does not fit; it is never cut to a whole number.
+    Money gets the type `money`. A value that does not fit stops the job, whatever the session's
+    ANSI setting. A date must be a whole yyyy-MM-dd. A count of 5.0 fits, but 5.5 is never cut to 5.
     """
     stored = dict(raw.dtypes)
+    wanted = {name: money if kind == MONEY else kind for name, kind in feed.columns.items()}
     conversions = {
-        name: _convert(feed, name, declared)
-        for name, declared in feed.columns.items()
-        if stored.get(name) != declared
+        name: _convert(feed, name, stored.get(name, ""), kind)
+        for name, kind in wanted.items()
+        if stored.get(name) != kind
     }
     return raw.withColumns(conversions) if conversions else raw
 
 
-def _convert(feed: Feed, name: str, declared: str) -> Column:
+def _convert(feed: Feed, name: str, stored: str, wanted: str) -> Column:
+    if wanted == "double" and stored.startswith("decimal"):
+        return F.col(name).cast(wanted)
     text = F.col(name).cast("string")
-    complaint = F.concat(F.lit(f"{feed.raw_table}.{name} cannot be read as {declared}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(declared), F.raise_error(complaint)))
+    value = text.try_cast(wanted)
+    if wanted == "bigint":
+        number = text.try_cast("decimal(38,19)")
+        value = F.coalesce(value, F.when(number % 1 == 0, number.try_cast(wanted)))
+    elif wanted in ("date", "double"):
+        value = F.when(F.trim(text).rlike(DATE if wanted == "date" else FLOAT), value)
+    complaint = F.concat(F.lit(f"{feed.raw_table}.{name} cannot be read as {wanted}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
 
-def conform(feed: Feed, raw: DataFrame) -> DataFrame:
+def conform(feed: Feed, raw: DataFrame, money: str = MONEY) -> DataFrame:
     """Tag a feed with its platform and give its columns their unified names. None is dropped."""
-    renamed = with_declared_types(feed, raw).withColumnsRenamed(dict(feed.renames))
+    renamed = with_declared_types(feed, raw, money).withColumnsRenamed(dict(feed.renames))
     return renamed.select(F.lit(feed.platform).alias("platform"), "*")
 
 
@@ -50,10 +60,10 @@ def as_raw(feed: Feed, conformed: DataFrame, extra: Sequence[str] = ()) -> DataF
 
 
 def stage(feed: Feed, raw: DataFrame) -> DataFrame:
-    """A feed's staging relation: the unified columns that it reports, with money as doubles."""
-    conformed = conform(feed, raw)
+    """A feed's staging relation: the unified columns it reports, money as unrounded doubles."""
+    conformed = conform(feed, raw, money="double")
     reported = [name for name in UNIFIED_COLUMNS if name in conformed.columns]
-    return money_as_double(conformed.selectExpr(*reported))
+    return conformed.selectExpr(*reported)
 
 
 def unify(feeds: Iterable[DataFrame], extra: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Staging and the union of the feeds."""
 
 import dataclasses
+import math
 
 import pytest
 from pyspark.errors import PySparkException
@@ -34,7 +35,12 @@ def test_staging_job_reads_a_text_table_and_publishes_a_view(spark, awkward_dir,
 
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
-    "column, value", [("clicks", "many"), ("clicks", 2.7), ("date", "2023-02-29"), ("cost", "$1")]
+    "column, value",
+    [
+        *[("clicks", it) for it in ("many", 2.7, "5.5", 1e19)],
+        *[("date", it) for it in ("2023-02-29", "2024", "2024-03-04 rubbish")],
+        *[("cost", it) for it in ("$1", "1d")],
+    ],
 )
 def test_a_value_that_does_not_fit_stops_staging(spark, source, configure, ansi, column, value):
     configure({"spark.sql.ansi.enabled": ansi})
@@ -43,6 +49,23 @@ def test_a_value_that_does_not_fit_stops_staging(spark, source, configure, ansi,
         stage(GOOGLE, raw).collect()
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=repr)
+def test_staging_keeps_money_unrounded_and_takes_whole_doubles_as_counts(spark, source, feed):
+    raw = read_raw_feeds(spark, source([ad(feed.platform)]))[feed]
+
+    def staged(column, value):
+        return stage(feed, raw.withColumn(feed.raw_names[column], F.lit(value))).first()[column]
+
+    for given, amount in {"1.23456789": 1.23456789, 0.00004: 0.00004, "4e-5": 0.00004}.items():
+        assert staged("spend", given) == amount
+    assert math.isnan(staged("spend", "NaN"))
+    for given, count in {5.0: 5, "5.0": 5, 1e7: 10**7, str(2**63 - 1): 2**63 - 1}.items():
+        assert staged("clicks", given) == count
+    for text in ("2024", "2024-03-04 rubbish"):
+        with pytest.raises(PySparkException, match="cannot be read as date"):
+            staged("ad_date", text)
+
+
 def test_unreported_measures_are_null(spark, source):
     given = [ad("google", conversion_value=5), ad("tiktok", likes=0), ad("facebook", reach=7)]
     rows = ad_rows(read_raw_feeds(spark, source(given)))
