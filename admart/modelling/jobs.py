@@ -19,7 +19,7 @@ from admart.modelling import (
     smoothing,
 )
 from admart.modelling.evaluation import MODELS_LAYER, absolute_errors, accuracies, report
-from admart.sources.tables import read_ad_rows
+from admart.sources.tables import read_ad_rows, read_market_tables
 from admart.sources.warehouse import Warehouse
 
 
@@ -100,9 +100,15 @@ def infer_campaign_objective(
 def media_mix_model(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the conversions that each platform and objective really adds, and at what cost."""
+    """Estimate the conversions that each platform and objective really adds, and at what cost.
+
+    The evidence comes from `ad_group_markets` and `market_conversions`. Without those tables, the
+    account counts as one market with the conversions that the platforms report.
+    """
     warehouse, name = Warehouse(spark, warehouse_dir), "media_mix"
-    model = media_mix.fit_media_mix(read_ad_rows(spark, source_dir))
+    rows = read_ad_rows(spark, source_dir)
+    markets = read_market_tables(spark, source_dir) or media_mix.as_one_market(rows)
+    model = media_mix.fit_media_mix(rows, *markets)
     score = absolute_errors(model.backtest, "conversions", "modelled", "season_only")
     report(warehouse, name, score)
     return warehouse.replace(MODELS_LAYER, name, model.effects.coalesce(1))

@@ -1,182 +1,271 @@
 """A media mix model: what each channel, a platform and objective, adds to all conversions.
 
-Platforms credit themselves with conversions that would have come anyway. This model treats their
-credit only as a prior, and explains the daily total as
-
-    baseline(weekday, season) + the sum over channels of ceiling * stock / (stock + half saturation)
-
-where a channel's stock is its spend, of which a share is carried over from each day to the next
-(Jin et al., "Bayesian methods for media mix modeling with carryover and shape effects", 2017).
-Spark reduces the feeds to one row per channel and day; the calendar bounds what is then fitted.
-The estimates are observational: spend that follows demand gets some of demand's credit.
+Platforms credit themselves with conversions that would have come anyway, and spend follows demand.
+This model therefore explains the advertiser's own count of conversions in each market and day, as a
+baseline that is never negative plus each channel's response with carry-over and saturation (Sun et
+al., "Geo-level Bayesian hierarchical media mix modeling", 2017). Every market has its own level and
+every day its own demand, so a channel is credited only for how a market departs from the others
+when its spend does. `admart.modelling.market_response` has the formula.
+
+One model is fitted to all markets and days at every size. Each step of the fit is a pass over the
+markets in Spark, and only sums whose size the calendar bounds come back.
 """
 
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from admart.functions.arithmetic import or_zero, safe_divide, sum_where
+from admart.functions.columns import filled
+from admart.modelling.market_response import Layout, carry_over, predicted, summed
+from admart.operators.joins import lookup
 from admart.operators.star import StarSchema
-from admart.runtime import small_frame
-
-CHANNEL = ["platform", "campaign_objective"]
-
-# The candidate shapes of a response. The first is the plain one: immediate and all but linear.
-CARRY_OVERS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.75)
-HALF_SATURATIONS_IN_MEAN_DAYS = (64.0, 16.0, 8.0, 4.0, 2.0, 1.0, 0.5)
-SHAPES = np.array(list(product(CARRY_OVERS, HALF_SATURATIONS_IN_MEAN_DAYS)))
+from admart.runtime import materialize, small_frame
 
-# The prior's standard deviation, as a share of what a channel is credited with or, if that is
-# more, of what its spend would bring at the average cost per conversion.
-PRIOR_SPREAD = 0.3
+CHANNEL = ("platform", "campaign_objective")
+HELD_OUT_ONE_MARKET_IN = 4
 
-YEARLY_HARMONICS = 2
-DAYS_PER_YEAR = 365.25
-SWEEPS = 100
+# Prior standard deviations of log demand: between weekdays, in trend and seasons, and day to day.
+WEEKDAY_SPREAD, SEASON_SPREAD, DAY_SPREAD = 0.3, 0.3, 0.01
+SEASON_DAYS = 120
+# Those of a log ceiling, a log half saturation and a logit carry-over, and of a power of size.
+SHAPE_SPREADS, POWER_SPREAD = (2.0, 1.0, 1.5), 0.5
+# The share of a day's conversions that all channels could reach, before any data is seen.
+PRIOR_CEILING_SHARE = 0.5
+LEAST_NOISE = 0.01
 
-# What was carried into the first day is unknown, so a long series is fitted without its start.
-WARM_UP_DAYS = 7
+MAX_STEPS = 60
+# A step that would raise the log posterior by less than this is not worth a pass over the data.
+LEAST_GAIN = 0.1
+NINETY_PERCENT = 1.645
 
 EFFECT_SCHEMA = """
-    platform string, campaign_objective string, spend double, reported_conversions bigint,
-    incremental_conversions double, incremental_cpa double, marginal_cpa double,
-    carry_over double, half_saturation_spend double
+    platform string, campaign_objective string, spend double, reported_conversions double,
+    incremental_conversions double, incremental_low double, incremental_high double,
+    incremental_cpa double, marginal_cpa double, carry_over double, half_saturation_spend double,
+    baseline_conversions double, incremental_share double
+"""
+BACKTEST_SCHEMA = """
+    market_id bigint, ad_date date, conversions double, modelled double, season_only double
 """
-BACKTEST_SCHEMA = "ad_date date, conversions double, modelled double, season_only double"
 
 
 @dataclass(frozen=True)
 class MediaMix:
-    """Each channel's estimated effect, and predictions for days left out of a trial fit."""
+    """Each channel's estimated effect, and predictions for counts left out of a trial fit.
+
+    An effect comes with a 90% interval, which is wide where the data cannot tell. Its share is of
+    all modelled conversions; `baseline_conversions`, the same in every row, is the rest of those.
+    The half saturation is a day's spend in a market of average size.
+    """
 
     effects: DataFrame
     backtest: DataFrame
 
 
-def fit_media_mix(rows: DataFrame, held_out_days: int = 28) -> MediaMix:
-    """Fit the model to all reported days, and test it on the latest ones."""
+def fit_media_mix(
+    rows: DataFrame, ad_group_markets: DataFrame, tallies: DataFrame, held_out_days: int = 28
+) -> MediaMix:
+    """Fit the model to report rows and to `tallies` of conversions by `market_id` and `date`.
+
+    An ad group with several markets spends evenly in them. One without a market, or a market
+    without tallies, takes no part. The trial fit lacks the latest days of every fourth market.
+    """
     spark = rows.sparkSession
-    daily = StarSchema.of(rows).dated().roll_up([*CHANNEL, "ad_date"], ["spend", "conversions"])
-    table = daily.fillna(0).toArrow().to_pandas(date_as_object=True)
-    effects, backtest = [], []
-    if len(table):
-        series = _DailySeries(table)
-        effects, backtest = series.effects(), series.backtest(held_out_days)
-    return MediaMix(
-        small_frame(spark, effects, EFFECT_SCHEMA), small_frame(spark, backtest, BACKTEST_SCHEMA)
+    counts = materialize(_market_counts(tallies, held_out_days))
+    counted = counts.select("market_id").distinct()
+    spend = materialize(_market_spend(rows, ad_group_markets).join(counted, "market_id"))
+    totals = [F.sum(name).alias(name) for name in ("spend", "conversions")]
+    channels = sorted(spend.groupBy(*CHANNEL).agg(*totals, F.avg("spend").alias("usual")).collect())
+    if not channels:
+        return MediaMix(*(small_frame(spark, [], it) for it in (EFFECT_SCHEMA, BACKTEST_SCHEMA)))
+
+    calendar = counts.select("day").union(spend.select("day")).distinct()
+    days = sorted(row.day for row in calendar.collect())
+    usual_conversions = max(counts.agg(F.avg("conversions")).first()[0], 1)
+    layout = Layout(np.array(days), len(channels), usual_conversions)
+    markets = materialize(_one_row_per_market(counts, spend, channels))
+    posterior = _Posterior(markets, layout, *_prior(layout, channels))
+
+    trial = posterior.climb(posterior.prior_mean, trial=True)
+    final = posterior.climb(trial.parameters, trial=False)
+    modelled = markets.mapInArrow(
+        partial(predicted, layout, trial.parameters),
+        "market_id bigint, day bigint, modelled double",
     )
+    effects = small_frame(spark, _effects(final, layout, channels), EFFECT_SCHEMA)
+    return MediaMix(effects, _beside_season_only(counts, modelled))
+
 
+def as_one_market(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stand-ins for missing market tables: one market, with the conversions the platforms report.
 
-class _DailySeries:
-    """Spend and conversions by day and channel, with every candidate response to that spend."""
-
-    def __init__(self, table: pd.DataFrame):
-        wide = table.pivot(index="ad_date", columns=CHANNEL).sort_index().sort_index(axis=1)
-        self._spend, self._credited = wide["spend"].fillna(0), wide["conversions"].fillna(0)
-        self._total = self._credited.sum(axis=1).to_numpy(float)
-        self._days = np.array([day.toordinal() for day in wide.index])
-        self._paid = self._spend.to_numpy(float).clip(min=0)
-        self._half_saturations = np.outer(self._paid.mean(axis=0), SHAPES[:, 1])
-        self._responses = _responses(self._days, self._paid, self._half_saturations)
-        self._season = _season(self._days)
-
-    def effects(self) -> list[tuple]:
-        shapes, ceilings = self._fit(len(self._days))
-        effects = []
-        for index, (channel, shape) in enumerate(zip(self._spend.columns, shapes, strict=True)):
-            reached, paid = self._responses[:, index, shape], self._spend[channel].sum()
-            added = ceilings[index] * reached.sum()
-            # The derivative of the channel's conversions by a factor on all of its spend.
-            marginal = ceilings[index] * (reached * (1 - reached)).sum()
-            curve = SHAPES[shape, 0], self._half_saturations[index, shape]
-            details = (paid / added, paid / marginal, *curve) if added > 0 else (None,) * 4
-            effects.append((*channel, paid, int(self._credited[channel].sum()), added, *details))
-        return effects
-
-    def backtest(self, held_out_days: int) -> list[tuple]:
-        known = self._days <= self._days[-1] - held_out_days
-        if not known.any():
-            return []
-        added = _added(self._responses, *self._fit(known.sum()))
-        extend = self._season @ np.linalg.pinv(self._season[known])
-        modelled = added + extend @ (self._total - added)[known]
-        columns = self._spend.index, self._total, modelled, extend @ self._total[known]
-        return list(zip(*(column[~known] for column in columns), strict=True))
-
-    def _fit(self, day_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fit the first days. The channels cannot add more conversions than there were."""
-        days = slice(WARM_UP_DAYS if day_count > 4 * WARM_UP_DAYS else 0, day_count)
-        responses, season, total = self._responses[days], self._season[days], self._total[days]
-        paid, credited = self._paid[days].sum(axis=0), self._credited.to_numpy()[days].sum(axis=0)
-        at_average_cost = total.sum() * paid / (paid.sum() or 1)
-        prior = credited, PRIOR_SPREAD * np.maximum(credited, at_average_cost).clip(min=1)
-        shapes, ceilings = _backfit(responses, season, total, *prior)
-        if _added(responses, shapes, ceilings).sum() > total.sum():
-            shapes, ceilings = _backfit(responses, season - season.mean(axis=0), total, *prior)
-        claimed = _added(self._responses[:day_count], shapes, ceilings).sum()
-        available = max(self._total[:day_count].sum(), 0)
-        return shapes, ceilings * (available / claimed if claimed > available else 1)
-
-
-def _responses(days: np.ndarray, spend: np.ndarray, half_saturations: np.ndarray) -> np.ndarray:
-    """The share of its ceiling that each channel reaches, by day, channel and candidate shape."""
-    carry_over = SHAPES[:, 0]
-    stocks = np.zeros((len(days), *half_saturations.shape))
-    stock = spend[:WARM_UP_DAYS].mean(axis=0)[:, None]
-    for index, elapsed in enumerate(np.diff(days, prepend=days[0] - 1)):
-        stock = stock * carry_over**elapsed + spend[index][:, None] * (1 - carry_over)
-        stocks[index] = stock
-    return np.divide(stocks, stocks + half_saturations, out=stocks, where=stocks > 0)
-
-
-def _season(days: np.ndarray) -> np.ndarray:
-    """The baseline's columns: one per weekday, and yearly waves if the days span half a year."""
-    harmonics = YEARLY_HARMONICS if days[-1] - days[0] >= DAYS_PER_YEAR / 2 else 0
-    angles = np.outer(2 * np.pi * days / DAYS_PER_YEAR, np.arange(1, harmonics + 1))
-    return np.column_stack([np.eye(7)[days % 7], np.sin(angles), np.cos(angles)])
-
-
-def _backfit(
-    responses: np.ndarray,
-    season: np.ndarray,
-    total: np.ndarray,
-    prior_means: np.ndarray,
-    prior_spreads: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each channel's most probable shape and non-negative ceiling.
-
-    What the season explains is removed from both sides. Each channel in turn then takes the curve
-    that best explains what the others leave over. Carry-over and saturation must each earn their
-    place by the Bayesian information criterion, or a flat curve could pass off baseline as effect.
+    A single market says little about what its ads add, and the intervals show that.
     """
-    inverse = np.linalg.pinv(season, rcond=1e-10)
-    candidates = responses - np.tensordot(season, np.tensordot(inverse, responses, 1), 1)
-    residual = total - season @ (inverse @ total)
-    norms, volumes = (candidates**2).sum(axis=0), responses.sum(axis=0)
-    complexity = np.log(len(total)) * (SHAPES != SHAPES[0]).sum(axis=1)
-
-    shapes, ceilings = np.zeros(len(norms), int), np.zeros(len(norms))
-    for _, channel in product(range(SWEEPS), range(len(norms))):
-        noise = _noise_variance(residual)
-        residual = residual + ceilings[channel] * candidates[:, channel, shapes[channel]]
-        pull = noise / prior_spreads[channel] ** 2 * volumes[channel]
-        evidence = (residual @ candidates[:, channel] + pull * prior_means[channel]).clip(min=0)
-        best = evidence / (norms[channel] + pull * volumes[channel] + 1e-12)
-        shapes[channel] = np.argmax(best * evidence - noise * complexity)
-        ceilings[channel] = best[shapes[channel]]
-        residual = residual - ceilings[channel] * candidates[:, channel, shapes[channel]]
-    return shapes, ceilings
-
-
-def _noise_variance(residual: np.ndarray) -> float:
-    """The variance of the errors, raised to allow for neighbouring days erring together."""
-    squares = residual @ residual + 1
-    persistence = np.clip(residual[1:] @ residual[:-1] / squares, 0, 0.9)
-    return squares / len(residual) * (1 + persistence) / (1 - persistence)
-
-
-def _added(responses: np.ndarray, shapes: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    """The conversions that all channels together add on each day."""
-    return responses[:, np.arange(len(shapes)), shapes] @ ceilings
+    market = F.lit(0).cast("bigint").alias("market_id")
+    tallies = rows.groupBy(market, F.col("ad_date").alias("date"))
+    return (
+        rows.select("platform", "ad_group_id", market).distinct(),
+        tallies.agg(F.sum("conversions").alias("conversions")),
+    )
+
+
+def _market_counts(tallies: DataFrame, held_out_days: int) -> DataFrame:
+    usable = tallies.where(filled("market_id", "date", "conversions"))
+    last_day = usable.agg(F.max(F.unix_date("date"))).scalar()
+    is_tested = F.xxhash64("market_id") % HELD_OUT_ONE_MARKET_IN == 0
+    return (
+        usable.distinct()
+        .groupBy("market_id", F.unix_date("date").alias("day"))
+        .agg(F.sum("conversions").cast("double").alias("conversions"))
+        .withColumn("held_out", is_tested & (F.col("day") > last_day - held_out_days))
+    )
+
+
+def _market_spend(rows: DataFrame, ad_group_markets: DataFrame) -> DataFrame:
+    ad_group, measures = ["platform", "ad_group_id"], ["spend", "conversions"]
+    aims = ad_group_markets.select(*ad_group, "market_id").distinct()
+    aims = lookup(aims, aims.groupBy(*ad_group).agg(F.count("*").alias("markets")), ad_group)
+    daily = StarSchema.of(rows).dated().roll_up([*CHANNEL, "ad_group_id", "ad_date"], measures)
+    return (
+        lookup(daily, aims, ad_group, "inner")
+        .groupBy("market_id", *CHANNEL, F.unix_date("ad_date").alias("day"))
+        .agg(*[or_zero(F.sum(safe_divide(name, "markets"))).alias(name) for name in measures])
+    )
+
+
+def _one_row_per_market(counts: DataFrame, spend: DataFrame, channels: list[Row]) -> DataFrame:
+    """Each market's `counts` and `spend` as lists, which the calendar and the channels bound."""
+    names = F.lit(["/".join(channel[:2]) for channel in channels])
+    channel = (F.array_position(names, F.concat_ws("/", *CHANNEL)) - 1).alias("channel")
+    counted = counts.select("market_id", F.struct("day", "conversions", "held_out").alias("counts"))
+    spent = spend.select("market_id", F.struct("day", channel, "spend").alias("spend"))
+    return (
+        counted.unionByName(spent, allowMissingColumns=True)
+        .groupBy("market_id")
+        .agg(*[F.collect_list(name).alias(name) for name in ("counts", "spend")])
+    )
+
+
+def _prior(layout: Layout, channels: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the precision of the parameters before any data is seen."""
+    apart = np.abs(layout.days[:, None] - layout.days)
+    demand_covariance = (
+        WEEKDAY_SPREAD**2 * (apart % 7 == 0)
+        + SEASON_SPREAD**2 * np.exp(-apart / SEASON_DAYS)
+        + DAY_SPREAD**2 * (apart == 0)
+    )
+    spreads = np.append(np.repeat(SHAPE_SPREADS, len(channels)), [POWER_SPREAD] * 2)
+    precision = np.diag(np.append(np.zeros(len(apart)), spreads**-2))
+    precision[: len(apart), : len(apart)] = np.linalg.inv(demand_covariance)
+
+    mean = np.zeros(len(precision))
+    _, log_ceiling, log_half, _, powers = layout.split(mean)
+    log_ceiling += np.log(PRIOR_CEILING_SHARE * layout.usual_conversions / len(channels))
+    log_half += np.log([max(channel.usual, 1) for channel in channels])
+    powers += 0.5
+    return mean, precision
+
+
+@dataclass(frozen=True)
+class _Point:
+    """The negative log posterior at some parameters, with its quadratic approximation."""
+
+    parameters: np.ndarray
+    cost: float
+    descent: np.ndarray
+    curvature: np.ndarray
+    sums: dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Posterior:
+    markets: DataFrame
+    layout: Layout
+    prior_mean: np.ndarray
+    prior_precision: np.ndarray
+
+    def climb(self, start: np.ndarray, trial: bool) -> _Point:
+        """Find the most probable parameters by Levenberg-Marquardt steps."""
+        best, damping = self._at(start, trial), 1.0
+        for _ in range(MAX_STEPS):
+            step = np.linalg.solve(best.curvature + damping * np.eye(len(start)), best.descent)
+            if step @ best.descent / 2 < LEAST_GAIN:
+                break
+            # The approximation does not hold across a factor of e, so such a step is not tried.
+            tried = self._at(best.parameters + step, trial) if np.abs(step).max() <= 1 else best
+            best, damping = (tried, damping / 8) if tried.cost < best.cost else (best, damping * 4)
+        return best
+
+    def _at(self, parameters: np.ndarray, trial: bool) -> _Point:
+        shares = self.markets.mapInArrow(
+            partial(summed, self.layout, parameters, trial),
+            "name string, row bigint, values array<double>",
+        )
+        sums = _added_up(shares)
+        count, squares, _ = sums["errors"][0]
+        noise = squares / max(count, 1) + LEAST_NOISE**2
+        offset = parameters - self.prior_mean
+        pull = self.prior_precision @ offset
+        cost = (count * np.log(noise) + offset @ pull) / 2
+        curvature = sums["curvature"] / noise + self.prior_precision
+        return _Point(parameters, cost, sums["gradient"][0] / noise - pull, curvature, sums)
+
+
+def _added_up(shares: DataFrame) -> dict[str, np.ndarray]:
+    """Add the tasks' matrices row by row."""
+
+    def add(total: Column, row: Column) -> Column:
+        return F.zip_with(total, row, lambda one, other: or_zero(one) + other)
+
+    total = F.aggregate(F.collect_list("values"), F.array().cast("array<double>"), add)
+    rows = shares.groupBy("name", "row").agg(total.alias("values"))
+    matrices = groupby(sorted(rows.collect()), itemgetter("name"))
+    return {name: np.array([row["values"] for row in matrix]) for name, matrix in matrices}
+
+
+def _effects(fit: _Point, layout: Layout, channels: list[Row]) -> list[tuple]:
+    by_shape, baseline = fit.sums["by_shape"], fit.sums["baseline"].item()
+    added, marginal = by_shape[0], -by_shape[1]
+    slopes = np.hstack([np.diag(each) for each in by_shape])
+    shapes = slice(len(layout.days), len(layout.days) + slopes.shape[1])
+    variances = np.diag(slopes @ np.linalg.inv(fit.curvature)[shapes, shapes] @ slopes.T)
+    # Days that err together hold less evidence than their number suggests.
+    _, squares, lagged = fit.sums["errors"][0]
+    persistence = np.clip(lagged / (squares or 1), 0, 0.95)
+    margins = NINETY_PERCENT * np.sqrt(variances * (1 + persistence) / (1 - persistence))
+
+    _, _, log_half, logit_carry, _ = layout.split(fit.parameters)
+    effects = []
+    for at, channel in enumerate(channels):
+        interval = max(added[at] - margins[at], 0.0), added[at] + margins[at]
+        costs = [channel.spend / gain if gain else None for gain in (added[at], marginal[at])]
+        curve = carry_over(logit_carry[at]), np.exp(log_half[at])
+        share = added[at] / (baseline + added.sum() or 1)
+        effects.append((*channel[:4], added[at], *interval, *costs, *curve, baseline, share))
+    return effects
+
+
+def _beside_season_only(counts: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Add what a rule without advertising predicts: a market's usual day times the day's index."""
+    seen = ~F.col("held_out")
+    usual = counts.where(seen).groupBy("market_id").agg(F.avg("conversions").alias("usual"))
+    sized = counts.join(usual, "market_id")
+    index = safe_divide(sum_where(seen, "conversions"), sum_where(seen, "usual"))
+    indexes = sized.groupBy("day").agg(F.coalesce(index, F.lit(1.0)).alias("index"))
+    return (
+        sized.join(modelled, ["market_id", "day"])
+        .join(F.broadcast(indexes), "day")
+        .select(
+            "market_id",
+            F.date_from_unix_date("day").alias("ad_date"),
+            "conversions",
+            "modelled",
+            (F.col("usual") * F.col("index")).alias("season_only"),
+        )
+    )

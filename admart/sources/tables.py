@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from admart.feeds import FEEDS, REVISION_COLUMNS, Feed
 from admart.operators.conform import ad_rows
+from admart.operators.frames import union_all
+from admart.sources.files import Files
 
 DELIVERIES_TABLE = "ad_report_files"
 DELIVERY_SCHEMA = (
     "file_id bigint, platform string, file_name string, delivered_at timestamp_ntz, content string"
 )
+LISTED_FILE_SCHEMA = "table string, path string, length bigint, modificationTime timestamp"
+MARKET_SCHEMAS = {
+    "ad_group_markets": "market_id bigint, platform string, ad_group_id string",
+    "market_conversions": "tally_id bigint, market_id bigint, date date, conversions bigint",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,13 +61,28 @@ def read_restated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return ad_rows(restated, extra=tuple(REVISION_COLUMNS))
 
 
-def raw_feeds_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """A value that changes whenever a file of the raw feeds is added, removed or rewritten.
+def read_market_tables(spark: SparkSession, source_dir: str) -> list[DataFrame] | None:
+    """Each ad group's market, and all conversions by market and day; None if neither is there."""
+    schemas = {table_path(source_dir, name): schema for name, schema in MARKET_SCHEMAS.items()}
+    if not any(map(Files(spark).exists, schemas)):
+        return None
+    return [spark.read.schema(schema).parquet(path) for path, schema in schemas.items()]
+
+
+def list_files(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> DataFrame:
+    """The files that some tables have right now, with their sizes and times. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return union_all(
+        reader.load(table_path(source_dir, table)).select(
+            F.lit(table).alias("table"), "path", "length", "modificationTime"
+        )
+        for table in tables
+    )
+
 
-    It is made of the files' paths, sizes and modification times. No file is opened.
-    """
-    paths = [table_path(source_dir, feed.raw_table) for feed in FEEDS]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+def raw_feeds_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """A value that changes whenever a file of the raw feeds is added, removed or rewritten."""
+    listing = list_files(spark, source_dir, [feed.raw_table for feed in FEEDS])
     file_count, digest = listing.agg(
         F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     ).first()

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from admart.modelling import budgets, jobs, profiles, significance, smoothing
-from admart.modelling.media_mix import fit_media_mix
-from admart.sources.tables import read_ad_rows
+from admart.modelling.media_mix import as_one_market, fit_media_mix
+from admart.runtime import small_frame
+from admart.sources.tables import MARKET_SCHEMAS, read_ad_rows
 from tests.compare import run_sql
 from tests.data import ad, day, frame, values
 
@@ -49,6 +50,18 @@ def test_intervals_agree_with_drawing_ad_groups_with_replacement(spark, folder):
     assert values(significance.cpa_intervals(read_ad_rows(spark, folder).repartition(5))) == found
 
 
+def test_intervals_hold_when_ad_groups_outnumber_the_blocks(spark):
+    chance, count = np.random.default_rng(1), 3 * significance.BOOTSTRAP_BLOCKS
+    paid, won = chance.lognormal(4, 1, count).round(), chance.poisson(3, count)
+    rows = [ad(group=str(at), spend=paid[at], conversions=won[at]) for at in range(count)]
+    found = significance.cpa_intervals(frame(spark, rows)).first()
+    draws = (chance.integers(count, size=count) for _ in range(2000))
+    resampled = np.array([paid[draw].sum() / won[draw].sum() for draw in draws])
+    assert found.ad_group_count == count
+    assert 0.02 < (resampled < found.cpa_low).mean() < 0.08
+    assert 0.92 < (resampled < found.cpa_high).mean() < 0.98
+
+
 def log_likelihood(trials, alpha: float, beta: float) -> float:
     def log_beta(one, other):
         return math.lgamma(one) + math.lgamma(other) - math.lgamma(one + other)
@@ -192,36 +205,57 @@ def test_equal_points_share_a_segment_even_if_there_are_few(spark, distinct):
     assert {segment for _, segment in pairs} == set(range(min(distinct, 6)))
 
 
-def test_the_media_mix_recovers_planted_effects(spark):
-    """Tiktok causes conversions with a lag, google takes the credit, facebook does nothing."""
-    chance, rows, stock, caused = random.Random(2), [], 1000.0, 0.0
-    for offset in range(300):
-        spend = {name: chance.randrange(100, 1900) for name in ("tiktok", "google", "facebook")}
-        stock = 0.45 * stock + 0.55 * spend["tiktok"]
-        effect = 6000 * stock / (stock + 2000)
-        caused += effect
-        season = 3000 + 400 * (offset % 7 > 4) + 500 * math.sin(2 * math.pi * offset / 365.25)
-        credited = {"google": int(season + effect + chance.gauss(0, 10))}
-        rows += [
-            ad(name, day(offset), spend=amount, conversions=credited.get(name, 0))
-            for name, amount in spend.items()
-        ]
-
-    model = fit_media_mix(frame(spark, rows))
-    effects = {row.platform: row for row in model.effects.collect()}
-    assert effects["tiktok"].carry_over == 0.45
-    assert effects["tiktok"].incremental_conversions == pytest.approx(caused, rel=0.1)
-    assert effects["tiktok"].marginal_cpa > effects["tiktok"].incremental_cpa
-    assert effects["google"].incremental_conversions < caused / 50
-    assert effects["facebook"].incremental_conversions < caused / 50
+def planted_markets(spark, market_count: int):
+    """Tiktok causes conversions with a lag. Google causes none, but takes the credit.
+
+    Three quarters of all conversions come anyway, and spend follows that demand and its peak.
+    """
+    chance, rows, aims, tallies, caused = random.Random(2), [], [], [], 0.0
+    for market in range(market_count):
+        size = chance.uniform(0.5, 3)
+        stock = 100 * size
+        aims += [(market, name, str(market)) for name in ("tiktok", "google")]
+        for offset in range(120):
+            peak = 0.8 * math.exp(-((offset - 70) ** 2) / 30)
+            demand = size * (1 + 0.2 * (offset % 7 > 4) + peak)
+            spend = {name: round(demand * chance.uniform(20, 180)) for name in ("tiktok", "google")}
+            stock = 0.6 * stock + 0.4 * spend["tiktok"]
+            effect = 200 * size * stock / (stock + 100 * size)
+            caused += effect
+            counted = round((300 * demand + effect) * chance.gauss(1, 0.01))
+            tallies.append((len(tallies), market, day(offset), counted))
+            credit = {"google": counted, "tiktok": 0}
+            rows += [
+                ad(name, day(offset), group=str(market), spend=amount, conversions=credit[name])
+                for name, amount in spend.items()
+            ]
+    total = sum(tally[3] for tally in tallies)
+    delivered = [*tallies, *tallies[:50], (-1, None, None, None)]
+    tables = zip((aims * 2, delivered), MARKET_SCHEMAS.values())
+    return [frame(spark, rows), *(small_frame(spark, *table) for table in tables)], caused, total
+
+
+def test_the_media_mix_tells_planted_effects_from_a_large_baseline(spark):
+    tables, caused, total = planted_markets(spark, 24)
+    model = fit_media_mix(*tables)
+    google, tiktok = model.effects.orderBy("platform").collect()
+    assert tiktok.incremental_share == pytest.approx(caused / total, abs=0.02)
+    assert tiktok.baseline_conversions == pytest.approx(total - caused, rel=0.03)
+    assert tiktok.carry_over == pytest.approx(0.6, abs=0.03)
+    assert tiktok.marginal_cpa > tiktok.incremental_cpa
+    assert google.reported_conversions == total and google.incremental_high < total / 50
     tested = model.backtest.toPandas()
     errors = tested[["modelled", "season_only"]].sub(tested.conversions, axis=0).abs().mean()
-    assert len(tested) == 28 and errors.modelled < errors.season_only / 5
+    assert tested.ad_date.nunique() == 28 and errors.modelled < errors.season_only / 2
+
+    pooled = fit_media_mix(tables[0], *as_one_market(tables[0])).effects.orderBy("platform").tail(1)
+    narrow, wide = (it.incremental_high - it.incremental_low for it in (tiktok, *pooled))
+    assert wide > 5 * narrow
 
 
-def test_the_channels_do_not_add_more_conversions_than_there_were(spark, medium_dir, warehouse):
+def test_ads_add_about_a_third_of_the_sample_conversions(spark, medium_dir, warehouse):
     effects = jobs.media_mix_model(spark, medium_dir, warehouse.root).toPandas()
-    assert (effects.incremental_conversions >= 0).all()
-    assert effects.incremental_conversions.sum() <= effects.reported_conversions.sum() + 1e-6
+    assert effects.eval("0 <= incremental_low <= incremental_conversions <= incremental_high").all()
+    assert effects.incremental_share.sum() == pytest.approx(1 / 3, abs=0.07)
     score = warehouse.read("models", "media_mix_score").first()
     assert score.model < score.baseline
