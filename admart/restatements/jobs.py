@@ -1,8 +1,5 @@
 """Jobs that combine the raw and the restated feeds of `source_dir`."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +9,11 @@ from admart.functions.metrics import CORE_MEASURES
 from admart.restatements import history, refresh
 from admart.restatements.merge import RESTATED_LAYER, RestatedFact
 from admart.restatements.revisions import has_grain
-from admart.sources.tables import raw_feeds_fingerprint, read_ad_rows, read_restated_rows
+from admart.sources.intake import Intake
+from admart.sources.tables import read_ad_rows, read_restated_rows
 from admart.sources.warehouse import Warehouse
 
 
-def _store_once(warehouse: Warehouse, name: str, origin: dict, store: Callable[[], None]) -> None:
-    """Do a full load, unless the last one that finished had the same origin."""
-    if warehouse.read_note(name) != origin:
-        warehouse.write_note(name, {})
-        store()
-        warehouse.write_note(name, origin)
-
-
 def upsert_restatements(
     spark: SparkSession,
     source_dir: str,
@@ -33,20 +23,28 @@ def upsert_restatements(
 ) -> DataFrame:
     """Merge the revisions into the stored fact, so that each ad-group day's latest version wins.
 
-    The fact is first stored from the raw feeds, unless the warehouse holds it for these very files.
-    The revisions follow in batches, one per year, quarter, month, week or day of receipt; fewer
-    batches rewrite less. Those that lack part of their grain go to `restated/unusable_revisions`.
+    The first run stores the fact from the raw feeds. Later runs take in only the files that have
+    arrived since, and rewrite only the periods that those touch. Revisions are merged in batches,
+    one per year, quarter, month, week or day of receipt; fewer batches rewrite less. Those that
+    lack part of their grain go to `restated/unusable_revisions`.
     """
-    origin = {"input": raw_feeds_fingerprint(spark, source_dir), "partition_by": partition_by}
-    rows, restated = read_ad_rows(spark, source_dir), read_restated_rows(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
+    intake = Intake(warehouse, "restated_fact", source_dir, layout=partition_by)
+    rows, restated = read_ad_rows(spark, source_dir), read_restated_rows(spark, source_dir)
     fact = RestatedFact(warehouse, partition_by)
-    _store_once(warehouse, "restated_fact_origin", origin, partial(fact.load, rows))
+    if intake.needs_full_load:
+        intake.start_over()
+        fact.load(rows)
+        unmerged = restated
+    else:
+        fact.reload(intake.new_rows(), rows, restated)
+        unmerged = intake.new_revisions()
 
     warehouse.write(RESTATED_LAYER, "unusable_revisions", restated.where(~has_grain()))
     batch = period_start(F.col("received_at").cast("date"), batch_by)
-    for (first_day,) in sorted(restated.select(batch).distinct().collect()):
-        fact.merge(restated.where(batch == first_day))
+    for (first_day,) in sorted(unmerged.select(batch).distinct().collect()):
+        fact.merge(unmerged.where(batch == first_day))
+    intake.commit()
 
     shown = (*GRAIN, "merge_action", "revision_id", *CORE_MEASURES, "conversion_value", "cpa")
     return fact.read().select(*shown)
@@ -60,20 +58,28 @@ def refresh_platform_days(
 ) -> DataFrame:
     """Update the stored platform-day rollup with the revisions received since a given time.
 
-    The rollup is first stored as it stood before then, unless the warehouse holds it for these
-    raw files. Only the days that new revisions touch are rewritten; they are marked `refreshed`.
+    The first run stores the rollup as it stood before then, and rewrites the days that later
+    revisions touch. Later runs rewrite the days of whichever raw or restated files have arrived
+    since, whenever their rows were received. `refreshed` marks the days of the new revisions.
     """
-    origin = {"input": raw_feeds_fingerprint(spark, source_dir)}
-    rows, restated = read_ad_rows(spark, source_dir), read_restated_rows(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
+    intake = Intake(warehouse, "restated_rollup", source_dir)
+    rows = read_ad_rows(spark, source_dir)
+    restated = read_restated_rows(spark, source_dir).where(has_grain())
     is_new = F.col("received_at") >= F.lit(new_since).cast("timestamp_ntz")
-    store = partial(refresh.store_rollup, warehouse, rows, restated.where(~is_new))
-    _store_once(warehouse, "restated_rollup_origin", origin, store)
-
-    rollup = refresh.refresh_rollup(warehouse, rows, restated, new=restated.where(is_new))
-    return rollup.select(
-        "platform", "ad_date", "spend", "conversions", "cpa", "spend_pct_of_day", "refreshed"
-    )
+    refreshed = refresh.on_days_of(restated.where(is_new))
+    if intake.needs_full_load:
+        intake.start_over()
+        refresh.store_rollup(warehouse, rows, restated.where(~is_new))
+        touched = refreshed
+    else:
+        revised = intake.new_revisions().where(has_grain()).select("ad_date")
+        touched = refresh.on_days_of(intake.new_rows().select("ad_date").union(revised))
+
+    rollup = refresh.refresh_rollup(warehouse, rows, restated, touched)
+    intake.commit()
+    figures = ("spend", "conversions", "cpa", "spend_pct_of_day")
+    return rollup.select("platform", "ad_date", *figures, refreshed.alias("refreshed"))
 
 
 def restatement_change_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,20 +52,42 @@ class RestatedFact:
 
     def load(self, rows: DataFrame) -> None:
         """Start over from unified raw rows."""
-        origin = {"merge_action": F.lit(KEPT), **dict.fromkeys(REVISION_COLUMNS, F.lit(None))}
-        self._table.replace(rows.withColumns(origin))
+        self._table.replace(_as_kept(rows))
+
+    def reload(self, new_rows: DataFrame, rows: DataFrame, restated: DataFrame) -> None:
+        """Take in new raw rows by rebuilding their periods from all `rows` and revisions.
+
+        Nothing is added to what was stored, so doing this twice does no harm.
+        """
+        self._table.recover()
+        if periods := self._table.periods_of(new_rows):
+            touched = self._table.within(periods)
+            raw = _as_kept(rows.where(touched))
+            winners = materialize(_newer_than(raw, _latest(restated.where(touched))))
+            self._table.rewrite(periods, _replaced(raw, winners))
 
     def merge(self, restated: DataFrame) -> None:
         """Apply one batch of restated rows. Only periods in which one wins are rewritten."""
         self._table.recover()
-        candidates = materialize(latest_revisions(money_as_double(restated.drop("campaign_name"))))
+        candidates = materialize(_latest(restated))
         stored = self._table.read(self._table.periods_of(candidates))
         winners = materialize(_newer_than(stored, candidates))
-        periods = self._table.periods_of(winners)
-        if periods:
-            stored = self._table.read(periods).selectExpr(*_MERGED_COLUMNS)
-            survivors = lookup(stored, winners.select(*GRAIN), GRAIN, "left_anti")
-            self._table.rewrite(periods, survivors.unionByName(winners))
+        if periods := self._table.periods_of(winners):
+            self._table.rewrite(periods, _replaced(self._table.read(periods), winners))
+
+
+def _as_kept(rows: DataFrame) -> DataFrame:
+    no_revision = {name: F.lit(None).cast(kind) for name, kind in REVISION_COLUMNS.items()}
+    return money_as_double(rows).withColumns({"merge_action": F.lit(KEPT), **no_revision})
+
+
+def _latest(restated: DataFrame) -> DataFrame:
+    return latest_revisions(money_as_double(restated.drop("campaign_name")))
+
+
+def _replaced(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    rows = stored.selectExpr(*_MERGED_COLUMNS)
+    return lookup(rows, winners.select(*GRAIN), GRAIN, "left_anti").unionByName(winners)
 
 
 def _newer_than(stored: DataFrame, candidates: DataFrame) -> DataFrame:

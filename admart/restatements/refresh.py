@@ -1,43 +1,47 @@
 """A stored platform-day rollup that is brought up to date one day at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.columns import filled
 from admart.operators.frames import money_as_double
 from admart.operators.rollups import platform_day_rollup
 from admart.operators.summaries import SUMMARY_INPUTS, platform_day_totals
 from admart.restatements.merge import RESTATED_LAYER
-from admart.restatements.revisions import current_rows, has_grain
+from admart.restatements.revisions import current_rows
 from admart.sources.warehouse import Warehouse
 
 ROLLUP_TABLE = "agg_platform_day"
 
 
-def restated_rollup(rows: DataFrame, restated: DataFrame, refreshed: bool) -> DataFrame:
+def restated_rollup(rows: DataFrame, restated: DataFrame) -> DataFrame:
     """The platform-day rollup of the rows after the given revisions, ready to be written by day."""
     days = platform_day_totals(current_rows(rows.select(*SUMMARY_INPUTS), restated))
-    rollup = money_as_double(platform_day_rollup(days)).withColumn("refreshed", F.lit(refreshed))
+    rollup = money_as_double(platform_day_rollup(days))
     # Left alone, so small a result would shrink to one task that creates every file in turn.
     return rollup.repartition(rows.sparkSession.sparkContext.defaultParallelism, "ad_date")
 
 
 def store_rollup(warehouse: Warehouse, rows: DataFrame, restated: DataFrame) -> None:
     """Store the rollup in full, with one partition per day."""
-    rollup = restated_rollup(rows, restated, refreshed=False)
-    warehouse.write(RESTATED_LAYER, ROLLUP_TABLE, rollup, partition_by=["ad_date"])
+    warehouse.write(RESTATED_LAYER, ROLLUP_TABLE, restated_rollup(rows, restated), ["ad_date"])
+
+
+def on_days_of(changes: DataFrame) -> Column:
+    """True for an `ad_date` that one of the changes has. The calendar bounds their number."""
+    days = changes.where(filled("ad_date")).select("ad_date").distinct().collect()
+    return F.col("ad_date").isin([day.isoformat() for (day,) in days])
 
 
 def refresh_rollup(
-    warehouse: Warehouse, rows: DataFrame, restated: DataFrame, new: DataFrame
+    warehouse: Warehouse, rows: DataFrame, restated: DataFrame, touched: Column
 ) -> DataFrame:
-    """Replace the days that the `new` revisions touch, and return the whole table as stored.
+    """Replace the `touched` days, and return the whole table as stored.
 
-    `restated` holds all revisions, old and new. A day is recomputed for all platforms, because
-    their shares of its spend move together. It is recomputed from the inputs and not from the
-    table, so a refresh that was stopped or already done can simply be run again.
+    `rows` and `restated` hold everything, old and new. A day is recomputed for all platforms,
+    because their shares of its spend move together. It is recomputed from the inputs and not from
+    the table, so a refresh that was stopped or already done can simply be run again.
     """
-    days = [row.ad_date for row in new.where(has_grain()).select("ad_date").distinct().collect()]
-    touched = F.col("ad_date").isin([day.isoformat() for day in days])
-    rollup = restated_rollup(rows.where(touched), restated.where(touched), refreshed=True)
+    rollup = restated_rollup(rows.where(touched), restated.where(touched))
     warehouse.replace_partitions(RESTATED_LAYER, ROLLUP_TABLE, rollup, ["ad_date"])
     return warehouse.read(RESTATED_LAYER, ROLLUP_TABLE, rollup.schema)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARALLEL_ACTIONS = 32
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
@@ -54,7 +55,7 @@ def in_parallel(
     All actions end before the first error is raised. Job groups and tags carry over.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=PARALLEL_ACTIONS) as pool:
         futures = {
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }

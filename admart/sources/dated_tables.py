@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from admart.functions.calendar import period_start
-from admart.runtime import small_frame
+from admart.runtime import in_parallel, small_frame
 from admart.sources.files import Files
 from admart.sources.warehouse import WORK_FOLDER, Warehouse, overwrite
 
@@ -60,7 +60,7 @@ class _DatedTable:
     ):
         self._warehouse, self._layer, self._name = warehouse, layer, name
         self._schema, self._complete = StructType.fromDDL(schema), complete
-        self._period = period_start(dated_by, period).alias(PERIOD)
+        self._dated_by, self._period = dated_by, period_start(dated_by, period).alias(PERIOD)
         # A task writes one file per period that it holds. Only short periods make that too many.
         self._always_gather = period in ("day", "week")
         self._stored_schema = self._as_stored(small_frame(warehouse.spark, [], schema)).schema
@@ -74,6 +74,12 @@ class _DatedTable:
         """The periods that the rows fall in. The calendar bounds their number."""
         return [row[PERIOD] for row in rows.select(self._period).distinct().collect()]
 
+    def within(self, periods: Periods) -> Column:
+        """True for the rows of the given periods. Its lower bound on the date reaches the scan."""
+        day, starts = F.col(self._dated_by), sorted(filter(None, periods))
+        dated = self._period.isin(starts) & (day >= min(starts, default=date.max))
+        return dated | day.isNull() if None in periods else dated
+
     def _fitted(self, rows: DataFrame, gather: bool = False) -> DataFrame:
         """Fit rows to the schema. To gather them puts each period in few tasks of even size."""
         typed = [
@@ -137,9 +143,9 @@ class UpdatableTable(_DatedTable):
     """A table that is updated by rewriting whole periods.
 
     Spark replaces a partition by deleting it and moving the new files in, and a stop between the
-    two would lose rows. So the new periods are first written aside and recorded in a note, and
-    only then copied into the table. The writer begins every update with `recover`, which finishes
-    a copy that was cut short.
+    two would lose rows. So the new periods are written aside, once, and recorded in a note. Only
+    then are the old ones emptied and the new files moved in. The writer begins every update with
+    `recover`, which finishes a change-over that was cut short.
     """
 
     def periods(self) -> list[date | None]:
@@ -170,9 +176,10 @@ class UpdatableTable(_DatedTable):
 
         files, outdated = self._warehouse.files, set(periods).intersection(self.periods())
         with files.work_folder(self._warehouse.folder(WORK_FOLDER)) as staged:
-            overwrite(staged, self._fitted(rows, gather=True), [PERIOD])
-            emptied = outdated.difference(_stored_periods(files, staged))
-            self._write_note(batch_id=batch_id, staged=staged, emptied=[*map(_partition, emptied)])
+            overwrite(staged, self._as_stored(self._fitted(rows, gather=True)), [PERIOD])
+            replaced = outdated.union(_stored_periods(files, staged))
+            to_empty = list(map(_partition, replaced))
+            self._write_note(batch_id=batch_id, staged=staged, to_empty=to_empty)
             self.recover()
 
     def recover(self) -> int | None:
@@ -182,11 +189,13 @@ class UpdatableTable(_DatedTable):
         """
         note = self._read_note() or {"batch_id": None}
         if "staged" in note:
-            staged = self._warehouse.spark.read.schema(self._schema).parquet(note["staged"])
-            rows = self._as_stored(staged)
-            self._warehouse.replace_partitions(self._layer, self._name, rows, [PERIOD])
-            for partition in note["emptied"]:
-                overwrite(f"{self.path}/{partition}", rows.drop(PERIOD).limit(0))
+            spark, files, staged = self._warehouse.spark, self._warehouse.files, note["staged"]
+            nothing = small_frame(spark, [], self._stored_schema).drop(PERIOD)
+            in_parallel(spark, lambda it: overwrite(f"{self.path}/{it}", nothing), note["to_empty"])
+            self._write_note(batch_id=note["batch_id"], staged=staged, to_empty=[])
+            for partition in map(_partition, _stored_periods(files, staged)):
+                for name in files.children(f"{staged}/{partition}"):
+                    files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
             self._write_note(batch_id=note["batch_id"])
         return note["batch_id"]
 

@@ -1,7 +1,7 @@
 """Live tables per campaign, in which a late row can overturn what was stored before."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from admart.feeds import CAMPAIGN
 from admart.functions.arithmetic import sums, sums_or_zero
 from admart.functions.calendar import month_start
 from admart.functions.columns import filled, positive
+from admart.runtime import materialize
 from admart.sources.dated_tables import BatchLog, Periods, UpdatableTable
 from admart.sources.warehouse import Warehouse
 from admart.streaming.runner import ARRIVALS_LAYER, LIVE_LAYER, each_batch
@@ -27,7 +28,8 @@ class Flights:
     """Each campaign's stretches of activity, in `live/flights`.
 
     The table is partitioned by the month in which a flight ends. A new day can only join flights
-    that end shortly before it or later, so those that ended earlier are neither read nor written.
+    of its own campaign that come close to it. Just those are worked out again, and only the months
+    in which they end are rewritten.
     """
 
     NAME = "flights"
@@ -67,11 +69,22 @@ class Flights:
             "spend",
             "conversions",
         )
-        earliest = (min(months) - timedelta(days=self._max_days_apart)).replace(day=1)
-        within_reach = [month for month in self._flights.periods() if month >= earliest]
-        stretches = self._flights.read(within_reach).unionByName(pieces)
-        joined = join_stretches(stretches, self._max_days_apart)
-        self._flights.rewrite(within_reach, joined, batch_id)
+        before = materialize(self._flights_near(arrived, min(months)))
+        after = materialize(join_stretches(before.unionByName(pieces), self._max_days_apart))
+        changed = self._flights.periods_of(before.unionByName(after))
+        others = self._flights.read(changed).join(before, [*CAMPAIGN, "flight_start"], "left_anti")
+        self._flights.rewrite(changed, others.unionByName(after), batch_id)
+
+    def _flights_near(self, days: DataFrame, first_month: date) -> DataFrame:
+        """The stored flights that overlap, or nearly touch, the span of their campaign's days."""
+        gap = self._max_days_apart
+        earliest = (first_month - timedelta(days=gap)).replace(day=1)
+        stored = self._flights.read([it for it in self._flights.periods() if it >= earliest])
+        spans = days.groupBy(*CAMPAIGN).agg(
+            (F.min("ad_date") - gap).alias("opens"), (F.max("ad_date") + gap).alias("closes")
+        )
+        is_near = F.expr("flight_end >= opens AND flight_start <= closes")
+        return stored.join(spans, list(CAMPAIGN)).where(is_near).select(*stored.columns)
 
     def read(self) -> DataFrame:
         """All flights, those still open included."""

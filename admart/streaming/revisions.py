@@ -32,18 +32,22 @@ class LatestRevisions:
         return [each_batch(usable, self._warehouse, self.NAME, self.apply)]
 
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Revisions that were delivered before count for nothing."""
+        """Recompute the grains of one micro-batch. Revisions delivered before count for nothing."""
         if self._current.recover() == batch_id:
             return
         new, months = self._seen.append_unseen(revisions, ["platform", "revision_id"], batch_id)
         if not months:
             return
-        stored = self._current.read(months)
-        versions = stored.unionByName(new.withColumn("revision_count", F.lit(1)))
-        merged = versions.groupBy(*GRAIN).agg(
-            newest(VERSION_ORDER + CORE_MEASURES).alias("latest"), *sums("revision_count")
+        stored, touched = self._current.read(months), new.select(*GRAIN).distinct()
+        merged = (
+            stored.join(touched, list(GRAIN), "left_semi")
+            .unionByName(new.withColumn("revision_count", F.lit(1)))
+            .groupBy(*GRAIN)
+            .agg(newest(VERSION_ORDER + CORE_MEASURES).alias("latest"), *sums("revision_count"))
+            .select(*GRAIN, "latest.*", "revision_count")
         )
-        self._current.rewrite(months, merged.select(*GRAIN, "latest.*", "revision_count"), batch_id)
+        untouched = stored.join(touched, list(GRAIN), "left_anti")
+        self._current.rewrite(months, untouched.unionByName(merged), batch_id)
 
     def read(self) -> DataFrame:
         """The current version of every restated grain."""

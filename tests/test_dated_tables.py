@@ -1,13 +1,13 @@
 """Tables that change a little at a time, and what a stop at the worst moment does to them."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from admart.runtime import small_frame
+from admart.sources import dated_tables
 from admart.sources.dated_tables import BatchLog, UpdatableTable
-from admart.sources.warehouse import Warehouse
+from admart.sources.files import Files
 from tests.data import data_files, values
 
 SCHEMA = "ad_date date, label string"
@@ -38,15 +38,21 @@ def test_a_rewrite_touches_only_its_periods_and_can_empty_one(table, rows, wareh
     assert not data_files(warehouse.folder("work"))
 
 
-def test_a_rewrite_stopped_while_copying_is_finished_later(table, rows, warehouse, monkeypatch):
-    def stop_halfway(*_):
-        for file in Path(table.path, f"period={MARCH}").glob("*.parquet"):
-            file.write_bytes(b"")
+@pytest.mark.parametrize("owner, step", [(dated_tables, "in_parallel"), (Files, "move")])
+def test_a_rewrite_stopped_at_the_change_over_is_finished_later(
+    table, rows, warehouse, monkeypatch, owner, step
+):
+    """The stop comes after the old periods were emptied, or after the first file was moved in."""
+    carry_out = getattr(owner, step)
+
+    def stop_after(*arguments):
+        carry_out(*arguments)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Warehouse, "replace_partitions", stop_halfway)
-        table.rewrite([MARCH], table.read([MARCH]).union(rows((MARCH, "d"))), batch_id=1)
+        patch.setattr(owner, step, stop_after)
+        changed = [MARCH, APRIL]
+        table.rewrite(changed, table.read(changed).union(rows((MARCH, "d"))), batch_id=1)
 
     reopened = UpdatableTable(warehouse, "live", "things", SCHEMA)
     with pytest.raises(RuntimeError, match="recover"):

@@ -8,7 +8,8 @@ import pytest
 from admart.restatements import history
 from admart.restatements.jobs import refresh_platform_days, upsert_restatements
 from admart.restatements.merge import RestatedFact
-from admart.sources.warehouse import Warehouse
+from admart.sources.dated_tables import UpdatableTable
+from admart.sources.files import Files
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import ad, data_files, day, frame, restated_frame, revision, values
@@ -48,13 +49,11 @@ def test_order_batches_and_repeats_do_not_matter(spark, awkward_dir, warehouse):
 def test_an_upsert_that_was_stopped_while_replacing_files_can_be_run_again(
     spark, awkward_dir, warehouse, monkeypatch
 ):
-    def stop_halfway(stored, layer, name, rows, partition_by):
-        for file in Path(stored.path(layer, name), "period=2024-12-01").glob("*.parquet"):
-            file.write_bytes(b"")
+    def stop(*_):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Warehouse, "replace_partitions", stop_halfway)
+        patch.setattr(Files, "move", stop)
         upsert_restatements(spark, awkward_dir, warehouse.root)
     merged = upsert_restatements(spark, awkward_dir, warehouse.root)
     assert_matches_sql(merged, upsert_restatements, awkward_dir)
@@ -74,6 +73,48 @@ def test_a_repeated_upsert_rewrites_nothing_until_its_input_changes(spark, sourc
     assert_matches_sql(reloaded, upsert_restatements, folder)
 
 
+def test_new_files_rewrite_only_their_own_periods_once(spark, source, warehouse, monkeypatch):
+    rows = [ad(on=day(offset)) for offset in (0, 30, 60)]
+    folder = source(rows, [revision(1, "2024-04-09", on=day(30), group="late")])
+    table = warehouse.path("restated", "fct_ad_performance")
+    upsert_restatements(spark, folder, warehouse.root)
+    before, rewrite, rewrites = data_files(table), UpdatableTable.rewrite, []
+    monkeypatch.setattr(UpdatableTable, "rewrite", lambda *it: rewrites.append(it) or rewrite(*it))
+
+    late = [ad(on=day(30), group="late"), ad(on=day(31)), ad(on=None)]
+    source(late, [revision(2, "2024-04-10", on=day(31), spend=7)])
+    merged = upsert_restatements(spark, folder, warehouse.root)
+    assert_matches_sql(merged, upsert_restatements, folder)
+    changed = {name.split("/")[0] for name in data_files(table) ^ before}
+    assert changed == {"period=2024-04-01", "period=__HIVE_DEFAULT_PARTITION__"}
+    assert len(rewrites) == 1
+
+
+@pytest.mark.parametrize("job", [upsert_restatements, refresh_platform_days])
+def test_a_raw_file_that_was_replaced_leads_to_a_full_load(spark, source, warehouse, job):
+    folder = source([ad()])
+    (first,) = Path(folder, "raw_google_ads.parquet").iterdir()
+    source([ad(on=day(40), spend=3)])
+    job(spark, folder, warehouse.root)
+    (second,) = set(first.parent.iterdir()) - {first}
+    first.write_bytes(second.read_bytes())
+    assert_matches_sql(job(spark, folder, warehouse.root), job, folder)
+
+
+def test_a_repeated_refresh_equals_a_fresh_one_whatever_has_arrived(spark, source, warehouse):
+    folder = source([ad(on=day(n)) for n in range(4)], [revision(1, "2025-01-02", on=day(3))])
+    table = warehouse.path("restated", "agg_platform_day")
+    refresh_platform_days(spark, folder, warehouse.root)
+    before = data_files(table)
+
+    source([ad("tiktok", day(1))], [revision(2, "2024-12-30", spend=999)])
+    again = refresh_platform_days(spark, folder, warehouse.root, new_since="2025-02-01")
+    assert_same_rows(again, refresh_platform_days(spark, folder, new_since="2025-02-01"))
+    assert 999 in values(again, "spend") and not any(values(again, "refreshed"))
+    changed = {name.split("/")[0] for name in data_files(table) ^ before}
+    assert changed == {f"ad_date={day(0)}", f"ad_date={day(1)}"}
+
+
 def test_a_refresh_rewrites_only_the_days_with_new_revisions(spark, source, warehouse):
     rows = [ad(platform, day(offset)) for platform in ("google", "tiktok") for offset in (0, 1)]
     folder = source(rows, [revision(1, "2024-12-31 23:59:59", spend=10)])
