@@ -106,12 +106,16 @@ class UniquenessCheck(Check):
     """A rule that no key occurs twice. A repeated key is one failure, however often it repeats."""
 
     @abstractmethod
-    def keys(self, relations: Relations) -> DataFrame:
-        """The key of every row that the rule applies to."""
+    def key_columns(self) -> tuple[str, ...]:
+        """The columns that make up the key."""
+
+    def applies(self) -> Column:
+        """True for the rows that the rule is about."""
+        return F.lit(True)
 
     def offenders(self, relations: Relations) -> DataFrame:
-        keys = self.keys(relations)
-        counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
+        rows = relations[self.relation].where(self.applies())
+        counts = rows.groupBy(*self.key_columns()).agg(F.count("*").alias("row_count"))
         return counts.where(F.col("row_count") > 1)
 
 
@@ -120,20 +124,32 @@ class Unique(UniquenessCheck):
 
     check_type = "unique"
 
-    def keys(self, relations: Relations) -> DataFrame:
-        return relations[self.relation].select(self.subject).where(filled(self.subject))
+    def key_columns(self) -> tuple[str, ...]:
+        return (self.subject,)
+
+    def applies(self) -> Column:
+        return filled(self.subject)
 
 
 @dataclass(frozen=True)
 class UniqueGrain(UniquenessCheck):
-    """No combination of the columns occurs twice. Nulls count as equal."""
+    """No combination of the columns occurs twice. Nulls count as equal.
+
+    `union_of` may name relations that this one merely stacks, and that have no combination in
+    common. If they get the same check in the same run, their failures are added up for this one.
+    """
 
     columns: tuple[str, ...]
+    union_of: tuple[str, ...] = ()
 
     check_type = "unique_grain"
 
-    def keys(self, relations: Relations) -> DataFrame:
-        return relations[self.relation].select(*self.columns)
+    def key_columns(self) -> tuple[str, ...]:
+        return self.columns
+
+    def parts(self) -> list["UniqueGrain"]:
+        """The same check on each relation of `union_of`."""
+        return [UniqueGrain(name, self.subject, self.columns) for name in self.union_of]
 
 
 @dataclass(frozen=True)

@@ -1,64 +1,115 @@
 """Whether marts add up to the rows they were built from.
 
 The check suite judges the form of each table. It would pass a mart that is out of date, or that
-has lost a file. Comparing totals with the feeds catches both.
+has lost a file. Comparing row counts and totals with the feeds, platform by platform, catches both.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions.arithmetic import exact_money, sum_where
+from admart.feeds import PLATFORMS
+from admart.functions.arithmetic import exact_money, sums
 from admart.functions.columns import filled
+from admart.functions.keys import surrogate_key
 from admart.functions.metrics import CORE_MEASURES, MONEY_MEASURES
 from admart.operators.frames import one_row_each, union_all
+from admart.operators.summaries import named_campaigns, platform_day_totals
+from admart.runtime import materialize
 
 RECONCILED_MEASURES = (*CORE_MEASURES, "conversion_value")
-
-# The measure behind each column that a mart may have.
-_MEASURE_OF = {
-    **{name: name for name in RECONCILED_MEASURES},
-    **{f"total_{name}": name for name in CORE_MEASURES},
-    "total_revenue": "conversion_value",
-}
+ROW_COUNT, ALL_PLATFORMS = "row_count", "ALL"
 
 # Marts hold money as doubles, which keep about 15 digits of a total.
 TOLERANCE = 1e-13
 
+_PLACE = ("mart", "platform", "measure")
+
+
+class _Holding(NamedTuple):
+    """The column in which a mart holds each measure, and whether it tells platforms apart."""
+
+    columns: Mapping[str, str] = {name: name for name in RECONCILED_MEASURES}
+    by_platform: bool = True
+
+
+RECONCILED_MARTS = {
+    "fct_ad_performance": _Holding(),
+    "dim_date": _Holding({}, by_platform=False),
+    "dim_platform": _Holding({}),
+    "dim_campaign": _Holding({"spend": "total_spend", "conversions": "total_conversions"}),
+    "agg_overall": _Holding(
+        {name: f"total_{name}" for name in CORE_MEASURES} | {"conversion_value": "total_revenue"},
+        by_platform=False,
+    ),
+    "agg_platform": _Holding(),
+    "agg_platform_day": _Holding(),
+    "agg_campaign": _Holding(),
+    "agg_objective": _Holding(by_platform=False),
+}
+
 
 def reconcile(rows: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per mart and measure that it holds: its total beside that of the report rows.
+    """One row per mart, platform and measure: the mart's total beside that of the report rows.
 
-    A mart with an `ad_date` is by day, and is held against the dated rows only.
+    The platform is ALL for a mart that has none, and `row_count` is one of the measures. A mart
+    that is not among `marts` has no totals, and fails.
     """
-    expected = rows.select(
-        one_row_each(
-            {
-                "measure": F.lit(name),
-                "of_all": F.sum(name).cast("double"),
-                "of_dated": sum_where(filled("ad_date"), name).cast("double"),
-            }
-            for name in RECONCILED_MEASURES
-        )
-    )
-    found = union_all(_totals(name, mart) for name, mart in marts.items())
-    feed_total = F.when(F.col("by_day"), F.col("of_dated")).otherwise(F.col("of_all"))
-    is_close = F.abs(F.col("mart_total") - feed_total) <= TOLERANCE * F.abs(feed_total)
-    return found.join(F.broadcast(expected), "measure").select(
-        "mart",
-        "measure",
-        feed_total.alias("feed_total"),
-        "mart_total",
-        F.coalesce(is_close, F.equal_null(feed_total, "mart_total")).alias("passed"),
+    expected = union_all(
+        _totals(name, summary, F.col("platform"), size, {it: it for it in RECONCILED_MEASURES})
+        for name, (summary, size) in _expectations(rows).items()
+    ).withColumnRenamed("total", "feed_total")
+
+    key = F.col("platform_key")
+    named = [F.when(key == surrogate_key(F.lit(platform)), platform) for platform in PLATFORMS]
+    found = [
+        _totals(name, mart, F.coalesce(*named, key), F.count("*"), RECONCILED_MARTS[name].columns)
+        for name, mart in marts.items()
+    ]
+    found = union_all(found) if found else expected.limit(0)
+    compared = expected.join(found.toDF(*_PLACE, "mart_total"), list(_PLACE), "full")
+
+    is_close = F.abs(F.col("mart_total") - F.col("feed_total")) <= TOLERANCE * F.abs("feed_total")
+    agrees = F.coalesce(is_close, F.equal_null("feed_total", "mart_total"))
+    return compared.withColumn("passed", agrees & F.col("mart").isin(list(marts)))
+
+
+def _expectations(rows: DataFrame) -> dict[str, tuple[DataFrame, Column]]:
+    """For each mart: a summary of the rows that it covers, and how many rows it must have."""
+    days = materialize(platform_day_totals(rows))
+    campaigns = materialize(
+        named_campaigns(rows, RECONCILED_MEASURES)
+        .groupBy("platform", "campaign_objective")
+        .agg(F.count("*").alias("campaigns"), *sums("row_count", *RECONCILED_MEASURES))
     )
+    return {
+        "fct_ad_performance": (campaigns, F.sum("row_count")),
+        "dim_date": (days, F.count_distinct(F.struct("ad_date"))),
+        "dim_platform": (days, F.lit(1)),
+        "dim_campaign": (campaigns, F.sum("campaigns")),
+        "agg_overall": (days, F.lit(1)),
+        "agg_platform": (days, F.lit(1)),
+        "agg_platform_day": (days.where(filled("ad_date")), F.count("*")),
+        "agg_campaign": (campaigns, F.sum("campaigns")),
+        "agg_objective": (campaigns, F.count_distinct("campaign_objective")),
+    }
 
 
-def _totals(name: str, mart: DataFrame) -> DataFrame:
-    totals = []
-    for column, measure in _MEASURE_OF.items():
-        if column in mart.columns:
-            total = F.sum(exact_money(column) if measure in MONEY_MEASURES else column)
-            totals.append({"measure": F.lit(measure), "mart_total": total.cast("double")})
-    described = {"mart": F.lit(name), "by_day": F.lit("ad_date" in mart.columns)}
-    return mart.select(one_row_each(totals)).withColumns(described)
+def _totals(
+    mart: str, table: DataFrame, platform: Column, size: Column, columns: Mapping[str, str]
+) -> DataFrame:
+    holding, totals = RECONCILED_MARTS[mart], {ROW_COUNT: size}
+    for measure in holding.columns:
+        column = columns[measure]
+        totals[measure] = F.sum(exact_money(column) if measure in MONEY_MEASURES else column)
+    each = one_row_each(
+        {"measure": F.lit(measure), "total": total.cast("double")}
+        for measure, total in totals.items()
+    )
+    if holding.by_platform:
+        listed = table.groupBy(platform.alias("platform")).agg(each)
+    else:
+        listed = table.agg(each).withColumn("platform", F.lit(ALL_PLATFORMS))
+    return listed.withColumn("mart", F.lit(mart)).select(*_PLACE, "total")

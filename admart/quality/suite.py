@@ -28,10 +28,10 @@ def _known_platform(relation: str) -> list[Check]:
     return [NotNull(relation, "platform"), AcceptedValues(relation, "platform", PLATFORMS)]
 
 
-def _conformed(relation: str, platforms: tuple[str, ...]) -> list[Check]:
+def _conformed(relation: str, platforms: tuple[str, ...], *union_of: str) -> list[Check]:
     return [
         *_required(relation, *GRAIN),
-        UniqueGrain(relation, "grain", GRAIN),
+        UniqueGrain(relation, "grain", GRAIN, union_of),
         AcceptedValues(relation, "platform", platforms),
         InRange(relation, "spend", NOT_NEGATIVE),
     ]
@@ -46,11 +46,11 @@ def _feed_layer_checks() -> list[Check]:
         *checks,
         InRange(FACEBOOK.staging_view, "impressions", NOT_NEGATIVE),
         InRange(GOOGLE.staging_view, "conversion_value", NOT_NEGATIVE),
-        *_conformed(UNIFIED_VIEW, PLATFORMS),
+        *_conformed(UNIFIED_VIEW, PLATFORMS, *[feed.staging_view for feed in FEEDS]),
     ]
 
 
-def _fact_checks() -> list[Check]:
+def _fact_checks(grain: tuple[str, ...]) -> list[Check]:
     fact = "fct_ad_performance"
     parents = {
         "date_key": "dim_date",
@@ -60,7 +60,7 @@ def _fact_checks() -> list[Check]:
     return [
         *_primary_key(fact, "ad_performance_key"),
         *_required(fact, *parents, *CORE_MEASURES),
-        UniqueGrain(fact, "grain", (*parents, "ad_group_id")),
+        UniqueGrain(fact, "grain", grain),
         *[Relationship(fact, key, parent) for key, parent in parents.items()],
         *[InRange(fact, metric, bounds) for metric, bounds in FACT_RANGES.items()],
         *[FunnelStep(fact, step, before) for step, before in FUNNEL_RULES.items()],
@@ -69,7 +69,10 @@ def _fact_checks() -> list[Check]:
 
 FEED_LAYER_CHECKS = tuple(_feed_layer_checks())
 
-FACT_CHECKS = tuple(_fact_checks())
+FACT_CHECKS = tuple(_fact_checks(("date_key", "platform_key", "campaign_key", "ad_group_id")))
+
+# For a fact that still has its natural keys. Unlike their hashes, those never collide.
+UNSTORED_FACT_CHECKS = tuple(_fact_checks(GRAIN))
 
 DIMENSION_AND_ROLLUP_CHECKS = (
     *_primary_key("dim_date", "date_key"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from admart.feeds import GOOGLE
 from admart.operators.conform import ad_rows
-from admart.plans.checks import check_feed_layers, dq_report, reconcile_marts
-from admart.plans.model import FACT, ROLLUPS, derive_marts
+from admart.plans.checks import check_fact, check_feed_layers, dq_report, reconcile_marts
+from admart.plans.marts import build_marts
+from admart.plans.model import FACT, MARTS, ROLLUPS, derive_marts, store_marts
 from admart.quality import checks, suite
 from admart.quality.jobs import dq_lookalike_ids, quarantine_bad_rows
 from admart.quality.report import all_passed, run_checks
@@ -16,7 +17,7 @@ from admart.quality.rules import FRACTION, NOT_NEGATIVE, Bounds
 from admart.runtime import small_frame
 from admart.sources.tables import read_raw_feeds
 from tests.compare import assert_same_rows
-from tests.data import ad, day, values
+from tests.data import ad, day, frame, values
 
 NAN = float("nan")
 
@@ -130,11 +131,31 @@ def test_marts_of_accepted_rows_pass_every_check(spark, awkward_dir, warehouse):
 
 
 def test_marts_that_are_out_of_date_do_not_reconcile(spark, source, warehouse):
-    assert all_passed(reconcile_marts(spark, source([ad()]), warehouse.root))
+    build_marts(spark, source([ad()]), warehouse.root)
+    assert all_passed(reconcile_marts(spark, source(), warehouse.root))
     folder = source([{"platform": "google", "conversion_value": 0}])
     stale = reconcile_marts(spark, folder, warehouse.root).where("NOT passed")
-    assert set(values(stale, "measure")) == {"conversion_value"}
-    assert set(values(stale, "mart")) == {FACT, *ROLLUPS} - {"agg_platform_day"}
+    assert set(values(stale, "measure", "mart")) == {
+        *[("conversion_value", name) for name in (FACT, *ROLLUPS) if name != "agg_platform_day"],
+        *[("row_count", name) for name in (FACT, "dim_date", "dim_campaign", "agg_campaign")],
+    }
+
+
+def test_spend_on_the_wrong_platform_and_a_missing_mart_do_not_reconcile(spark, source, warehouse):
+    built = [name for name in MARTS if name != "agg_objective"]
+    store_marts(frame(spark, [ad(spend=1), ad("tiktok", spend=2)]), warehouse, built)
+    folder = source([ad(spend=2), ad("tiktok", spend=1)])
+    failed = values(reconcile_marts(spark, folder, warehouse.root).where("NOT passed"))
+    assert {(row[0], row[2]) for row in failed if row[1] != "ALL"} == {
+        (name, "spend") for name in built if name not in ("dim_date", "dim_platform", "agg_overall")
+    }
+    assert [(row[0], row[4]) for row in failed if row[1] == "ALL"] == [("agg_objective", None)] * 6
+    assert not warehouse.exists("marts", "agg_objective")
+
+
+def test_ids_whose_keys_collide_do_not_break_the_grain(spark, source):
+    report = check_fact(spark, source([ad(campaign=None), ad(campaign="_null_")]))
+    assert values(report.where("NOT passed"), "check_type") == ["unique"]
 
 
 def test_ids_look_alike_only_within_a_platform(spark, source):

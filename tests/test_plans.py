@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from admart.analytics.jobs import campaign_efficiency_quadrants, campaign_roas_leaders
-from admart.feeds import GOOGLE
+from admart.feeds import GOOGLE, UNIFIED_VIEW
 from admart.operators import rollups
+from admart.operators.conform import ad_rows
 from admart.operators.star import date_dimension, performance_fact
 from admart.operators.summaries import campaign_totals, platform_day_totals
-from admart.plans.marts import star_join
+from admart.plans.marts import kpi_rollup, star_join
+from admart.plans.model import feed_layers, store_marts
+from admart.quality import suite
 from admart.quality.jobs import dq_orphan_revisions, dq_unknown_platforms
+from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
 from admart.restatements.jobs import restatement_change_log
 from admart.restatements.revisions import current_rows
@@ -66,6 +70,25 @@ def test_scans_read_only_the_columns_in_use(spark, small_dir, rows):
     assert columns_read(star_join(spark, small_dir, ["day_name", "clicks"])) == {"date", "clicks"}
 
 
+def scans_of(frame: DataFrame, table: str) -> int:
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan_of(frame)))
+
+
+def test_star_queries_scan_each_feed_once_or_twice(spark, small_dir):
+    assert scans_of(kpi_rollup(spark, small_dir), GOOGLE.raw_table) == 1
+    assert scans_of(star_join(spark, small_dir), GOOGLE.raw_table) == 2
+
+
+def test_all_checks_together_scan_no_relation_more_than_twice(spark, source, warehouse):
+    raw = read_raw_feeds(spark, source([ad()]))
+    relations = store_marts(ad_rows(raw), warehouse)
+    for name, relation in feed_layers(raw).items():
+        relations[name] = warehouse.replace("feeds", name, relation)
+    report = run_checks(relations, suite.ALL_CHECKS)
+    assert {scans_of(report, name) for name in relations} == {1, 2}
+    assert scans_of(report, UNIFIED_VIEW) == 1
+
+
 def test_the_share_of_all_spend_needs_no_window_over_all_campaigns(rows):
     assert "Window" not in plan_of(rollups.campaign_rollup(campaign_totals(rows)))
 
