@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from admart.analytics import jobs as analytics
 from admart.modelling import jobs as modelling
-from admart.plans import checks, dashboard, export, loads, marts, release, resume
+from admart.plans import checks, dashboard, export, loads, marts, publishing, release, resume
 from admart.quality import jobs as quality
 from admart.restatements import jobs as restatements
 from admart.streaming import jobs as streaming
@@ -15,7 +15,7 @@ from admart.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loads, marts, checks, release, resume, export, dashboard),
+    *(loads, marts, publishing, checks, release, resume, export, dashboard),
     *(quality, restatements, analytics, modelling, streaming),
 )
 

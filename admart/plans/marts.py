@@ -14,8 +14,10 @@ from admart.functions.metrics import CORE_MEASURES, EFFICIENCY_RATIOS
 from admart.operators.conform import ad_rows, stage
 from admart.operators.star import StarSchema
 from admart.plans.model import (
+    INTERMEDIATE_LAYER,
     MARTS,
     MARTS_LAYER,
+    STAGING_LAYER,
     control_totals,
     feed_views,
     publish_views,
@@ -69,10 +71,10 @@ def build_marts(
         warehouse.register(MARTS_LAYER, MARTS, database)
 
     is_mart, is_unified = F.col("relation").isin(*MARTS), F.col("relation") == UNIFIED_VIEW
-    layer = F.when(is_mart, MARTS_LAYER).when(is_unified, "intermediate").otherwise("staging")
+    layer = F.when(is_mart, MARTS_LAYER).when(is_unified, INTERMEDIATE_LAYER)
     return control_totals(relations).select(
         "relation",
-        layer.alias("layer"),
+        layer.otherwise(STAGING_LAYER).alias("layer"),
         F.when(is_mart, "table").otherwise("view").alias("stored_as"),
         "row_count",
         "spend",

@@ -18,7 +18,7 @@ from admart.sources.warehouse import Warehouse
 Transform = Callable[[DataFrame], DataFrame]
 Sink = Callable[[str, DataFrame], DataFrame]
 
-MARTS_LAYER = "marts"
+STAGING_LAYER, INTERMEDIATE_LAYER, MARTS_LAYER = "staging", "intermediate", "marts"
 
 
 @dataclass(frozen=True)
@@ -142,6 +142,6 @@ def _measured_columns(relation: str, frame: DataFrame) -> DataFrame:
 
     return frame.selectExpr(
         f"'{relation}' AS relation",
-        f"double({first_present('spend', 'total_spend')}) AS spend",
+        f"double({first_present('spend', 'cost', 'total_spend')}) AS spend",
         f"string({first_present('ad_group_name', 'campaign_name')}) AS name",
     )

@@ -1,9 +1,11 @@
 """Where jobs store their tables: plain Parquet folders, grouped by layer."""
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from operator import itemgetter
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from admart.runtime import fresh_folder, small_frame
 from admart.sources.files import Files
 from admart.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 WORK_FOLDER = "work"
 
 
@@ -23,8 +27,9 @@ def overwrite(
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def quoted(*parts: str) -> str:
+    """The name of a database, or of a relation in one, as SQL must have it."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 class Warehouse:
@@ -38,6 +43,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
         self.files = Files(spark)
+        if not root:
+            logger.info("No warehouse folder was given, so tables go to %s", self.root)
 
     def folder(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -80,12 +87,33 @@ class Warehouse:
     def register(self, layer: str, names: Iterable[str], database: str) -> None:
         """List stored tables in a database of the catalog, where other sessions can find them.
 
-        The entries are views on the files, so replacing or dropping one never touches any data.
+        The tables are external, so replacing or dropping an entry never touches any data.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for name in names:
-            view, files = f"{_quoted(database)}.{_quoted(name)}", _quoted(self.path(layer, name))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+            table = self._vacated(database, name)
+            self.spark.catalog.createTable(table, self._location(self.path(layer, name)), "parquet")
+            if any("=" in child for child in self.files.children(self.path(layer, name))):
+                self.spark.catalog.recoverPartitions(table)
+
+    def register_view(self, name: str, query: str, database: str) -> None:
+        """Keep a query in a database of the catalog, as a view that other sessions can read."""
+        self.spark.sql(f"CREATE VIEW {self._vacated(database, name)} AS {query}")
+
+    def _vacated(self, database: str, name: str) -> str:
+        """See that the database exists and has no entry of that name; return the full name."""
+        catalog, entry = self.spark.catalog, quoted(database, name)
+        home = self._location(self.folder(f"{database}.db"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{at}}", at=home)
+        if catalog.tableExists(entry):
+            kind = catalog.getTable(entry).tableType
+            if kind == "MANAGED":
+                raise ValueError(f"{entry} is a managed table; replacing it would delete its data.")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {entry}")
+        return entry
+
+    def _location(self, path: str) -> str:
+        """A path in full. The catalog would look for a relative one in its own folder."""
+        return unquote(self.files.uri(path))
 
     @contextmanager
     def scratch(self) -> Iterator[Callable[..., DataFrame]]:

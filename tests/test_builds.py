@@ -5,17 +5,19 @@ from pathlib import Path
 import pytest
 
 from admart.catalog import JOBS
+from admart.feeds import GOOGLE
 from admart.plans.checks import dq_report
 from admart.plans.dashboard import files_to_dashboard
-from admart.plans.export import export_marts_csv
+from admart.plans.export import export_marts_csv, read_exports
 from admart.plans.marts import WEEKLY_ATTRIBUTES, WEEKLY_METRICS, build_marts, kpi_rollup
-from admart.plans.model import FACT, MARTS, stored_star
-from admart.plans.release import Releases, gated_release
+from admart.plans.model import FACT, MARTS, store_marts, stored_star
+from admart.plans.publishing import publish_catalog_layers
+from admart.plans.release import Releases, compare_releases, export_live_release, gated_release
 from admart.plans.resume import ResumableBuild
 from admart.sources.tables import read_raw_feeds
 from admart.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
-from tests.data import ad, data_files, day, delivery, line, report, values
+from tests.data import ad, data_files, day, delivery, frame, line, report, values
 
 
 def fail_writing(monkeypatch, table: str) -> None:
@@ -94,6 +96,62 @@ def test_clean_feeds_are_released_in_full(spark, source):
     assert values(attempts) == [("all", 2, True, 2, 100.0), ("sound", 1, True, 1, 50.0)]
 
 
+def test_the_export_stays_the_last_good_release(spark, source, warehouse, monkeypatch):
+    attempts = export_live_release(spark, source([ad(), ad(group="g2", spend=-1)]), warehouse.root)
+    assert set(values(attempts, "exported_release", "row_count")) == {("sound", 1)}
+    releases = Releases(warehouse)
+    export = releases.exported()
+    contents = {path: path.read_bytes() for path in Path(export.folder).glob("*/*.csv")}
+    assert {path.parent.stem for path in contents} == set(MARTS)
+
+    raw = read_raw_feeds(spark, source([ad(on=day(1))]))
+    raw[GOOGLE] = raw[GOOGLE].where("cost > 0")
+    assert releases.publish(releases.prepare(raw))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("admart.plans.export.read_export", lambda *_: 1 / 0)
+        releases.export_live()
+    assert releases.exported() == export
+    assert {path: path.read_bytes() for path in Path(export.folder).glob("*/*.csv")} == contents
+
+    assert releases.export_live() != export
+    assert read_exports(releases.live())[FACT].count() == 2
+
+
+def test_published_layers_last_and_only_the_views_follow_new_rows(spark, awkward_dir, warehouse):
+    first = values(publish_catalog_layers(spark, awkward_dir, warehouse.root, "t_"))
+    again = publish_catalog_layers(spark, warehouse.folder("raw"), warehouse.root, "t_")
+    assert values(again) == first
+    other = spark.newSession()
+    for name in ("t_staging.stg_google_ads", "t_intermediate.int_ads_unified", "t_marts.dim_date"):
+        assert_matches_sql(other.table(name), JOBS[name.split(".")[1]], awkward_dir)
+
+    names = ("t_intermediate.int_ads_unified", f"t_marts.{FACT}")
+    other.sql("INSERT INTO t_raw.raw_google_ads (campaign_id) VALUES ('added')")
+    assert other.table(names[0]).count() == other.table(names[1]).count() + 1
+
+
+def test_a_managed_table_is_never_replaced(spark, warehouse):
+    warehouse.write("marts", "precious", spark.range(1))
+    spark.range(3).write.saveAsTable("default.precious")
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.register("marts", ["precious"], "default")
+    assert spark.table("default.precious").count() == 3
+
+
+def test_any_two_stored_releases_are_compared_as_multisets(spark, warehouse):
+    old, new = (Warehouse(spark, warehouse.folder(side)) for side in ("old", "new"))
+    steady = ad("facebook", frequency=float("nan"))
+    store_marts(frame(spark, [steady, ad(spend=1), ad(spend=1), ad(spend=4)]), old)
+    store_marts(frame(spark, [ad(spend=4), ad(spend=1), ad(spend=4), steady]), new)
+    files = data_files(old.root), data_files(new.root)
+
+    changes = compare_releases(spark, "", warehouse.root, old.root, new.root)
+    assert values(changes, "mart") == sorted(set(MARTS) - {"dim_date", "dim_platform"})
+    assert (FACT, "changed", 3, 3, 6.0, 9.0) in values(changes.drop("row_key"))
+    assert compare_releases(spark, "", warehouse.root, old.root, old.root).isEmpty()
+    assert (data_files(old.root), data_files(new.root)) == files
+
+
 def test_the_dashboard_gets_exports_only_of_checked_marts(spark, source, warehouse):
     files = [
         delivery(1, report(line(spend=1)), name="march.csv"),
