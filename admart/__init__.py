@@ -1,3 +1,3 @@
 """Advertising analytics on Spark: load, conform, model, check and publish daily ad reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,17 +15,21 @@ from admart.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+    }
+
+
+JOBS = jobs_of(
     *(loads, marts, publishing, checks, release, resume, export, dashboard),
     *(quality, restatements, analytics, modelling, streaming),
 )
-
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
-}

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +15,11 @@ from admart.sources.csv_export import DIALECT, read_export
 CHECKS_FAILED = 1
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """Describe every job's arguments, as read from its signature and docstring."""
-    parser = argparse.ArgumentParser(prog="admart", description="Advertising analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="admart", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
@@ -56,15 +56,15 @@ def _save(result: DataFrame, path: str, file_format: str) -> DataFrame:
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. The exit status is 1 if its result is a check report with a failure."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output, file_format, shown = map(options.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = create_session(f"admart {name}")
-    result: DataFrame = JOBS[name](spark, **options)
+    result: DataFrame = jobs[name](spark, **options)
     if output:
         result = _save(result, output, file_format)
     if shown:
