@@ -13,28 +13,12 @@ from admart.llm.packing import pack_documents
 from admart.llm.secret_scan import ENTROPY, KNOWN_PATTERNS, scan_secrets
 from admart.llm.sharding import SlotMapStore, plan_shards
 from admart.llm.steps import settle
+from admart.llm.tables import held_out, read_table, training_labels
 from admart.llm.toxicity import NEUTRAL_THRESHOLD, score_toxicity
 from admart.operators.ordering import with_neighbours
 from admart.runtime import fresh_folder
-from admart.sources.tables import table_path
 
 QUERY_EVERY = 20
-FOLDS = 5
-
-
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Open `documents`, `labels`, `embeddings` or `pages`."""
-    return spark.read.parquet(table_path(source_dir, name))
-
-
-def held_out() -> Column:
-    """True for the fifth of all ids whose labels are kept from training, to measure accuracy."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
-
-
-def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The labels that models may learn from."""
-    return read_table(spark, source_dir, "labels").where(~held_out())
 
 
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

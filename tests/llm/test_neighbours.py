@@ -9,6 +9,7 @@ from admart.llm import jobs
 from admart.llm.buckets import MEMBER_BYTES
 from admart.llm.neighbours import LearnedIndex, nearest_neighbours
 from admart.llm.routing import balanced_parts, directions, neighbour_graph
+from admart.llm.tables import read_table
 from admart.runtime import small_frame
 from tests.data import values
 from tests.llm.corpus import with_clashing_columns
@@ -57,7 +58,7 @@ def test_few_probes_reach_the_recall_on_clusters_from_a_small_sample(spark):
 
 
 def test_the_job_reaches_its_recall_with_exact_scores(spark, large_dir):
-    table = jobs.read_table(spark, large_dir, "embeddings").orderBy("vec_id").collect()
+    table = read_table(spark, large_dir, "embeddings").orderBy("vec_id").collect()
     matrix = np.array([row.embedding for row in table])
     found, truth = values(jobs.nearest_neighbours(spark, large_dir), *COLUMNS), brute_force(matrix)
     assert [row[:2] for row in found] == [row[:2] for row in truth]

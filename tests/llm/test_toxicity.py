@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from admart.llm import convnet
 from admart.llm.convnet import ConvNet
-from admart.llm.jobs import held_out, read_table, toxicity_scores
+from admart.llm.jobs import toxicity_scores
+from admart.llm.tables import held_out, read_table
 from admart.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity
 from admart.runtime import small_frame
 from tests.data import values
