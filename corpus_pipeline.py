@@ -7,11 +7,11 @@ All but the last return the columns of `documents`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm.jobs import read_table, training_labels
 from admart.llm.line_dedup import dedup_lines
 from admart.llm.mixing import mix_documents
 from admart.llm.near_dedup import drop_near_duplicates
 from admart.llm.packing import pack_documents
+from admart.llm.tables import read_table, training_labels
 from admart.llm.toxicity import drop_toxic
 from admart.sources.warehouse import Warehouse
 
