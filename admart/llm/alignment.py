@@ -9,6 +9,8 @@ from bisect import bisect_left
 from collections.abc import Hashable, Iterator, Sequence
 
 STRIP_COLUMNS = 256
+# Under a wide limit these bands are tried first, since copies of long texts mostly differ little.
+NARROW_LIMITS = (512, 8192)
 
 Symbols = Sequence[Hashable]
 
@@ -19,12 +21,19 @@ def edit_distance_within(first: Symbols, second: Symbols, limit: int) -> int | N
     Returns None as soon as it is certain that more than `limit` are needed.
     """
     short, long = sorted((first, second), key=len)
-    distance = len(long) - len(short)
-    if distance > limit:
+    if len(long) - len(short) > limit:
         return None
     short, long = _without_shared_start(short, long)
     short, long = _without_shared_start(short[::-1], long[::-1])
+    for narrow in NARROW_LIMITS:
+        worth_trying = len(long) - len(short) <= narrow < limit // 8
+        if worth_trying and (distance := _aligned(short, long, narrow)) is not None:
+            return distance
+    return _aligned(short, long, limit)
+
 
+def _aligned(short: Symbols, long: Symbols, limit: int) -> int | None:
+    distance = len(long) - len(short)
     slack = (limit - distance) // 2
     width = distance + 2 * slack + 1
     band, last_diagonal = (1 << width) - 1, 1 << (distance + slack)

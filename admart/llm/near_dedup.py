@@ -26,6 +26,8 @@ from admart.llm.words import GOLDEN_RATIO, Words, scramble, small_batches
 from admart.operators.components import connected_components
 from admart.operators.joins import lookup
 
+HASHES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -67,8 +69,12 @@ class OrderMinHash:
         for sequence in sequences:
             labelled = _occurrence_labelled(sequence)
             taken = min(self.sketch_shingles, len(labelled))
-            lowest = np.argpartition(seeds * labelled, taken - 1, axis=1)[:, :taken]
-            yield (labelled[np.sort(lowest, axis=1)] * places[:, :taken]).sum(axis=1).view(np.int64)
+            lowest = np.empty((len(seeds), taken), np.intp)
+            at_once = max(HASHES_AT_ONCE // len(labelled), 1)
+            for start in range(0, len(seeds), at_once):
+                hashes = seeds[start : start + at_once] * labelled
+                lowest[start : start + at_once] = np.argpartition(hashes, taken - 1)[:, :taken]
+            yield (labelled[np.sort(lowest)] * places[:, :taken]).sum(axis=1).view(np.int64)
 
     def edits_allowed(self, longer: np.ndarray | int) -> np.ndarray:
         # The small term keeps rounding from excluding a pair that is exactly at the threshold.

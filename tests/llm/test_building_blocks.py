@@ -54,6 +54,13 @@ def test_long_sequences_are_aligned_right_at_the_limit():
             assert edit_distance_within(first, second, distance - 1) is None
 
 
+def test_a_narrow_band_that_fails_is_widened():
+    first = list(range(30_000))
+    for edits in (3, 600):
+        second = [-1 if symbol % (30_000 // edits) == 0 else symbol for symbol in first]
+        assert edit_distance_within(first, second, 6000) == edits
+
+
 def test_tiles_are_small_and_bring_every_seeker_to_every_offer_once(spark):
     members = spark.range(300).select(
         F.col("id").alias("node"),
