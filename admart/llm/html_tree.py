@@ -109,7 +109,7 @@ class _Builder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         if tag in TABLE_PARTS:
-            if not self._innermost(["table"]):
+            if self._innermost(["table"]) <= self._innermost(["template"]):
                 self.text(" ")
                 return
             self._make_room_in_table(tag)

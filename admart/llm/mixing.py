@@ -87,13 +87,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    measured = settle(_measured(docs, recipe))
+    measured = settle(_measured(docs, recipe).withColumn("row", F.monotonically_increasing_id()))
     by_source = F.col("source").asc_nulls_last()
     sources = _targets(measured, by_source, recipe)
 
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "document"), 12)
     drawn = measured.withColumn("key", -F.log((bits + 0.5) / 2**52) / F.col("quality"))
-    ordered = with_running_totals(drawn, [by_source, "key", "document"], {"size": "size"})
+    ordered = with_running_totals(drawn, [by_source, "key", "document", "row"], {"size": "size"})
 
     size, source_size = F.col("size"), F.col("source_size")
     epochs = F.floor(F.col("target") / source_size)

@@ -12,12 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.documents import DOCUMENT, keyed_texts
 from admart.llm.hilbert import hilbert_keys
-from admart.llm.steps import settle
+from admart.llm.steps import let, settle
 from admart.llm.tokens import Encoder, read_tokenizer
 from admart.llm.words import small_batches
 from admart.operators.ordering import with_neighbours, with_running_totals
@@ -77,16 +77,24 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """Join pieces into rows of `sequence_id`, padded `token_ids`, `doc_ids` and their `lengths`."""
+    """Join pieces into rows of `sequence_id`, `token_ids`, `doc_ids` and their `lengths`.
+
+    A sequence that is not full is padded, unless its length is a power of two.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
-    padding = F.lit(np.array(pad_id, TOKEN).tobytes())
+
+    def padded(ids: Column) -> Column:
+        padding = F.lit(np.array(pad_id, TOKEN).tobytes())
+        full = F.rpad(ids, sequence_length * TOKEN.itemsize, padding)
+        return F.when(F.bit_count(F.length(ids)) == 1, ids).otherwise(full)
+
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(joined, sequence_length * TOKEN.itemsize, padding).alias("token_ids"),
+            let(joined, padded).alias("token_ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

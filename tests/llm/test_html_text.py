@@ -49,6 +49,7 @@ PAGES = {
         "<table><tr><td rowspan=2>a<td colspan=2>wide cell<td>z<tr><td>b<td>c<br>d<td>e</table>",
         "a  wide cell  z\n   b  c       e\n      d",
     ),
+    "row template": ("<table><template><tr><td>a</td></tr></template><tr><td>b", "b"),
     "wide letters": ("<table><tr><td>日本<td>a<tr><td>é<td>b", "日本  a\né     b"),
     "nested tables": (
         "<table>stray<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>g",

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from admart.llm.hilbert import hilbert_keys
-from admart.llm.jobs import packing_manifest, read_table
+from admart.llm.jobs import packing_manifest
 from admart.llm.packing import assemble_sequences, pack_documents
+from admart.llm.tables import read_table
 from admart.llm.tokens import Encoder, read_tokenizer
 from tests.data import values
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -95,5 +96,11 @@ def test_the_manifest_has_gapless_sequences_and_the_right_checksums(spark, small
     assert position == sum(map(len, ids.values()))
 
 
+@pytest.mark.parametrize("tokens, stored", [(8, 8), (9, 4096)])
+def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokens, stored):
+    pieces = pack_documents(documents(spark, [(number, "") for number in range(tokens)]))
+    assert len(assemble_sequences(pieces).first().token_ids) == 4 * stored
+
+
 def test_no_rows(spark):
     assert assemble_sequences(pack_documents(documents(spark, []))).isEmpty()
