@@ -22,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARKETS_AT_ONCE = 32
 # Advertising is taken to have run before the first day as it did in this many days after it.
 OPENING_DAYS = 7
+# That is a guess. It adds an error of this many times the noise, of which a share lasts to each
+# next day.
+OPENING_DOUBT, DOUBT_KEPT = 5.0, 0.75
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ class Markets:
         days_seen = self.seen.sum(axis=1).clip(min=1)
         size = ((self.counted * self.seen).sum(axis=1) / days_seen).clip(min=1)
         # Noise grows with a market, so errors are measured as shares of its usual day.
-        self._weights = self.seen / size[:, None]
+        doubt = OPENING_DOUBT * DOUBT_KEPT ** (layout.days - layout.days[0])
+        self._weights = self.seen / size[:, None] / np.hypot(1, doubt)
         self._log_size = np.log(size / layout.usual_conversions)[:, None, None]
 
         log_demand, log_ceiling, log_half, logit_carry, powers = layout.split(parameters)
@@ -66,8 +70,8 @@ class Markets:
         self._per_stock = ceiling * (room - stock) / room**2
         self._marginal = self._per_stock * stock
 
-        self._demand = np.exp(log_demand) * self.seen
-        organic = self.counted - self.added.sum(axis=2)
+        self._demand = np.exp(log_demand) * self._weights
+        organic = (self.counted - self.added.sum(axis=2)) * self._weights
         level = (self._demand * organic).sum(axis=1) / (self._demand**2).sum(axis=1).clip(min=1e-30)
         self.baseline = np.outer(level.clip(min=0), np.exp(log_demand))
 

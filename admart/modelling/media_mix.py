@@ -31,7 +31,8 @@ CHANNEL = ("platform", "campaign_objective")
 HELD_OUT_ONE_MARKET_IN = 4
 
 # Prior standard deviations of log demand: between weekdays, in trend and seasons, and day to day.
-WEEKDAY_SPREAD, SEASON_SPREAD, DAY_SPREAD = 0.3, 0.3, 0.01
+# The seasonal one is wide, so that a sharp peak counts as demand and does not bend the channels.
+WEEKDAY_SPREAD, SEASON_SPREAD, DAY_SPREAD = 0.3, 1.5, 0.01
 SEASON_DAYS = 120
 # Those of a log ceiling, a log half saturation and a logit carry-over, and of a power of size.
 SHAPE_SPREADS, POWER_SPREAD = (2.0, 1.0, 1.5), 0.5

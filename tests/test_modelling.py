@@ -243,7 +243,9 @@ def test_the_media_mix_tells_planted_effects_from_a_large_baseline(spark):
     assert tiktok.baseline_conversions == pytest.approx(total - caused, rel=0.03)
     assert tiktok.carry_over == pytest.approx(0.6, abs=0.03)
     assert tiktok.marginal_cpa > tiktok.incremental_cpa
-    assert google.reported_conversions == total and google.incremental_high < total / 50
+    assert tiktok.incremental_low < caused < tiktok.incremental_high
+    assert google.reported_conversions == total
+    assert google.incremental_low == 0 and google.incremental_conversions < total / 50
     tested = model.backtest.toPandas()
     errors = tested[["modelled", "season_only"]].sub(tested.conversions, axis=0).abs().mean()
     assert tested.ad_date.nunique() == 28 and errors.modelled < errors.season_only / 2
