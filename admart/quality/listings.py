@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from admart.feeds import GRAIN, Feed
 from admart.functions.columns import any_of, named
-from admart.functions.keys import key_text
+from admart.functions.keys import fingerprint, key_text
 from admart.functions.metrics import metric_columns, social_engagements
 from admart.operators.conform import conform
 from admart.quality.rules import FACT_RANGES, FUNNEL_RULES, REQUIRED_COLUMNS, exceeds
@@ -57,10 +57,13 @@ def duplicate_grains(feed: Feed, raw: DataFrame) -> DataFrame:
     """The ad-group days that a feed reports more than once.
 
     A `version_count` of 1 means exact repeats. `excess_spend` is what would leave the totals if
-    only the dearest row were kept.
+    only the dearest row were kept. Of the other columns, only a fingerprint is shuffled.
     """
     conformed = conform(feed, raw)
-    versions = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
+    version = fingerprint(*conformed.columns)
+    versions = conformed.groupBy(*GRAIN, "spend", version["high"], version["low"]).agg(
+        F.count("*").alias("copies")
+    )
     excess = F.sum(F.col("spend") * F.col("copies")) - F.max("spend")
     grains = versions.groupBy(*GRAIN).agg(
         F.sum("copies").alias("row_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admart.feeds import Feed
 from admart.functions.arithmetic import or_zero
 from admart.operators.conform import as_raw, conform
-from admart.quality.screening import with_reason
+from admart.quality.screening import contested_keys, with_reason
 from admart.runtime import in_parallel, materialize
 from admart.sources.warehouse import Warehouse
 
@@ -46,19 +46,21 @@ def split_feed(feed: Feed, raw: DataFrame, warehouse: Warehouse) -> Split:
     Raises `RuntimeError` unless the stored rows and the dropped repeats add up to the input.
     """
     conformed, is_fit = conform(feed, raw.select(*feed.columns)), F.isnull("reason")
-    screened = materialize(with_reason(conformed))
-    doubtful = screened.where(~is_fit).groupBy(*conformed.columns)
-    judged = materialize(with_reason(doubtful.agg(F.count("*").alias("copies"))))
-    fit = screened.where(is_fit).unionByName(judged.where(is_fit).drop("copies"))
-    tables = {
-        ACCEPTED_LAYER: as_raw(feed, fit),
-        QUARANTINE_LAYER: as_raw(feed, judged.where(~is_fit), extra=["reason"]),
-    }
-
-    def store(layer: str) -> DataFrame:
-        return warehouse.replace(layer, feed.raw_table, tables[layer])
-
-    accepted, quarantined = in_parallel(warehouse.spark, store, tables).values()
+    with warehouse.scratch() as keep:
+        # Stored, the few contested keys have a size by which Spark can decide to broadcast them.
+        screened = with_reason(conformed, keep(contested_keys(conformed)))
+        doubtful = screened.where(~is_fit).groupBy(*conformed.columns)
+        judged = materialize(with_reason(doubtful.agg(F.count("*").alias("copies"))))
+        fit = screened.where(is_fit).unionByName(judged.where(is_fit).drop("copies"))
+        tables = {
+            ACCEPTED_LAYER: as_raw(feed, fit),
+            QUARANTINE_LAYER: as_raw(feed, judged.where(~is_fit), extra=["reason"]),
+        }
+
+        def store(layer: str) -> DataFrame:
+            return warehouse.replace(layer, feed.raw_table, tables[layer])
+
+        accepted, quarantined = in_parallel(warehouse.spark, store, tables).values()
     sizes = [frame.agg(F.count("*")).scalar() for frame in (raw, accepted, quarantined)]
     repeats = judged.agg(or_zero(F.sum(F.col("copies") - 1)).alias("repeats"))
     balance = Balance(feed.platform, *repeats.select(*sizes, "repeats").first())

@@ -15,7 +15,7 @@ from admart.plans.marts import build_marts
 from admart.quality.jobs import header_drift_report, redelivery_changes
 from admart.runtime import small_frame
 from admart.sources.csv_dialect import parse_value, split_fields, split_values
-from admart.sources.csv_export import read_export, write_export
+from admart.sources.csv_export import SINGLE_FILE_ROWS, read_export, write_export
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import delivery, header, line, report, values
@@ -237,6 +237,11 @@ def test_a_cut_is_told_from_a_correction_and_from_a_new_header(spark, source):
     assert_matches_sql(changes, redelivery_changes, folder)
 
 
+def test_a_large_table_is_not_exported_as_one_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="too many rows"):
+        write_export(spark.range(SINGLE_FILE_ROWS + 1), str(tmp_path / "big"), single_file=True)
+
+
 def test_exported_text_survives_in_spark_and_in_a_standard_reader(spark, tmp_path):
     texts = [*awkward.NAMES, " ", "\r", "\n", '"', "\\", '\\"', "a\tb", "x" * 100_000]
     rows = [(text, place, place / 3 * 1e9) for place, text in enumerate(texts)]
