@@ -88,7 +88,9 @@ def plan_shards(
 ) -> SlotMap:
     """The first version of a map. Without records, the slots are dealt out in turn.
 
-    A slot is crowded if it would fill more than half a shard, as a huge group of copies does.
+    A slot is crowded if it would fill more than half a shard, as a huge group of copies does. A
+    record is never cut, however long, and a null size counts as 0. Ties between slots or shards go
+    to the lower number. Columns other than the key, the id and those of the size are ignored.
     """
     draft = SlotMap(key, record_id, shard_count, (UNPLACED,) * slot_count)
     slot_bytes = draft.measure(records, size)
