@@ -26,6 +26,7 @@ SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
 TOKEN = np.dtype("<u4")
 
+ENCODING_BATCH_BYTES = 3 << 20
 FEATURE_BITS = 10
 CURVE_DIMENSIONS = 6
 CURVE_BITS = 10
@@ -105,7 +106,7 @@ def _encode(
     definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, end = Encoder(definition.value), np.uint32(end_id)
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", size=ENCODING_BATCH_BYTES):
         documents = [np.append(ids, end) for ids in encoder.encode(batch["text"])]
         yield pa.record_batch(
             {
@@ -119,6 +120,7 @@ def _encode(
                 ],
             }
         )
+    encoder.forget()
 
 
 def _curve_keys(documents: list[np.ndarray]) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Turning texts into token ids inside a task."""
 
 import os
-from itertools import pairwise
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,22 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 750_000
+
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+# Marks that may follow a word. Without the apostrophe, which starts a contraction.
+CLOSING_MARKS = '.,;:!?")]%*#$@&-'
+
+
+class _Memo(dict):
+    """A dictionary that works out what it lacks."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._compute(key)
+        return value
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -25,40 +41,59 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words in a
-    row. Each distinct word is then tokenized once and remembered, which is many times faster.
+    Two shortcuts are taken if a probe shows that they change nothing for this tokenizer. If it
+    splits at white space and drops it, each distinct word is tokenized once and remembered. If it
+    also ignores case and splits off closing marks, a run of Latin letters goes straight to its
+    model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = " It's  a\ttest,\n\n. 12 3 é\x0bx\x0cy\r\n"
-        word_by_word = [token for word in probe.split() for token in self._ids(word)]
-        self.goes_by_words = self._ids(probe) == word_by_word
+        self._tokenize_prepared = self._tokenizer.model.tokenize
+        self._known = _Memo(self._of_word)
+        self._prepared = {ord(letter): self._prepare(letter) for letter in LATIN_LETTERS}
+
+        spaced = " It's  a\ttest,\n\n. 12 3 é\x0bx\x0cy\r\n"
+        self.goes_by_words = self._whole(spaced) == b"".join(map(self._whole, spaced.split()))
+        self._goes_by_letters = True
+        probes = [LATIN_LETTERS, "Déjà,", *(f"the{mark}{mark}." for mark in CLOSING_MARKS)]
+        self._goes_by_letters = all(self._whole(word) == self._of_word(word) for word in probes)
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text. No text may be null."""
         if not self.goes_by_words:
-            return [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+            return [np.frombuffer(self._whole(text), np.uint32) for text in texts.to_pylist()]
+        if len(self._known) > REMEMBERED_WORDS:
+            self.forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        spelled = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        spelled = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
         by_text = pa.ListArray.from_arrays(split.offsets, spelled.take(words.indices))
         joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
         return [np.frombuffer(ids, np.uint32) for ids in joined.to_pylist()]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _of_word(self, word: str) -> bytes:
+        run = word.rstrip(CLOSING_MARKS)
+        if not self._goes_by_letters or not run or run.strip(LATIN_LETTERS):
+            return self._whole(word)
+        if (lowered := run.lower()) != word:
+            return self._known[lowered] + self._known[word[len(run) :]]
+        tokens = self._tokenize_prepared(run if run.isascii() else run.translate(self._prepared))
+        return array("I", [token.id for token in tokens]).tobytes()
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32)
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ids.itemsize
-            packed = ids.tobytes()
-            self._known.update(zip(new, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
-        return [self._known[word] for word in words]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _prepare(self, letter: str) -> str:
+        """What the tokenizer's normaliser and pre-tokenizer make of a letter."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normaliser.normalize_str(letter) if normaliser else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text

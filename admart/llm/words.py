@@ -15,11 +15,13 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about a megabyte in the text columns, which bounds a task's work arrays."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], *columns: str, size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about `size` bytes in the text columns, which bounds a task's work arrays."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns) + ROW_BYTES
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
