@@ -50,6 +50,12 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.collect_list(meeting).alias("meetings"))
 
 
+def leaderless_meeting(bucket: Column) -> Column:
+    """An entry of `meetings` for a bucket of unknown size, in which nobody has been compared."""
+    unknown = F.lit(None).cast("bigint")
+    return F.struct(bucket.alias("bucket"), unknown.alias("leader"), unknown.alias("members"))
+
+
 def beside_leaders(candidates: DataFrame) -> DataFrame:
     """Pair each `node` and its `text` with each `leader` of its `meetings`, and `leader_text`."""
     leaders = F.array_remove(F.array_distinct("meetings.leader"), F.col("node"))
@@ -63,7 +69,7 @@ def followers(candidates: DataFrame, *carried: str) -> DataFrame:
     return (
         candidates.select("node", "meetings", size, *carried)
         .select("node", "bytes", *carried, F.inline("meetings"))
-        .where((F.col("members") > 2) & (F.col("node") != F.col("leader")))
+        .where("leader IS NULL OR members > 2 AND node != leader")
         .drop("leader", "members")
     )
 

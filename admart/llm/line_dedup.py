@@ -4,6 +4,7 @@ If two lines are at most t edits apart and the shorter is cut into t + 1 segment
 one of them unchanged, close to its place (Li, Deng, Wang and Feng, "Pass-Join", 2011). Each
 distinct line is therefore indexed under its segments and probes with the few substrings that could
 be another's segment. Only hashes are shuffled for that; texts are fetched for the lines that meet.
+Very many lines can share one segment, as those of a template do. They are split again by content.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.columns import filled
 from admart.llm import buckets
 from admart.llm.alignment import edit_distance_within
 from admart.llm.documents import keyed_texts, text_or_empty, with_findings
@@ -24,6 +26,8 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 COUNTS = ("lines_kept", "exact_lines_removed", "near_lines_removed")
 UTF32_BYTES = 4
 PROFILE_BITS = 8
+CROWDED_BUCKET = 128
+TILE_SIDE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def dedup_lines(
     docs: DataFrame,
     tolerance: Tolerance = Tolerance(),
     with_counts: bool = True,
-    tile_bytes: int = buckets.TILE_SIDE_BYTES,
+    tile_bytes: int = TILE_SIDE_BYTES,
 ) -> DataFrame:
     """Remove every line for which the corpus has an earlier line within the tolerance.
 
@@ -61,7 +65,7 @@ def dedup_lines(
     and texts of any length are compared whole. No rows in give no rows out.
     """
     firsts = buckets.numbered(_first_occurrences(docs, tolerance), "document", "line_no")
-    candidates = settle(_candidates(docs, firsts))
+    candidates = settle(_candidates(docs, firsts, tolerance))
     variants = candidates.join(_matched(candidates, tolerance, tile_bytes), "node", "left_semi")
     decisions = (
         firsts.select("document", F.col("line_no").alias("first"))
@@ -88,70 +92,69 @@ def _first_occurrences(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(NOT_BLANK))
     )
-    keys = let(F.encode("line", "UTF-32"), partial(_keys, tolerance))
     return (
-        lines.select(
+        _with_keys(lines, tolerance)
+        .select(
             F.xxhash64("line").alias("high"),
             F.xxhash64(F.lit(1), "line").alias("low"),
-            F.struct("document", "line_no", keys.alias("keys")).alias("occurrence"),
+            F.struct("document", "line_no", "keys").alias("occurrence"),
         )
         .groupBy("high", "low")
         .agg(F.min("occurrence").alias("first"))
-        .select("first.document", "first.line_no", "first.keys.*")
+        .select("first.*")
     )
 
 
-def _keys(tolerance: Tolerance, chars: Column) -> Column:
-    """A line's `buckets`, of which the first `segments` index it and the others only probe.
+def _with_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Add `keys`. The first `max_edits + 1` index a line, the rest probe; unused ones are null.
 
-    Lengths that round down to the same multiple of `chars_per_edit` share one index, so a line
-    probes its own index and at most the next shorter one. `chars` is the line in UTF-32, where
-    cutting out a substring needs no scan.
+    Lengths that round down to the same multiple of `chars_per_edit` form a band and share an index,
+    so a line probes its own band and at most the next shorter one.
     """
-    length = (F.length(chars) / UTF32_BYTES).cast("int")
-    band = (length / tolerance.chars_per_edit).cast("int")
-    edits, edits_below = (F.least(steps, F.lit(tolerance.max_edits)) for steps in (band, band - 1))
-    plans = F.array(*[_probe_plan(count) for count in range(tolerance.max_edits + 1)])
-
-    def substrings(band: Column, edits: Column, applies: Column) -> Column:
-        size = (band * tolerance.chars_per_edit / (edits + 1)).cast("int")
-
-        def key(size: Column, probe: Column) -> Column:
-            anchor = F.when(probe["segment"] < 0, length).otherwise(0)
-            start = anchor + probe["segment"] * size + probe["shift"]
-            content = F.substring(chars, start * UTF32_BYTES + 1, size * UTF32_BYTES)
-            return F.xxhash64(band, probe["segment"], content)
-
-        keys = let(size, lambda size: F.transform(plans[edits], lambda probe: key(size, probe)))
-        return F.when(applies & (edits > 0), keys).otherwise(F.array())
-
-    reaches_below = length % tolerance.chars_per_edit < edits_below
-    own = substrings(band, edits, F.lit(True))
-    below = substrings(band - 1, edits_below, reaches_below)
-    return F.struct((edits + 1).alias("segments"), F.concat(own, below).alias("buckets"))
+    step, length = tolerance.chars_per_edit, F.col("length")
+
+    def keys_in(band: Column) -> Iterator[Column]:
+        edits = F.least(band, F.lit(tolerance.max_edits))
+        size = (band * step / (edits + 1)).cast("int")
+        for least_edits, segment, shift in _probes(tolerance.max_edits):
+            start = segment * size + shift + (length if segment < 0 else 0)
+            content = F.substring("chars", start * UTF32_BYTES + 1, size * UTF32_BYTES)
+            yield F.when(band >= least_edits, F.xxhash64(band, F.lit(segment), content))
+
+    own = F.col("band")
+    below = F.when(length % step < F.least(own - 1, F.lit(tolerance.max_edits)), own - 1)
+    return (
+        # In UTF-32, cutting out a substring needs no scan.
+        lines.withColumn("chars", F.encode("line", "UTF-32"))
+        .withColumn("length", (F.length("chars") / UTF32_BYTES).cast("int"))
+        .withColumn("band", (length / step).cast("int"))
+        .withColumn("below", below)
+        .withColumn("keys", F.array(*keys_in(own), *keys_in(F.col("below"))))
+    )
 
 
-def _probe_plan(edits: int) -> Column:
-    """The segments, counted from the nearer end of the line, and the shifts at which to try each.
+def _probes(max_edits: int) -> list[tuple[int, int, int]]:
+    """The edits from which a segment is in use, the segment, and a shift to try; unshifted first.
 
-    Some unchanged segment has no more edits before it than segments before it, and likewise after
-    it. So it lies off its place by at most the number of segments between it and the nearer end.
+    Segments count 0, 1, ... from the start of a line and -1, -2, ... from its end, and each further
+    edit adds one in the middle. Some unchanged segment has no more edits before it than segments,
+    and likewise after it. So it lies off its place by at most its distance from the nearer end.
     """
     probes = []
-    for before in range(edits + 1):
-        after = edits - before
-        segment, reach = (before, before) if before <= after else (-after - 1, after)
-        probes += [(segment, shift) for shift in range(-reach, reach + 1)]
-    probes.sort(key=lambda probe: probe[1] != 0)
-    return F.array(
-        *[F.struct(F.lit(at).alias("segment"), F.lit(by).alias("shift")) for at, by in probes]
-    )
+    for edits in range(max_edits + 1):
+        reach, from_the_end = divmod(edits, 2)
+        segment = -reach - 1 if from_the_end else reach
+        probes += [(max(edits, 1), segment, shift) for shift in range(-reach, reach + 1)]
+    return sorted(probes, key=lambda probe: probe[2] != 0)
 
 
-def _candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The lines that meet another in some bucket, with their texts."""
-    postings = firsts.select("node", "segments", F.posexplode("buckets").alias("at", "bucket"))
-    met = buckets.shared_buckets(postings.withColumn("indexed", F.col("at") < F.col("segments")))
+    met = buckets.shared_buckets(
+        firsts.select("node", F.posexplode("keys").alias("place", "bucket"))
+        .where(filled("bucket"))
+        .withColumn("indexed", F.col("place") <= tolerance.max_edits)
+    )
     wanted = (
         firsts.join(met, "node")
         .groupBy("document")
@@ -177,7 +180,7 @@ def _matched(candidates: DataFrame, tolerance: Tolerance, tile_bytes: int) -> Da
     near_leader = buckets.beside_leaders(candidates).mapInArrow(match_leaders, "node bigint")
     near_leader = settle(near_leader.distinct())
     members = (
-        buckets.followers(candidates)
+        buckets.followers(_with_crowds_split(candidates, tolerance))
         .join(near_leader.withColumn("done", F.lit(True)), "node", "left")
         .withColumns({"seeks": F.isnull("done"), "offered": F.lit(True)})
         .drop("done")
@@ -187,6 +190,27 @@ def _matched(candidates: DataFrame, tolerance: Tolerance, tile_bytes: int) -> Da
     return near_leader.unionByName(near_other.select("node"))
 
 
+def _with_crowds_split(candidates: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Replace a line's crowded buckets by buckets that depend on all of it, and lose no match.
+
+    Deal the alphabet into 2t + 1 classes. An edit touches two at most, so two lines within t edits
+    read the same when all but the characters of some class are struck out.
+    """
+    classes = 2 * tolerance.max_edits + 1
+
+    def by_class(codes: Column) -> Column:
+        def meeting(number: Column) -> Column:
+            remainder = F.filter(codes, lambda code: code % classes == number)
+            return buckets.leaderless_meeting(F.xxhash64(number, remainder))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), meeting)
+
+    roomy = F.filter("meetings", lambda meeting: meeting["members"] <= CROWDED_BUCKET)
+    split = F.concat(roomy, let(F.transform(F.split("text", ""), F.ascii), by_class))
+    in_a_crowd = F.size(roomy) < F.size("meetings")
+    return candidates.withColumn("meetings", F.when(in_a_crowd, split).otherwise(roomy))
+
+
 def _match_tile(
     tolerance: Tolerance,
     node: Sequence[int],

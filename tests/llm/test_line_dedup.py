@@ -1,10 +1,11 @@
 """Line de-duplication against a comparison of every line with every earlier one."""
 
 import random
+from string import ascii_letters
 
 import pytest
 
-from admart.llm.buckets import MEMBER_BYTES
+from admart.llm import buckets
 from admart.llm.line_dedup import COUNTS, Tolerance, dedup_lines
 from tests.data import values
 from tests.llm.corpus import (
@@ -51,16 +52,28 @@ def test_random_variants_of_every_length_go_as_by_brute_force(spark, tolerance):
     assert values(result, "doc_id", "text", *COUNTS) == brute_force(texts, tolerance)
 
 
-def test_a_bucket_of_many_tiles_loses_no_match(spark):
+@pytest.mark.parametrize("alphabet, length, edits", [("abcd", 9, 9), (ascii_letters + "é🎉", 30, 3)])
+def test_a_crowded_bucket_of_many_tiles_loses_no_match(spark, alphabet, length, edits):
     chance = random.Random(4)
     opening = "every one of these lines begins alike: "
-    texts = [opening + "".join(chance.choices("abcd", k=9)) for _ in range(200)]
-    result = dedup_lines(documents(spark, enumerate(texts)), tile_bytes=25 * MEMBER_BYTES)
+    endings = [chance.choices(alphabet, k=length) for _ in range(100)]
+    endings += [edited(chance, ending, edits, alphabet) for ending in endings]
+    texts = [opening + "".join(ending) for ending in endings]
+    result = dedup_lines(documents(spark, enumerate(texts)), tile_bytes=25 * buckets.MEMBER_BYTES)
     expected = brute_force(texts, Tolerance())
     assert 30 < sum(row[-1] for row in expected) < 170
     assert values(result, "doc_id", "text", *COUNTS) == expected
 
 
+def test_unlike_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compare, tiles = buckets.links_in_tiles, []
+    monkeypatch.setattr(buckets, "links_in_tiles", lambda *it: tiles.append(it[0]) or compare(*it))
+    texts = [f"the one opening of them all, and {prose(seed, 20)[:90]}" for seed in range(5000)]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("lines_kept = 1").count() == 5000
+    pairs = sum(size**2 for _, size in tiles[0].groupBy("tile").count().collect())
+    assert pairs < 100 * len(texts)
+
+
 def test_odd_rows(spark):
     long_line = prose(1, 200_000)
     rows = [
