@@ -194,7 +194,7 @@ def _linked(candidates: DataFrame, method: OrderMinHash, tile_bytes: int) -> Dat
     roles = {"seeks": F.col("label") != F.col("usual"), "offered": F.lit(True)}
     members = settle(lookup(members, usual, ["bucket"]).withColumns(roles).drop("usual"))
     tiles = buckets.tiled(members, tile_bytes).join(candidates.select("node", "text"), "node")
-    bridges = buckets.links_in_tiles(tiles.drop("node"), partial(_link_tile, method))
+    bridges = settle(buckets.links_in_tiles(tiles.drop("node"), partial(_link_tile, method)))
 
     one_end = _labelled(links, labels).select("other", "label").toDF("node", "other")
     both_ends = _labelled(one_end, labels).select("label", "other")
