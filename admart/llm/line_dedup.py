@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions.columns import filled
 from admart.llm import buckets
 from admart.llm.alignment import edit_distance_within
 from admart.llm.documents import keyed_texts, text_or_empty, with_findings
+from admart.llm.segments import SegmentKeys
 from admart.llm.steps import let, settle
+from admart.llm.words import small_batches
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 COUNTS = ("lines_kept", "exact_lines_removed", "near_lines_removed")
-UTF32_BYTES = 4
 PROFILE_BITS = 8
 CROWDED_BUCKET = 128
 TILE_SIDE_BYTES = 1 << 19
@@ -65,7 +65,7 @@ def dedup_lines(
     and texts of any length are compared whole. No rows in give no rows out.
     """
     firsts = buckets.numbered(_first_occurrences(docs, tolerance), "document", "line_no")
-    candidates = settle(_candidates(docs, firsts, tolerance))
+    candidates = settle(_candidates(docs, firsts))
     variants = candidates.join(_matched(candidates, tolerance, tile_bytes), "node", "left_semi")
     decisions = (
         firsts.select("document", F.col("line_no").alias("first"))
@@ -92,12 +92,19 @@ def _first_occurrences(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(NOT_BLANK))
     )
+
+    @F.arrow_udf("array<bigint>")
+    def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keys = SegmentKeys(tolerance.max_edits, tolerance.chars_per_edit)
+        for batch in batches:
+            parts = small_batches([pa.record_batch({"line": batch})], "line")
+            yield pa.concat_arrays([keys.of(part["line"]) for part in parts])
+
     return (
-        _with_keys(lines, tolerance)
-        .select(
+        lines.select(
             F.xxhash64("line").alias("high"),
             F.xxhash64(F.lit(1), "line").alias("low"),
-            F.struct("document", "line_no", "keys").alias("occurrence"),
+            F.struct("document", "line_no", keys_of("line").alias("keys")).alias("occurrence"),
         )
         .groupBy("high", "low")
         .agg(F.min("occurrence").alias("first"))
@@ -105,55 +112,12 @@ def _first_occurrences(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _with_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Add `keys`. The first `max_edits + 1` index a line, the rest probe; unused ones are null.
-
-    Lengths that round down to the same multiple of `chars_per_edit` form a band and share an index,
-    so a line probes its own band and at most the next shorter one.
-    """
-    step, length = tolerance.chars_per_edit, F.col("length")
-
-    def keys_in(band: Column) -> Iterator[Column]:
-        edits = F.least(band, F.lit(tolerance.max_edits))
-        size = (band * step / (edits + 1)).cast("int")
-        for least_edits, segment, shift in _probes(tolerance.max_edits):
-            start = segment * size + shift + (length if segment < 0 else 0)
-            content = F.substring("chars", start * UTF32_BYTES + 1, size * UTF32_BYTES)
-            yield F.when(band >= least_edits, F.xxhash64(band, F.lit(segment), content))
-
-    own = F.col("band")
-    below = F.when(length % step < F.least(own - 1, F.lit(tolerance.max_edits)), own - 1)
-    return (
-        # In UTF-32, cutting out a substring needs no scan.
-        lines.withColumn("chars", F.encode("line", "UTF-32"))
-        .withColumn("length", (F.length("chars") / UTF32_BYTES).cast("int"))
-        .withColumn("band", (length / step).cast("int"))
-        .withColumn("below", below)
-        .withColumn("keys", F.array(*keys_in(own), *keys_in(F.col("below"))))
-    )
-
-
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """The edits from which a segment is in use, the segment, and a shift to try; unshifted first.
-
-    Segments count 0, 1, ... from the start of a line and -1, -2, ... from its end, and each further
-    edit adds one in the middle. Some unchanged segment has no more edits before it than segments,
-    and likewise after it. So it lies off its place by at most its distance from the nearer end.
-    """
-    probes = []
-    for edits in range(max_edits + 1):
-        reach, from_the_end = divmod(edits, 2)
-        segment = -reach - 1 if from_the_end else reach
-        probes += [(max(edits, 1), segment, shift) for shift in range(-reach, reach + 1)]
-    return sorted(probes, key=lambda probe: probe[2] != 0)
-
-
-def _candidates(docs: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The lines that meet another in some bucket, with their texts."""
     met = buckets.shared_buckets(
-        firsts.select("node", F.posexplode("keys").alias("place", "bucket"))
-        .where(filled("bucket"))
-        .withColumn("indexed", F.col("place") <= tolerance.max_edits)
+        firsts.select("node", F.explode("keys").alias("key")).withColumns(
+            {"bucket": F.shiftright("key", 1), "indexed": F.col("key") % 2 != 0}
+        )
     )
     wanted = (
         firsts.join(met, "node")
