@@ -45,6 +45,8 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
         )
         .where(F.col("indexed") & (F.col("members") > 1))
     )
+    # A partition has far fewer shared buckets than postings; hashing them saves sorting those.
+    shared = shared.hint("shuffle_hash")
     members = lookup(postings.select("node", "bucket"), shared, ["bucket"], "inner")
     meeting = F.struct("bucket", "leader", "members")
     return members.groupBy("node").agg(F.collect_list(meeting).alias("meetings"))
