@@ -116,6 +116,16 @@ def as_one_market(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def solve_symmetric(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system for a vector or a matrix, by its eigenvectors.
+
+    `np.linalg.solve` and `inv` are not safe here. Some OpenBLAS builds deadlock in their threaded
+    LU factorisation once the process has forked, and starting a Spark session forks it.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    return (vectors / values) @ (vectors.T @ right)
+
+
 def _market_counts(tallies: DataFrame, held_out_days: int) -> DataFrame:
     usable = tallies.where(filled("market_id", "date", "conversions"))
     last_day = usable.agg(F.max(F.unix_date("date"))).scalar()
@@ -163,7 +173,7 @@ def _prior(layout: Layout, channels: list[Row]) -> tuple[np.ndarray, np.ndarray]
     )
     spreads = np.append(np.repeat(SHAPE_SPREADS, len(channels)), [POWER_SPREAD] * 2)
     precision = np.diag(np.append(np.zeros(len(apart)), spreads**-2))
-    precision[: len(apart), : len(apart)] = np.linalg.inv(demand_covariance)
+    precision[: len(apart), : len(apart)] = solve_symmetric(demand_covariance, np.eye(len(apart)))
 
     mean = np.zeros(len(precision))
     _, log_ceiling, log_half, _, powers = layout.split(mean)
@@ -195,7 +205,7 @@ class _Posterior:
         """Find the most probable parameters by Levenberg-Marquardt steps."""
         best, damping = self._at(start, trial), 1.0
         for _ in range(MAX_STEPS):
-            step = np.linalg.solve(best.curvature + damping * np.eye(len(start)), best.descent)
+            step = solve_symmetric(best.curvature + damping * np.eye(len(start)), best.descent)
             if step @ best.descent / 2 < LEAST_GAIN:
                 break
             # The approximation does not hold across a factor of e, so such a step is not tried.
@@ -235,7 +245,8 @@ def _effects(fit: _Point, layout: Layout, channels: list[Row]) -> list[tuple]:
     added, marginal = by_shape[0], -by_shape[1]
     slopes = np.hstack([np.diag(each) for each in by_shape])
     shapes = slice(len(layout.days), len(layout.days) + slopes.shape[1])
-    variances = np.diag(slopes @ np.linalg.inv(fit.curvature)[shapes, shapes] @ slopes.T)
+    covariance = solve_symmetric(fit.curvature, np.eye(len(fit.curvature)))
+    variances = np.diag(slopes @ covariance[shapes, shapes] @ slopes.T)
     # Days that err together hold less evidence than their number suggests.
     _, squares, lagged = fit.sums["errors"][0]
     persistence = np.clip(lagged / (squares or 1), 0, 0.95)

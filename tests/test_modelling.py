@@ -2,6 +2,8 @@
 
 import math
 import random
+import subprocess
+import sys
 from decimal import Decimal
 
 import numpy as np
@@ -255,6 +257,22 @@ def test_the_media_mix_tells_planted_effects_from_a_large_baseline(spark):
     assert wide > 5 * narrow
 
 
+SOLVE_AFTER_FORK = """
+import os
+import numpy as np
+from admart.modelling.media_mix import solve_symmetric
+
+if os.fork() == 0:
+    os._exit(0)
+assert np.allclose(solve_symmetric(np.eye(400) + 1, np.ones(400)), 1 / 401)
+"""
+
+
+def test_large_systems_are_solved_in_a_process_that_has_just_forked(pytestconfig):
+    command = [sys.executable, "-c", SOLVE_AFTER_FORK]
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 def test_ads_add_about_a_third_of_the_sample_conversions(spark, medium_dir, warehouse):
     effects = jobs.media_mix_model(spark, medium_dir, warehouse.root).toPandas()
     assert effects.eval("0 <= incremental_low <= incremental_conversions <= incremental_high").all()
