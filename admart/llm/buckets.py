@@ -76,22 +76,26 @@ def followers(candidates: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def tiled(members: DataFrame, side_bytes: int = TILE_SIDE_BYTES) -> DataFrame:
-    """Copy members into tiles, so that in each bucket every seeker meets every offer exactly once.
-
-    Needs `bucket`, `node`, the payload's size in `bytes`, and the flags `seeks` and `offered`.
-    Adds `tile`, and leaves each flag set only in the tiles where the member has that role.
-    """
+def grids(members: DataFrame, side_bytes: int) -> DataFrame:
+    """The `rows` and `columns` of tiles that each `bucket` with both seekers and offers needs."""
 
     def blocks(role: str) -> Column:
         load = F.sum(F.when(F.col(role), F.col("bytes") + MEMBER_BYTES))
         return F.ceil(load / side_bytes)
 
-    grids = (
+    return (
         members.groupBy("bucket")
         .agg(blocks("seeks").alias("rows"), blocks("offered").alias("columns"))
         .where((F.col("rows") > 0) & (F.col("columns") > 0))
     )
+
+
+def tiled(members: DataFrame, side_bytes: int = TILE_SIDE_BYTES) -> DataFrame:
+    """Copy members into tiles, so that in each bucket every seeker meets every offer exactly once.
+
+    Needs `bucket`, `node`, the payload's size in `bytes`, and the flags `seeks` and `offered`.
+    Adds `tile`, and leaves each flag set only in the tiles where the member has that role.
+    """
     own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("rows", "columns"))
 
     def stripe(role: str, count: str, place: Callable[[Column], Column]) -> Column:
@@ -107,7 +111,8 @@ def tiled(members: DataFrame, side_bytes: int = TILE_SIDE_BYTES) -> DataFrame:
         "seeks": F.col("seeks") & (F.expr("place div columns") == own_row),
         "offered": F.col("offered") & (F.col("place") % F.col("columns") == own_column),
     }
-    placed = lookup(members, grids, ["bucket"], "inner").withColumn("place", F.explode(places))
+    in_grids = lookup(members, grids(members, side_bytes), ["bucket"], "inner")
+    placed = in_grids.withColumn("place", F.explode(places))
     return placed.withColumns(roles).drop("bytes", "rows", "columns", "place")
 
 

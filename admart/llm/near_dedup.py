@@ -4,7 +4,8 @@ A document is its sequence of shingles, the runs of five lower-cased words. A sk
 shingles that hash lowest, each labelled with how often it came before, and keeps them in text order
 (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 Documents agree on a sketch only if they share content in the same order. Those that agree on any
-are aligned, and linked if their edit similarity reaches the threshold.
+are aligned, and linked if their edit similarity reaches the threshold. A passage that very many
+different documents share makes them all agree; counting their shingles clears those in linear time.
 """
 
 import hashlib
@@ -27,6 +28,8 @@ from admart.operators.components import connected_components
 from admart.operators.joins import lookup
 
 HASHES_AT_ONCE = 1 << 20
+# Beyond this many rows of tiles, counting a bucket's shingles is cheaper than copying its texts.
+CROWDED_TILE_ROWS = 2
 
 
 @dataclass(frozen=True)
@@ -193,6 +196,7 @@ def _linked(candidates: DataFrame, method: OrderMinHash, tile_bytes: int) -> Dat
     )
     roles = {"seeks": F.col("label") != F.col("usual"), "offered": F.lit(True)}
     members = settle(lookup(members, usual, ["bucket"]).withColumns(roles).drop("usual"))
+    members = without_loners(members, candidates.select("node", "text"), method, tile_bytes)
     tiles = buckets.tiled(members, tile_bytes).join(candidates.select("node", "text"), "node")
     bridges = settle(buckets.links_in_tiles(tiles.drop("node"), partial(_link_tile, method)))
 
@@ -205,6 +209,55 @@ def _linked(candidates: DataFrame, method: OrderMinHash, tile_bytes: int) -> Dat
     return settle(relabelled.select("node", F.coalesce("merged", "label").alias("label")))
 
 
+def without_loners(
+    members: DataFrame, texts: DataFrame, method: OrderMinHash, tile_bytes: int
+) -> DataFrame:
+    """Take out of crowded buckets the seekers that cannot be similar to anyone of another `label`.
+
+    `members` is as for `buckets.tiled`, and `texts` has each `node` and its `text`. Every shingle
+    that no other label holds costs an edit, so a text with too many of them has no link to lose.
+    """
+    crowded = settle(
+        buckets.grids(members, tile_bytes)
+        .where(F.col("rows") > CROWDED_TILE_ROWS)
+        .select("bucket", F.lit(True).alias("crowded"))
+    )
+    if crowded.isEmpty():
+        return members
+    flagged = lookup(members, crowded, ["bucket"])
+    crowd = flagged.where("crowded").groupBy("node", "label").agg(F.bool_or("seeks").alias("seeks"))
+    postings = _shingle_postings(settle(crowd.join(texts, "node")), method)
+    shared = (
+        postings.groupBy("shingle")
+        .agg((F.min("label") != F.max("label")).alias("shared"))
+        .where("shared")
+    )
+    hopeful = (
+        lookup(postings.where("seeks"), shared.hint("shuffle_hash"), ["shingle"], "inner")
+        .groupBy("node")
+        .agg((F.count("*") >= F.max("needed")).alias("hopeful"))
+    )
+    judged = lookup(flagged, settle(hopeful), ["node"])
+    return settle(judged.where("crowded IS NULL OR NOT seeks OR hopeful").select(members.columns))
+
+
+def _shingle_postings(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
+    """One row per labelled `shingle` of each text. A similar text holds `needed` of them."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            sequences = map(_occurrence_labelled, method.shingles(batch["text"]))
+            shingles = pa.array([sequence.view(np.int64) for sequence in sequences])
+            sizes = shingles.value_lengths().to_numpy()
+            needed = pa.array((sizes - method.edits_allowed(sizes)).astype(np.int64))
+            listed = batch.drop_columns("text").append_column("needed", needed)
+            yield listed.append_column("shingle", shingles)
+
+    schema = "node bigint, label bigint, seeks boolean, needed bigint, shingle array<bigint>"
+    listed = crowd.select("node", "label", "seeks", "text").mapInArrow(list_shingles, schema)
+    return listed.withColumn("shingle", F.explode("shingle"))
+
+
 def _lowest_within_two_links(links: DataFrame) -> DataFrame:
     """Label linked nodes with the lowest node nearby. Links point from higher to lower nodes."""
     parents = links.groupBy("node").agg(F.min("other").alias("label"))

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from admart.llm.buckets import MEMBER_BYTES, TILE_SIDE_BYTES
-from admart.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from admart.llm.near_dedup import (
+    OrderMinHash,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    without_loners,
+)
+from admart.runtime import small_frame
 from tests.data import values
 from tests.llm.corpus import (
     clashing_columns_intact,
@@ -60,6 +66,27 @@ def test_classes_are_those_of_all_pairs(spark, family_texts, tile_bytes):
     ]
 
 
+def test_a_crowd_around_one_passage_keeps_only_those_that_could_match(spark):
+    # The passage has 80 shingles, so an ending of 20 words is the longest that can still match.
+    endings = {0: 50, 1: 20, 2: 20, 3: 21, **dict.fromkeys(range(4, 60), 40)}
+    texts = {
+        node: " ".join([prose(0, 84), *(f"w{node}.{at}" for at in range(words))])
+        for node, words in endings.items()
+    }
+    texts[60] = f"{texts[59]} again"
+    crowd = [(0, node, min(node, 59), node != 0, True, 0) for node in texts]
+    small = [(1, node, node, node != 10, True, 0) for node in (10, 11, 12)]
+    schema = "bucket long, node long, label long, seeks boolean, offered boolean, bytes int"
+    left = without_loners(
+        small_frame(spark, crowd + small, schema),
+        small_frame(spark, texts.items(), "node long, text string"),
+        OrderMinHash(),
+        4 * MEMBER_BYTES,
+    )
+    assert brute_force([texts[1], texts[2], texts[3]]) == [0, 0, 2]
+    assert values(left, "bucket", "node") == [(0, 0), (0, 1), (0, 2), (1, 10), (1, 11), (1, 12)]
+
+
 def agreement(first: str, second: str) -> float:
     method = OrderMinHash(miss_rate=1e-100)
     one, other = method.sketches(list(method.shingles(pa.array([first, second]))))
