@@ -5,9 +5,10 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, count, repeat
+from itertools import accumulate
 from typing import NamedTuple
 
+from admart.llm.html_style import Styles
 from admart.llm.html_tree import BLOCKS, CELLS, HEADINGS, TABLE_PARTS, Element, parse
 
 # What the default style sheet of the HTML standard hides, spaces out and leaves as it is typed.
@@ -20,7 +21,6 @@ SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table xmp".
 PREFORMATTED = frozenset(("pre", "textarea", "xmp"))
 OWN_LINE = BLOCKS | TABLE_PARTS | frozenset(("legend", "option", "textarea"))
 INDENTED = frozenset(("blockquote", "dd"))
-PROPERTIES = ("display", "visibility", "white-space")
 BLOCK_DISPLAYS = frozenset(("block", "flex", "grid", "list-item", "table", "table-row"))
 
 BULLET, INDENT, COLUMN_GAP = "* ", "  ", 2
@@ -28,19 +28,18 @@ BULLET, INDENT, COLUMN_GAP = "* ", "  ", 2
 MAX_NESTING, MAX_COLUMN_WIDTH, MAX_ALIGNED_COLUMNS = 16, 80, 64
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def render(html: str) -> str:
     """The visible text of a page."""
     source = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
     body, sheets = parse(source)
-    rules, page = _style_rules(sheets), _Flow()
+    styles, page = Styles(sheets), _Flow()
     # Each element is laid out by a generator that pauses for its children, so depth is no limit.
-    unfinished = [_lay_out(body, _Context(page), rules)]
+    unfinished = [_lay_out(body, _Context(page), styles)]
     while unfinished:
         if child := next(unfinished[-1], None):
-            unfinished.append(_lay_out(*child, rules))
+            unfinished.append(_lay_out(*child, styles))
         else:
             unfinished.pop()
     return "\n".join(page.finish())
@@ -130,6 +129,20 @@ class _Table:
             yield from ("".join(line).rstrip(" ") for line in parts.values())
 
 
+@dataclass
+class _Markers:
+    """What stands before the items of a list: bullets, or numbers from the given one."""
+
+    number: int | None = None
+
+    def before(self, item: Element) -> str:
+        if self.number is None:
+            return BULLET
+        own = _number(item, "value", self.number)
+        self.number = own + 1
+        return f"{own}. "
+
+
 class _Context(NamedTuple):
     """What an element inherits."""
 
@@ -137,14 +150,14 @@ class _Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     nesting: int = 0
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
     table: _Table | None = None
 
 
-def _lay_out(element: Element, context: _Context, rules: dict) -> Iterator[tuple]:
+def _lay_out(element: Element, context: _Context, styles: Styles) -> Iterator[tuple]:
     """Write an element to its flow, yielding each child element with its context in its turn."""
     tag, attributes, outer = element.tag, element.attributes, context.flow
-    style = _style(element, rules)
+    style = styles.of(element)
     closed = tag in ("dialog", "details") and "open" not in attributes
     hidden_by_default = "hidden" in attributes or (closed and tag == "dialog")
     display = style.get("display", "none" if hidden_by_default else "")
@@ -179,7 +192,7 @@ def _lay_out(element: Element, context: _Context, rules: dict) -> Iterator[tuple
         spans = (max(_number(element, name, 1), 1) for name in ("colspan", "rowspan"))
         context.table.add(inner.flow.finish(), *spans)
     elif boxed:
-        first = next(context.markers or repeat(BULLET)) if tag == "li" else INDENT
+        first = (context.markers or _Markers()).before(element) if tag == "li" else INDENT
         lines = inner.flow.finish()
         margins = [first, *[" " * len(first)] * len(lines)]
         outer.add_lines([line and margin + line for margin, line in zip(margins, lines)])
@@ -197,49 +210,14 @@ def _inherited(element: Element, style: dict[str, str], context: _Context) -> _C
     if tag in PREFORMATTED or "white-space" in style:
         changes["preformatted"] = style.get("white-space", "pre").startswith("pre")
     if tag == "ol":
-        changes["markers"] = map("{}. ".format, count(_number(element, "start", 1)))
+        changes["markers"] = _Markers(_number(element, "start", 1))
     elif tag in LISTS:
-        changes["markers"] = repeat(BULLET)
+        changes["markers"] = _Markers()
     elif tag == "table":
         changes["table"] = _Table() if context.nesting < MAX_NESTING else None
     return context._replace(**changes) if changes else context
 
 
-def _style(element: Element, rules: dict) -> dict[str, str]:
-    """The declarations for an element: by tag, then by class, then by id, then its own."""
-    style, attributes = rules.get(element.tag, {}), element.attributes
-    if attributes:
-        for name in attributes.get("class", "").split():
-            style = style | rules.get(f".{name}", {})
-        if "id" in attributes:
-            style = style | rules.get(f"#{attributes['id']}", {})
-        if "style" in attributes:
-            style = style | _declarations(attributes["style"])
-    return style
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations for each selector, outside conditional rules such as `@media`."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        pieces = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-        preludes = []
-        for text, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{":
-                preludes.append(text.rpartition(";")[2])
-            elif preludes and (selectors := preludes.pop()) and not preludes:
-                declared = _declarations(text)
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-    return rules
-
-
-def _declarations(source: str) -> dict[str, str]:
-    parts = (part.partition(":") for part in source.lower().split(";"))
-    declared = {name.strip(): value.partition("!")[0].strip() for name, _, value in parts}
-    return {name: declared[name] for name in PROPERTIES if name in declared}
-
-
 def _number(element: Element, name: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
     return int(digits[1]) if digits else default

@@ -15,7 +15,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Paragraphs and headings are set apart by an empty line, list items get a bullet or a number and
     hang indented, and table cells line up in columns. Navigation and footers are visible, so they
     stay. Left out are scripts, the head, closed dialogs and details, and whatever is hidden by the
-    `hidden` attribute, an inline style, or a rule of the page for one tag, class or id.
+    `hidden` attribute, an inline style, or a rule of the page for a tag, a class or an id. Rules
+    compete as in CSS: by importance, then by specificity, then by order.
 
     Broken and unfinished markup is repaired as far as it goes, at any length and depth. A null
     page gives null and an empty one the empty text. Each row stands alone, so ids, repeats and

@@ -32,6 +32,22 @@ PAGES = {
         "<style>/* .w{display:none} */ .y, #z, u {display:none} @media print {.w {display:none}}",
         "c\n\ne",
     ),
+    "later rules win": (
+        "<style>.off {display:none} .on {display:inline} .gone {display:none}</style>"
+        "<i class='on off'>a</i><i class='off on'>b</i><i class='gone on'>c</i>",
+        "ab",
+    ),
+    "specific rules win": (
+        "<style>#x {display:inline} I.ad, b#y {display:none} .ad {display:inline}</style>"
+        "<i class=ad>a</i><b class=ad>b</b><i class=ad id=x>c</i><b id=y>d</b><i id=y>e</i>",
+        "bce",
+    ),
+    "important rules win": (
+        "<style>.off {display:none !important} .off, #x {display:inline}</style>"
+        "<i class=off id=x style=display:inline>a</i><i class=off style=display:inline!important>b",
+        "b",
+    ),
+    "item numbers": ("<ol><li>a<li value=7>b<li>c<li value=x>d</ol>", "1. a\n7. b\n8. c\n9. d"),
     "closed": ("<details>a<summary>b</summary><p>c</details><dialog>d</dialog>e", "b\ne"),
     "open": ("<details open><summary>a</summary>b</details><template><p>c</template>d", "a\nb\nd"),
     "misnested": ("<b><p>a</b>b</p>c<span hidden><div>d</span></div>e</div></p>f", "ab\n\nce\n\nf"),
