@@ -14,8 +14,15 @@ summed AS (
            (sum(video_views), sum(coalesce(list_sum([likes, shares, comments]), 0))) AS media,
            (campaign_id, max(greatest_name), count(DISTINCT ad_group_id)) AS described,
            (min(ad_date), max(ad_date), sum(conversions)) AS lifetime
-    FROM (SELECT sides.*, coalesce(campaign_objective, 'Other') AS objective
-          FROM sides LEFT JOIN name_objectives named ON named.campaign_name = greatest_name)
+    -- A revision can bring a name that no raw row has, so the keyword rules are applied here.
+    FROM (SELECT *, lower(greatest_name) AS lowered, CASE
+              WHEN regexp_matches(lowered, 'retarget|remarket|conversion|shopping')
+                  THEN 'Conversion'
+              WHEN regexp_matches(lowered, 'video|influencer|collab') THEN 'Engagement'
+              WHEN regexp_matches(lowered, 'aware|brand') THEN 'Awareness'
+              WHEN regexp_matches(lowered, 'traffic|search|generic|drive') THEN 'Traffic'
+              ELSE 'Other' END AS objective
+          FROM sides)
     GROUP BY side, GROUPING SETS ((platform, date_text), (platform, campaign_id, campaign_text),
                                   (platform), (objective), ())),
 mart_rows AS (
