@@ -25,7 +25,7 @@ ENTROPY = "entropy"
 
 @dataclass(frozen=True)
 class KnownPattern:
-    """A kind of secret. The secret is `group` of a match, and must end where the match ends."""
+    """A kind of secret. A match is reported whole if its `group` has `min_length` or more."""
 
     kind: str
     regex: str
@@ -162,7 +162,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 def _spans(
     text: Column, regex: str, group: int, rank: int, accept: Callable[[Column], Column]
 ) -> Column:
-    """Locate a group in the leftmost non-overlapping matches, and keep the accepted ones.
+    """Locate the leftmost non-overlapping matches, and keep those whose group is accepted.
 
     Spark gives matches without their positions. But gaps and matches alternate, so each match ends
     at the running total of their lengths.
@@ -173,13 +173,13 @@ def _spans(
         gaps = F.slice(F.split(text, regex), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
-        def span(secret: Column, end: Column) -> Column:
-            start = (end - F.length(secret)).alias("start")
-            place = F.struct(start, F.lit(rank).alias("rank"), end.alias("end"))
-            return F.when(accept(secret), place)
+        def span(match: Column, end: Column) -> Column:
+            start = (end - F.length(match)).alias("start")
+            return F.struct(start, F.lit(rank).alias("rank"), end.alias("end"))
 
-        located = F.array_compact(F.zip_with(secrets, let(strides, _running_totals), span))
-        return F.when(F.size(matches) > 0, located).otherwise(F.array())
+        places = F.zip_with(matches, let(strides, _running_totals), span)
+        accepted = F.zip_with(secrets, places, lambda secret, place: F.when(accept(secret), place))
+        return F.when(F.size(matches) > 0, F.array_compact(accepted)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
 

@@ -28,7 +28,7 @@ def recounted_entropy(text: str, window: int) -> float:
 
 def brute_force(text: str) -> list[tuple]:
     spans = {
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (regex, group, length) in enumerate(RULES)
         for match in re.finditer(regex, text)
         if len(match[group]) >= length
@@ -83,7 +83,12 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
         "src/main/QuickBrownFoxJumpsOverLazyDog",
     ]
     assert all(scanned(spark, harmless, allow_list=()))
-    assert scanned(spark, [*harmless, "token=example"]) == [[], [], [], [], [(6, 13, "assign")]]
+    assert scanned(spark, [*harmless, "token=example"]) == [[], [], [], [], [(0, 13, "assign")]]
+
+
+def test_an_assignment_is_reported_from_its_keyword_if_its_value_is_long_enough(spark):
+    texts = ['🎉 Token = "' + "a" * 24, "password = short"]
+    assert scanned(spark, texts) == [[(2, 35, "assign"), (11, 35, "hex")], []]
 
 
 def test_the_report_on_odd_rows(spark, warehouse):
