@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from admart.feeds import GOOGLE
+from admart.feeds import GOOGLE, GRAIN
 from admart.operators import sieve
+from admart.quality.checks import NotNull, UniqueGrain
+from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
-from admart.sources.tables import read_raw_feeds
+from admart.sources.tables import read_ad_rows, read_raw_feeds
 from tests.compare import plan_of
 from tests.data import ad, revision, values
 
@@ -54,3 +56,16 @@ def test_screening_moves_only_the_rows_with_a_rival(spark, folder):
 def test_stored_keys_take_little_more_than_half_their_digits(spark, warehouse):
     warehouse.write("marts", "keys", spark.range(0, ROWS, 1, 1).selectExpr("md5(string(id)) AS k"))
     assert warehouse.files.size(warehouse.path("marts", "keys")) < ROWS * 20
+
+
+def test_uniqueness_checks_move_only_the_keys_that_may_repeat(spark, folder):
+    checks = [UniqueGrain("rows", "grain", GRAIN), NotNull("rows", "reach")]
+    report = run_checks({"rows": read_ad_rows(spark, folder)}, checks)
+    assert shuffled_bytes(report) < ROWS * HASH_ROW_BYTES
+    assert values(report, "subject", "failures") == [("grain", 1), ("reach", ROWS + 1)]
+
+
+def test_keys_with_equal_hashes_are_not_taken_for_repeats(spark, folder, monkeypatch):
+    monkeypatch.setattr(sieve, "HASH_BITS", 2)
+    checks = [UniqueGrain("rows", "grain", GRAIN)]
+    assert values(run_checks({"rows": read_ad_rows(spark, folder)}, checks), "failures") == [1]
