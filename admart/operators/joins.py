@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.functions.columns import ColumnOrName
+from admart.operators.sieve import Sieve
 
 SALT_BUCKETS = 1024
 
@@ -24,6 +25,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def unmatched(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `lookup` finds nothing for: those that took no shuffle, and those that did.
+
+    If the table has a small share of the keys, nearly all are of the first kind. Both frames are
+    read twice.
+    """
+    sieve, marked = Sieve.of(table, keys), table.select(*keys, F.lit(True).alias("_matched"))
+    # Spark would move an anti join ahead of the sieve, and so shuffle every row after all.
+    compared = lookup(sieve.caught(rows), marked, keys)
+    return sieve.cleared(rows), compared.where(F.isnull("_matched")).drop("_matched")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

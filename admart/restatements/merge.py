@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from admart.feeds import CAMPAIGN, GRAIN, MONEY, REVISION_COLUMNS, UNIFIED_COLUMNS, schema_of
 from admart.operators.frames import money_as_double
-from admart.operators.joins import lookup
+from admart.operators.joins import unmatched
+from admart.operators.sieve import Sieve
 from admart.operators.star import performance_fact
 from admart.restatements.revisions import VERSION_ORDER, latest_revisions
 from admart.runtime import materialize
@@ -44,6 +45,8 @@ class RestatedFact:
             schema_of(_MERGED_COLUMNS),
             period=period,
             complete=partial(performance_fact, extra=[*CAMPAIGN, "ad_date", *_ORIGIN]),
+            sorted_by=[*CAMPAIGN, "ad_group_id", "ad_date"],
+            gather_rewrites=False,
         )
 
     def read(self) -> DataFrame:
@@ -64,7 +67,7 @@ class RestatedFact:
             touched = self._table.within(periods)
             raw = _as_kept(rows.where(touched))
             winners = materialize(_newer_than(raw, _latest(restated.where(touched))))
-            self._table.rewrite(periods, _replaced(raw, winners))
+            self._table.rewrite(periods, self._replaced(raw, winners))
 
     def merge(self, restated: DataFrame) -> None:
         """Apply one batch of restated rows. Only periods in which one wins are rewritten."""
@@ -73,7 +76,12 @@ class RestatedFact:
         stored = self._table.read(self._table.periods_of(candidates))
         winners = materialize(_newer_than(stored, candidates))
         if periods := self._table.periods_of(winners):
-            self._table.rewrite(periods, _replaced(self._table.read(periods), winners))
+            self._table.rewrite(periods, self._replaced(self._table.read(periods), winners))
+
+    def _replaced(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """The winners and the rows that they leave alone, most of which are never shuffled."""
+        in_place, moved = unmatched(stored.selectExpr(*_MERGED_COLUMNS), winners, GRAIN)
+        return in_place.unionByName(self._table.gathered(moved.unionByName(winners)))
 
 
 def _as_kept(rows: DataFrame) -> DataFrame:
@@ -85,17 +93,13 @@ def _latest(restated: DataFrame) -> DataFrame:
     return latest_revisions(money_as_double(restated.drop("campaign_name")))
 
 
-def _replaced(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    rows = stored.selectExpr(*_MERGED_COLUMNS)
-    return lookup(rows, winners.select(*GRAIN), GRAIN, "left_anti").unionByName(winners)
-
-
 def _newer_than(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that beat what is stored for their grain, with their `merge_action`.
 
     A stored grain has either raw rows or a single revision, so plain maxima find its version.
     """
-    held = stored.groupBy(*GRAIN).agg(
+    contested = Sieve.of(candidates, GRAIN).caught(stored)
+    held = contested.groupBy(*GRAIN).agg(
         *[F.max(name).alias(f"held_{name}") for name in VERSION_ORDER],
         F.bool_or(F.col("merge_action") != INSERTED).alias("had_raw_rows"),
     )

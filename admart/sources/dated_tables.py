@@ -45,7 +45,7 @@ class _DatedTable:
     """A warehouse table partitioned by the period that its `dated_by` column falls in.
 
     Rows are handed in with the columns of `schema`. `complete` may derive further columns from
-    them as they enter the table.
+    them as they enter the table. `sorted_by` orders the rows of each file, which makes it smaller.
     """
 
     def __init__(
@@ -57,10 +57,12 @@ class _DatedTable:
         dated_by: str = "ad_date",
         period: str = "month",
         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sorted_by: Sequence[str] = (),
     ):
         self._warehouse, self._layer, self._name = warehouse, layer, name
         self._schema, self._complete = StructType.fromDDL(schema), complete
         self._dated_by, self._period = dated_by, period_start(dated_by, period).alias(PERIOD)
+        self._order = [period_start(dated_by, period), *sorted_by] if sorted_by else []
         # A task writes one file per period that it holds. Only short periods make that too many.
         self._always_gather = period in ("day", "week")
         self._stored_schema = self._as_stored(small_frame(warehouse.spark, [], schema)).schema
@@ -90,7 +92,10 @@ class _DatedTable:
         return rows.hint("rebalance", PERIOD) if gather or self._always_gather else rows
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return self._complete(rows.drop(PERIOD)).select("*", self._period)
+        # Sorted here, while they are narrow, rows need not be sorted by period for writing.
+        rows = rows.drop(PERIOD)
+        ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+        return self._complete(ordered).select("*", self._period)
 
     def _open(self, periods: Periods | None, *extra: StructField) -> DataFrame:
         """Open only the folders of the given periods, so that no other file is even listed."""
@@ -146,8 +151,19 @@ class UpdatableTable(_DatedTable):
     two would lose rows. So the new periods are written aside, once, and recorded in a note. Only
     then are the old ones emptied and the new files moved in. The writer begins every update with
     `recover`, which finishes a change-over that was cut short.
+
+    A writer whose rewrites mostly pass on rows as they were read, and so by period already, may
+    turn `gather_rewrites` off and hand in only the other rows `gathered`.
     """
 
+    def __init__(self, *arguments, gather_rewrites: bool = True, **options):
+        super().__init__(*arguments, **options)
+        self._gather_rewrites = gather_rewrites
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's schema, with each period in few tasks of even size."""
+        return self._fitted(rows, gather=True).drop(PERIOD)
+
     def periods(self) -> list[date | None]:
         """The periods that have been stored. A first write that did not finish counts as none."""
         return super().periods() if self._read_note() else []
@@ -164,8 +180,8 @@ class UpdatableTable(_DatedTable):
     def rewrite(self, periods: Periods, rows: DataFrame, batch_id: int | None = None) -> None:
         """Empty the given periods and store the rows, which may be derived from the table itself.
 
-        The rows must be the whole new content of every period that they fall in. They are gathered
-        on the way, so that repeated rewrites do not splinter the table into ever smaller files.
+        The rows must be the whole new content of every period that they fall in. By default they
+        are gathered, so that repeated rewrites do not splinter the table into ever smaller files.
         """
         note = self._read_note()
         if note is None:
@@ -176,7 +192,7 @@ class UpdatableTable(_DatedTable):
 
         files, outdated = self._warehouse.files, set(periods).intersection(self.periods())
         with files.work_folder(self._warehouse.folder(WORK_FOLDER)) as staged:
-            overwrite(staged, self._as_stored(self._fitted(rows, gather=True)), [PERIOD])
+            overwrite(staged, self._as_stored(self._fitted(rows, self._gather_rewrites)), [PERIOD])
             replaced = outdated.union(_stored_periods(files, staged))
             to_empty = list(map(_partition, replaced))
             self._write_note(batch_id=batch_id, staged=staged, to_empty=to_empty)

@@ -10,7 +10,9 @@ from admart.operators import sieve
 from admart.quality.checks import NotNull, UniqueGrain
 from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
-from admart.sources.tables import read_ad_rows, read_raw_feeds
+from admart.restatements.merge import RestatedFact
+from admart.sources import dated_tables
+from admart.sources.tables import read_ad_rows, read_raw_feeds, read_restated_rows
 from tests.compare import plan_of
 from tests.data import ad, revision, values
 
@@ -69,3 +71,18 @@ def test_keys_with_equal_hashes_are_not_taken_for_repeats(spark, folder, monkeyp
     monkeypatch.setattr(sieve, "HASH_BITS", 2)
     checks = [UniqueGrain("rows", "grain", GRAIN)]
     assert values(run_checks({"rows": read_ad_rows(spark, folder)}, checks), "failures") == [1]
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, folder, warehouse, monkeypatch):
+    fact, write, shuffled = RestatedFact(warehouse), dated_tables.overwrite, []
+    fact.load(read_ad_rows(spark, folder))
+
+    def measured(path, rows, partition_by=()):
+        if partition_by:
+            shuffled.append(shuffled_bytes(rows))
+        write(path, rows, partition_by)
+
+    monkeypatch.setattr(dated_tables, "overwrite", measured)
+    fact.merge(read_restated_rows(spark, folder))
+    assert 0 < sum(shuffled) < ROWS
+    assert values(fact.read(), "merge_action") == ["inserted", *["kept"] * ROWS, "updated"]
