@@ -9,6 +9,7 @@ from admart.functions.arithmetic import exact_money, sum_where, sums
 from admart.functions.keys import fingerprint, key_text
 from admart.functions.metrics import MONEY_MEASURES, RATIOS
 from admart.operators.frames import money_as_double, union_all
+from admart.operators.sieve import Sieve
 
 # The columns that name a row of each mart. The scorecard's one row is called ALL.
 ROW_KEYS = {
@@ -33,15 +34,26 @@ def changed_rows(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) ->
 
     Rows are compared as multisets: repeats count and order does not. Ratios that the marts compute
     are left out, because one changed total moves every share. Only a fingerprint of a row is
-    shuffled, after each task has combined its copies.
+    shuffled, after each task has combined its copies. A second scan then fetches the keys and the
+    spend, just for the keys with a fingerprint that one side has more often.
     """
     is_new = F.col("is_new")
+    rows = union_all(
+        _fingerprinted(name, marts[name]).withColumn("is_new", F.lit(side))
+        for side, marts in ((False, old), (True, new))
+        for name in ROW_KEYS
+    ).withColumn("key_hash", F.hash("mart", "row_key"))
+    # The key's hash takes the place of a quarter of the fingerprint, which covers the key as well.
+    upper = F.shiftleft(F.col("key_hash").cast("bigint"), 32)
+    unbalanced = (
+        rows.groupBy(upper.bitwiseOR(F.shiftrightunsigned("low", 32)).alias("keyed"), "high")
+        .agg(F.sum(F.when(is_new, 1).otherwise(-1)).alias("surplus"))
+        .where(F.col("surplus") != 0)
+        .select(F.shiftright("keyed", 32).cast("int").alias("key_hash"))
+    )
     versions = (
-        union_all(
-            _fingerprinted(name, marts[name]).withColumn("is_new", F.lit(side))
-            for side, marts in ((False, old), (True, new))
-            for name in ROW_KEYS
-        )
+        Sieve.of(unbalanced, ["key_hash"])
+        .caught(rows)
         .groupBy("mart", "row_key", "high", "low")
         .agg(
             F.count_if(~is_new).alias("old_rows"),

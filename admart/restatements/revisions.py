@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from admart.feeds import GRAIN
 from admart.functions.columns import filled
-from admart.operators.joins import lookup
+from admart.operators.frames import union_all
+from admart.operators.joins import unmatched
 
 # Of two revisions, the one received later wins, and then the one with the greater id.
 VERSION_ORDER = ("received_at", "revision_id")
@@ -43,5 +44,4 @@ def latest_revisions(restated: DataFrame) -> DataFrame:
 def current_rows(rows: DataFrame, restated: DataFrame) -> DataFrame:
     """The raw rows, in their own columns, as they stand after all the given revisions."""
     latest = latest_revisions(restated.select(*rows.columns, *VERSION_ORDER))
-    untouched = lookup(rows, latest.select(*GRAIN), GRAIN, "left_anti")
-    return untouched.unionByName(latest.drop(*VERSION_ORDER))
+    return union_all([*unmatched(rows, latest, GRAIN), latest.drop(*VERSION_ORDER)])

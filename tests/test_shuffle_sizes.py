@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 
 from admart.feeds import GOOGLE, GRAIN
 from admart.operators import sieve
+from admart.plans.model import FACT, store_marts
 from admart.quality.checks import NotNull, UniqueGrain
+from admart.quality.differences import changed_rows
 from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
 from admart.restatements.merge import RestatedFact
+from admart.restatements.revisions import current_rows
 from admart.sources import dated_tables
 from admart.sources.tables import read_ad_rows, read_raw_feeds, read_restated_rows
 from tests.compare import plan_of
@@ -86,3 +89,16 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, folder, warehous
     fact.merge(read_restated_rows(spark, folder))
     assert 0 < sum(shuffled) < ROWS
     assert values(fact.read(), "merge_action") == ["inserted", *["kept"] * ROWS, "updated"]
+
+
+def test_restating_moves_only_the_revised_rows(spark, folder):
+    current = current_rows(read_ad_rows(spark, folder), read_restated_rows(spark, folder))
+    assert shuffled_bytes(current) < ROWS
+    assert values(current, "spend") == [7, *[50] * (ROWS + 1)]
+
+
+def test_a_comparison_moves_only_fingerprints_of_unchanged_rows(spark, folder, warehouse):
+    old = store_marts(read_ad_rows(spark, folder), warehouse)
+    changes = changed_rows(old, {**old, FACT: old[FACT].where("ad_group_id != 'g0'")})
+    assert shuffled_bytes(changes) < 2 * ROWS * (HASH_ROW_BYTES + 8)
+    assert values(changes.drop("row_key")) == [(FACT, "removed", 2, 0, 100.0, None)]
