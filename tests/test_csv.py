@@ -15,7 +15,7 @@ from admart.plans.marts import build_marts
 from admart.quality.jobs import header_drift_report, redelivery_changes
 from admart.runtime import small_frame
 from admart.sources.csv_dialect import parse_value, split_fields, split_values
-from admart.sources.csv_export import SINGLE_FILE_ROWS, read_export, write_export
+from admart.sources.csv_export import ROWS_PER_FILE, SINGLE_FILE_ROWS, read_export, write_export
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.data import delivery, header, line, report, values
@@ -242,6 +242,15 @@ def test_a_large_table_is_not_exported_as_one_file(spark, tmp_path):
         write_export(spark.range(SINGLE_FILE_ROWS + 1), str(tmp_path / "big"), single_file=True)
 
 
+def test_a_large_partition_is_exported_in_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(ROWS_PER_FILE + 1, numPartitions=1)
+    for single_file, sizes in {False: [1, ROWS_PER_FILE], True: [ROWS_PER_FILE + 1]}.items():
+        write_export(rows, str(tmp_path / "ids"), single_file)
+        files = (tmp_path / "ids").glob("*.csv")
+        assert sorted(file.read_text().count("\n") - 1 for file in files) == sizes
+        assert read_export(spark, str(tmp_path / "ids"), rows.schema).count() == sum(sizes)
+
+
 def test_exported_text_survives_in_spark_and_in_a_standard_reader(spark, tmp_path):
     texts = [*awkward.NAMES, " ", "\r", "\n", '"', "\\", '\\"', "a\tb", "x" * 100_000]
     rows = [(text, place, place / 3 * 1e9) for place, text in enumerate(texts)]
