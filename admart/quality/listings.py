@@ -10,6 +10,7 @@ from admart.functions.columns import any_of, named
 from admart.functions.keys import fingerprint, key_text
 from admart.functions.metrics import metric_columns, social_engagements
 from admart.operators.conform import conform
+from admart.operators.sieve import Sieve
 from admart.quality.rules import FACT_RANGES, FUNNEL_RULES, REQUIRED_COLUMNS, exceeds
 
 Finding = tuple[Column, Mapping[str, Column]]
@@ -76,9 +77,10 @@ def duplicate_grains(feed: Feed, raw: DataFrame) -> DataFrame:
 def duplicate_keys(rows: DataFrame) -> DataFrame:
     """The fact keys that several rows hold, and whether different ids collide in them.
 
-    Rows are grouped by the text behind the key, so only the few repeated texts are ever hashed.
+    Only the rows whose key may repeat are grouped by their ids, and then by the text behind it.
     """
-    grains = rows.groupBy(*GRAIN).agg(F.count("*").alias("row_count"))
+    doubtful = Sieve.of_repeats(rows, [key_text(*GRAIN)]).caught(rows)
+    grains = doubtful.groupBy(*GRAIN).agg(F.count("*").alias("row_count"))
     keys = grains.groupBy(key_text(*GRAIN).alias("key_text")).agg(
         F.sum("row_count").alias("row_count"), F.count("*").alias("grain_count")
     )

@@ -10,6 +10,7 @@ from admart.operators import sieve
 from admart.plans.model import FACT, store_marts
 from admart.quality.checks import NotNull, UniqueGrain
 from admart.quality.differences import changed_rows
+from admart.quality.jobs import dq_duplicate_keys
 from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
 from admart.restatements.merge import RestatedFact
@@ -102,3 +103,9 @@ def test_a_comparison_moves_only_fingerprints_of_unchanged_rows(spark, folder, w
     changes = changed_rows(old, {**old, FACT: old[FACT].where("ad_group_id != 'g0'")})
     assert shuffled_bytes(changes) < 2 * ROWS * (HASH_ROW_BYTES + 8)
     assert values(changes.drop("row_key")) == [(FACT, "removed", 2, 0, 100.0, None)]
+
+
+def test_only_rows_with_a_repeated_key_are_grouped_by_their_ids(spark, folder):
+    repeated = dq_duplicate_keys(spark, folder)
+    assert shuffled_bytes(repeated) < ROWS * HASH_ROW_BYTES
+    assert values(repeated, "row_count", "grain_count") == [(2, 1)]
