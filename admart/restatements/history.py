@@ -10,6 +10,7 @@ from admart.functions.columns import all_of, filled, named
 from admart.operators.frames import money_as_double
 from admart.operators.joins import lookup
 from admart.operators.ordering import with_neighbours
+from admart.operators.sieve import Sieve
 from admart.restatements.revisions import VERSION_ORDER, distinct_revisions, has_grain, newest
 
 TRACKED_MEASURES = ("spend", "conversions")
@@ -88,7 +89,7 @@ def lag_profile(rows: DataFrame, restated: DataFrame) -> DataFrame:
     """By platform and days of delay: how many revisions arrive, and what share is settled by then.
 
     A grain's last revision is always among those with its greatest lag, so counting grains at that
-    lag replaces ranking the revisions.
+    lag replaces ranking the revisions. Raw rows that were never revised are dropped at the scan.
     """
     lag = F.datediff(F.col("received_at").cast("date"), "ad_date").alias("lag_days")
     grain_lags = (
@@ -97,7 +98,8 @@ def lag_profile(rows: DataFrame, restated: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("revisions"))
         .withColumn("last_lag", F.max("lag_days").over(Window.partitionBy(*GRAIN)))
     )
-    reported = rows.select(*GRAIN).distinct().withColumn("was_reported", F.lit(True))
+    revised = Sieve.of(restated, GRAIN).caught(rows)
+    reported = revised.select(*GRAIN).distinct().withColumn("was_reported", F.lit(True))
     profile = (
         grain_lags.join(reported, list(GRAIN), "left")
         .groupBy("platform", "lag_days")

@@ -13,6 +13,7 @@ from admart.quality.differences import changed_rows
 from admart.quality.jobs import dq_duplicate_keys
 from admart.quality.report import run_checks
 from admart.quality.screening import sound_rows
+from admart.restatements.jobs import revision_lag_profile
 from admart.restatements.merge import RestatedFact
 from admart.restatements.revisions import current_rows
 from admart.sources import dated_tables
@@ -109,3 +110,9 @@ def test_only_rows_with_a_repeated_key_are_grouped_by_their_ids(spark, folder):
     repeated = dq_duplicate_keys(spark, folder)
     assert shuffled_bytes(repeated) < ROWS * HASH_ROW_BYTES
     assert values(repeated, "row_count", "grain_count") == [(2, 1)]
+
+
+def test_the_lag_profile_moves_only_the_revised_rows(spark, folder):
+    profile = revision_lag_profile(spark, folder)
+    assert shuffled_bytes(profile) < ROWS
+    assert values(profile) == [("google", 5, 2, 1, 2, 1.0)]
